@@ -45,34 +45,63 @@ HEATMAP_CAMPAIGNS = ("Prospecção", "Recadastro", "Repescagem", "URA")
 
 @dataclass
 class CallData:
+    """A landing folder opened for reporting.
+
+    Stored tables are immutable once committed (a rebuild writes a new
+    version), so the stored DataFrame and the label's definedness are kept on
+    this object and reused by every report of the same input.
+    """
+
     spark: SparkSession
     folder: str
     landed: LandedExports
     vocab: Vocabulary
     fingerprint: str
+    _calls: DataFrame | None = None
+    _defined: bool | None = None
 
     def manifest(self, keep_layout: bool = False) -> DataFrame:
         return _manifest(self.landed.export_files, self.vocab, keep_layout)
 
     def calls(self, refresh: bool = False) -> DataFrame:
         """The stored enriched call table, built on first use or on request."""
+        if self._calls is not None and not refresh:
+            return self._calls
         store = TableStore(self.spark)
-        built = B.build_calls(self.landed, self.vocab)
-        return store.materialize(built, CALLS_TABLE, self.fingerprint,
-                                 partition_by=("data_ligacao_data",), refresh=refresh)
+        path = None if refresh else store.lookup(CALLS_TABLE, self.fingerprint)
+        if path is None:
+            built = B.build_calls(self.landed, self.vocab)
+            path = store.write(built, CALLS_TABLE, self.fingerprint, partition_by=("data_ligacao_data",))
+        self._calls = store.read(path, B.CALLS_SCHEMA, list(B.CALL_COLUMNS))
+        self._defined = None
+        return self._calls
+
+    def label_is_defined(self) -> bool:
+        """Whether the positive label is defined over the dated stored calls."""
+        if self._defined is None:
+            row = _definedness(self.calls(), self.vocab).collect()[0]
+            self._defined = bool(row["defined"])
+        return self._defined
 
     def labelled(self) -> DataFrame:
         """Dated calls with their labels; every load column kept."""
-        return with_labels(dated(self.calls()), self.vocab)
+        return with_labels(dated(self.calls()), self.vocab, defined=self.label_is_defined())
+
+
+_OPENED: dict[tuple, CallData] = {}
 
 
 def open_folder(spark: SparkSession, folder: str) -> CallData:
+    """Open a landing folder; reuses the opened state while its files are unchanged."""
     folder = folder.rstrip("/")
-    landed = read_landed(spark, folder)
-    vocab = read_vocabulary(landed.vocabulary)
     paths = [f"{folder}/{t}.parquet" for t in ("export_files", "call_records", "dialer_vocabulary")]
     fp = input_fingerprint(spark, paths)
-    return CallData(spark, folder, landed, vocab, fp)
+    key = (id(spark), folder, fp)
+    if key not in _OPENED:
+        landed = read_landed(spark, folder)
+        vocab = read_vocabulary(landed.vocabulary)
+        _OPENED[key] = CallData(spark, folder, landed, vocab, fp)
+    return _OPENED[key]
 
 
 def _labelled(spark, folder) -> DataFrame:

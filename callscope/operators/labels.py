@@ -67,14 +67,17 @@ def label_defined(calls: DataFrame, vocab: Vocabulary) -> Column:
     return agg.scalar()
 
 
-def with_labels(calls: DataFrame, vocab: Vocabulary, keep: tuple[str, ...] | None = None) -> DataFrame:
+def with_labels(calls: DataFrame, vocab: Vocabulary, keep: tuple[str, ...] | None = None,
+                defined: bool | None = None) -> DataFrame:
     """Add ``y``, ``nao_classificada`` and ``follow_up`` to ``calls``.
 
     ``calls`` must already be the population over which the label is decided
-    (e.g. the dated calls, or a filtered period).
+    (e.g. the dated calls, or a filtered period). ``defined`` may pass a
+    definedness already known for exactly that population; otherwise it is
+    planned as a scalar subquery.
     """
-    defined = label_defined(calls, vocab)
-    y = F.when(defined, positive_flag(vocab).cast("int"))
+    cond = label_defined(calls, vocab) if defined is None else F.lit(bool(defined))
+    y = F.when(cond, positive_flag(vocab).cast("int"))
     out = (
         calls.withColumn("y", y.cast("int"))
         .withColumn("nao_classificada", unclassified_flag(vocab))

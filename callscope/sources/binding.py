@@ -22,6 +22,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from callscope.functions.datetimes import parse_fallback, parse_primary
 from callscope.functions.expressions import area_code, collapse_ws, null_if_token, shift_of
@@ -45,6 +47,18 @@ CALL_COLUMNS = BOUND_COLUMNS + (
     "tabulacao",
 )
 
+CALLS_SCHEMA = StructType(
+    [StructField(c, LongType()) for c in ("file_id", "line_no")]
+    + [StructField(c, StringType()) for c in CANONICAL_COLUMNS]
+    + [
+        StructField("data_ligacao_datetime", TimestampNTZType()),
+        StructField("data_ligacao_data", DateType()),
+        StructField("hora_ligacao", IntegerType()),
+    ]
+    + [StructField(c, StringType()) for c in (
+        "faixa_horaria", "ddd", "campanha", "ano_pasta", "mes_pasta", "arquivo_origem", "tabulacao")]
+)
+
 QUARANTINE_COLUMNS = ("file_id", "line_no", "n_fields", "n_header", "fields")
 
 _LAYOUT_KEEP = ("file_id", "n_header", "campanha", "ano_pasta", "mes_pasta", "arquivo_origem") + tuple(

@@ -107,6 +107,7 @@ class TableStore:
         return path
 
     def read(self, path: str, schema: StructType | None = None, columns=None) -> DataFrame:
+        """Read a stored table; an explicit schema avoids inferring partition types."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
