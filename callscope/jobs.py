@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from callscope.functions.vocabulary import Vocabulary, read_vocabulary
 from callscope.operators import agents as A
+from callscope.operators import approx as X
 from callscope.operators import campaigns as C
 from callscope.operators import dedup as D
 from callscope.operators import insights as I
+from callscope.operators import model as M
 from callscope.operators import quality as Q
 from callscope.operators.filters import FILTER_COLUMNS, business_hours, filter_calls as _filter_calls
 from callscope.operators.filters import filter_period, valid_dispositions as _valid_dispositions
 from callscope.operators.labels import LABEL_COLUMNS, dated, label_definedness as _definedness, with_labels
+from callscope.plans import pages as P
 from callscope.sources import binding as B
 from callscope.sources.manifest import export_manifest as _manifest, header_mapping
 from callscope.sources.store import TableStore, input_fingerprint
@@ -384,3 +387,64 @@ def deduplicated_calls(spark, folder):
 def duplicate_call_report(spark, folder):
     d = open_folder(spark, folder)
     return D.duplicate_call_report(d.calls(), d.manifest())
+
+
+# ---- approximate reports ------------------------------------------------------------------------
+
+def approx_distinct_numbers(spark, folder):
+    return X.approx_distinct_numbers(_labelled(spark, folder))
+
+
+def approx_agent_rate_quantiles(spark, folder):
+    return X.approx_rate_quantiles(A.agent_scorecard(_labelled(spark, folder)))
+
+
+def approx_top_dispositions(spark, folder):
+    return X.approx_top_dispositions(_labelled(spark, folder))
+
+
+# ---- outcome model ------------------------------------------------------------------------------
+
+MODEL_NAME = "positive_outcome_model"
+_MODEL_SCHEMA = "n_treino bigint, n_teste bigint, taxa_base_teste double, auc double"
+_SCORE_COLUMNS = ("file_id", "line_no", "campanha", "data_ligacao_data", "y", "p_positiva")
+
+
+def _stored_model(d: CallData, refresh: bool = False):
+    from pyspark.ml import PipelineModel
+
+    store = TableStore(d.spark)
+    key = f"{d.fingerprint}:{M.MODEL_VERSION}"
+    path = None if refresh else store.lookup(MODEL_NAME, key)
+    if path is None:
+        model = M.train(d.labelled())
+        store.save_model(model, MODEL_NAME, key)
+        return model
+    return PipelineModel.load(path)
+
+
+def positive_outcome_model(spark, folder, refresh: bool = False):
+    """Train (and store) the outcome model, and evaluate it on later calls."""
+    d = open_folder(spark, folder)
+    if not d.label_is_defined():
+        return spark.createDataFrame([], _MODEL_SCHEMA)
+    model = _stored_model(d, refresh)
+    return M.evaluate(model, d.labelled())
+
+
+def call_outcome_scores(spark, folder):
+    """Score every later call with the stored model's probability of a positive outcome."""
+    d = open_folder(spark, folder)
+    if not d.label_is_defined():
+        return spark.createDataFrame([], "file_id bigint, line_no bigint, campanha string, "
+                                         "data_ligacao_data date, y int, p_positiva double")
+    model = _stored_model(d)
+    _, test = M.split(d.labelled())
+    return M.score(model, test).select(*_SCORE_COLUMNS)
+
+
+# ---- pages --------------------------------------------------------------------------------------
+
+def campaign_page(spark, folder):
+    d = open_folder(spark, folder)
+    return P.campaign_page(d.calls(), d.vocab)

@@ -106,6 +106,13 @@ class TableStore:
         self.commit(name, fingerprint, path)
         return path
 
+    def save_model(self, model, name: str, fingerprint: str) -> str:
+        """Save a fitted Spark ML model to a fresh folder and commit it."""
+        path = self.new_path(name)
+        model.write().save(path)
+        self.commit(name, fingerprint, path)
+        return path
+
     def read(self, path: str, schema: StructType | None = None, columns=None) -> DataFrame:
         """Read a stored table; an explicit schema avoids inferring partition types."""
         reader = self.spark.read
