@@ -27,7 +27,8 @@ from callscope.operators.labels import LABEL_COLUMNS, dated, label_definedness a
 from callscope.plans import pages as P
 from callscope.sources import binding as B
 from callscope.sources.manifest import export_manifest as _manifest, header_mapping
-from callscope.sources.store import TableStore, input_fingerprint
+from callscope.sources.store import FORMAT_VERSION, STORE_FOLDER, TableStore, input_fingerprint, shared_folder
+from callscope.streaming.ingest import CallIngest
 from callscope.sources.tables import LandedExports, read_landed
 
 CALLS_TABLE = "calls"
@@ -448,3 +449,26 @@ def call_outcome_scores(spark, folder):
 def campaign_page(spark, folder):
     d = open_folder(spark, folder)
     return P.campaign_page(d.calls(), d.vocab)
+
+
+# ---- incremental and streaming loads ------------------------------------------------------------
+
+def _folder_key(folder: str) -> str:
+    import hashlib
+
+    return hashlib.sha256(f"{FORMAT_VERSION}|{folder}".encode()).hexdigest()[:24]
+
+
+def incremental_store(spark: SparkSession, folder: str, aggregates=()) -> "CallIngest":
+    """The exactly-once incremental store fed from one landing folder."""
+    d = open_folder(spark, folder)
+    root = f"{shared_folder(spark)}/{STORE_FOLDER}/incremental/{_folder_key(d.folder)}"
+    return CallIngest(spark, root, d.vocab, tuple(aggregates))
+
+
+def incremental_call_load(spark: SparkSession, folder: str, landed_until=None) -> DataFrame:
+    """Load the files landed since the last run into the stored call table, and return it."""
+    d = open_folder(spark, folder)
+    ingest = incremental_store(spark, folder)
+    ingest.run_once(d.landed.export_files, d.landed.call_records, landed_until)
+    return ingest.table()
