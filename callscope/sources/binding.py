@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from callscope.functions.datetimes import parse_fallback, parse_primary
-from callscope.functions.expressions import area_code, collapse_ws, null_if_token, shift_of
+from callscope.functions.datetimes import clean_call_time, parse_fallback, parse_primary
+from callscope.functions.expressions import area_code, null_if_token, shift_of
 from callscope.functions.joins import join_small
 from callscope.functions.vocabulary import CANONICAL_COLUMNS, Vocabulary
 from callscope.sources.manifest import export_manifest, file_layouts
@@ -79,10 +79,23 @@ def lines_with_layout(landed: LandedExports, vocab: Vocabulary, manifest: DataFr
     if manifest is None:
         manifest = export_manifest(landed.export_files, vocab, keep_layout=True)
     layouts = file_layouts(manifest, vocab).select(*_LAYOUT_KEEP)
-    lines = landed.call_records.withColumn("n_fields", F.size("fields").cast("int"))
+    lines = _spread(landed.call_records).withColumn("n_fields", F.size("fields").cast("int"))
     return join_small(lines, layouts, "file_id", "inner")
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Give the row-wise binding work at least one task per core.
+
+    A scan of a few large row groups can yield fewer partitions than cores;
+    only then are the lines spread round-robin. Large inputs already have
+    more splits than cores and are left as they are, with no extra shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def quarantined_lines(landed: LandedExports, vocab: Vocabulary, manifest: DataFrame | None = None) -> DataFrame:
     """Over-long lines: more fields than header names. Repeats kept."""
     return (
@@ -114,27 +127,25 @@ def parse_export_lines(landed: LandedExports, vocab: Vocabulary, manifest: DataF
 
 
 def file_time_stats(parsed: DataFrame) -> DataFrame:
-    """Per file: does any loaded line parse in the primary layout, and counts.
+    """Per file: does any loaded line parse in the primary layout?
 
     A partial (map-side) aggregation to one row per file.
     """
-    return parsed.groupBy("file_id").agg(
-        F.bool_or(F.col("_primary").isNotNull()).alias("_any_primary"),
-        F.count(F.lit(1)).alias("_n_loaded"),
-        F.count_if(F.col("_primary").isNull()).alias("_n_primary_null"),
-        F.count_if(F.col("_fallback").isNull()).alias("_n_fallback_null"),
-    )
+    return parsed.groupBy("file_id").agg(F.bool_or(F.col("_primary").isNotNull()).alias("_any_primary"))
 
 
 def _with_parsed_time(bound: DataFrame) -> DataFrame:
-    s = collapse_ws(F.col("data_ligacao"))
-    return bound.withColumn("_primary", parse_primary(s)).withColumn("_fallback", parse_fallback(s))
+    return (bound.withColumn("_time_text", clean_call_time(F.col("data_ligacao")))
+            .withColumn("_primary", parse_primary(F.col("_time_text"))))
 
 
 def enrich(parsed: DataFrame, stats: DataFrame) -> DataFrame:
-    """Apply the per-file layout decision and derive date, hour, shift, ddd."""
+    """Apply the per-file layout decision and derive date, hour, shift, ddd.
+
+    Fallback layouts are only evaluated for lines of files that need them.
+    """
     use_fallback = F.col("_has_date") & ~F.coalesce(F.col("_any_primary"), F.lit(False))
-    ts = F.when(use_fallback, F.col("_fallback")).otherwise(F.col("_primary"))
+    ts = F.when(use_fallback, parse_fallback(F.col("_time_text"))).otherwise(F.col("_primary"))
     df = join_small(parsed, stats.select("file_id", "_any_primary"), "file_id", "left")
     df = (
         df.withColumn("data_ligacao_datetime", ts)
@@ -163,11 +174,11 @@ def file_triage(landed: LandedExports, vocab: Vocabulary) -> DataFrame:
     manifest = export_manifest(landed.export_files, vocab, keep_layout=True)
     with_layout = lines_with_layout(landed, vocab, manifest)
     over = F.col("n_fields") > F.col("n_header")
-    s = collapse_ws(F.col("_date_text"))
+    s = F.col("_time_text")
     tokens = tuple(vocab.null_tokens)
     per_file = (
         with_layout
-        .withColumn("_date_text", _bind("pos_data_ligacao", tokens))
+        .withColumn("_time_text", clean_call_time(_bind("pos_data_ligacao", tokens)))
         .withColumn("_primary", F.when(~over, parse_primary(s)))
         .withColumn("_fallback", F.when(~over, parse_fallback(s)))
         .groupBy("file_id")
