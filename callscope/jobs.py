@@ -447,8 +447,9 @@ def call_outcome_scores(spark, folder):
 # ---- pages --------------------------------------------------------------------------------------
 
 def campaign_page(spark, folder):
+    """The whole campaign page over the default period (every dated call)."""
     d = open_folder(spark, folder)
-    return P.campaign_page(d.calls(), d.vocab)
+    return P.campaign_page(d.calls(), d.vocab, defined=d.label_is_defined())
 
 
 # ---- incremental and streaming loads ------------------------------------------------------------

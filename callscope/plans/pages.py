@@ -42,10 +42,14 @@ def campaign_sections(labelled: DataFrame, start=None, end=None) -> dict[str, Da
 
 
 def campaign_page(calls: DataFrame, vocab: Vocabulary, start=None, end=None,
-                  campaigns=(), ddds=()) -> DataFrame:
-    """Every campaign-page section for the filters, as (secao, linha) rows."""
+                  campaigns=(), ddds=(), defined: bool | None = None) -> DataFrame:
+    """Every campaign-page section for the filters, as (secao, linha) rows.
+
+    ``defined`` may pass the label's definedness when it is already known for
+    exactly the filtered calls; otherwise one scalar subquery decides it.
+    """
     filtered = filter_calls(calls, start, end, campaigns, ddds)
-    labelled = with_labels(filtered, vocab)
+    labelled = with_labels(filtered, vocab, defined=defined)
     parts = [
         df.select(F.lit(name).alias("secao"), F.to_json(F.struct(*df.columns)).alias("linha"))
         for name, df in campaign_sections(labelled, start, end).items()
