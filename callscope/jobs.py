@@ -473,3 +473,11 @@ def incremental_call_load(spark: SparkSession, folder: str, landed_until=None) -
     ingest = incremental_store(spark, folder)
     ingest.run_once(d.landed.export_files, d.landed.call_records, landed_until)
     return ingest.table()
+
+
+def agent_hourly_scorecard(spark, folder):
+    return A.agent_hourly_scorecard(_labelled(spark, folder))
+
+
+def mailing_exhaustion(spark, folder):
+    return Q.mailing_exhaustion(_labelled(spark, folder))

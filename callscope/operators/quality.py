@@ -150,3 +150,28 @@ def attempts_to_first_positive(labelled: DataFrame) -> DataFrame:
         )
     )
 
+
+
+def mailing_exhaustion(labelled: DataFrame) -> DataFrame:
+    """Per campaign and mailing list: how hard its numbers are being redialled.
+
+    Calls, distinct numbers, the most attempts on one number, and the first and
+    last call date. Two aggregation levels (per number, then per list), both
+    partial, so a hot number or list is combined before each shuffle.
+    """
+    per_number = (
+        _with_phone(labelled.where(F.col("mailing").isNotNull()))
+        .groupBy("campanha", "mailing", "telefone")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("data_ligacao_data").alias("_first"),
+            F.max("data_ligacao_data").alias("_last"),
+        )
+    )
+    return per_number.groupBy("campanha", "mailing").agg(
+        F.sum("_n").cast("bigint").alias("n_calls"),
+        F.count(F.lit(1)).alias("n_telefones"),
+        F.max("_n").cast("bigint").alias("max_tentativas"),
+        F.min("_first").alias("first_date"),
+        F.max("_last").alias("last_date"),
+    )

@@ -400,3 +400,16 @@ REFERENCE_SQL["agent_page"] = _with(
     "SELECT *, row_number() OVER (ORDER BY pct_nao_classificada DESC, total_ligacoes DESC, operador) AS rank_ofensor, "
     "row_number() OVER (ORDER BY total_ligacoes DESC, pct_nao_classificada, operador) AS rank_volume "
     f"FROM ({_SCORE})")
+
+REFERENCE_SQL["agent_hourly_scorecard"] = _with(
+    "SELECT operador, hora_ligacao, count(*) AS n_calls, sum(y) AS n_positivas, "
+    f"{_RATE} AS taxa_positiva FROM labelled WHERE operador IS NOT NULL AND hora_ligacao BETWEEN 8 AND 17 "
+    "GROUP BY ALL")
+REFERENCE_SQL["mailing_exhaustion"] = _with(
+    "SELECT campanha, mailing, count(*) AS n_calls, count(DISTINCT telefone) AS n_telefones, "
+    "max(n) AS max_tentativas, min(data_ligacao_data) AS first_date, max(data_ligacao_data) AS last_date FROM ("
+    "SELECT *, count(*) OVER (PARTITION BY campanha, mailing, telefone) AS n FROM ("
+    "SELECT *, CASE WHEN length(d1) IN (11, 12) AND starts_with(d1, '0') THEN substr(d1, 2) ELSE d1 END AS telefone "
+    "FROM (SELECT *, CASE WHEN length(d0) IN (12, 13) AND starts_with(d0, '55') THEN substr(d0, 3) ELSE d0 END AS d1 "
+    "FROM (SELECT *, regexp_replace(numero, '[^0-9]', '', 'g') AS d0 FROM labelled WHERE mailing IS NOT NULL))) "
+    "WHERE telefone IS NOT NULL AND telefone <> '') GROUP BY campanha, mailing")
