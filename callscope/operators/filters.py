@@ -34,14 +34,14 @@ def filter_period(calls: DataFrame, start=None, end=None, keep_undated: bool = F
     column at all).
     """
     d = F.col("data_ligacao_data")
-    if keep_undated:
-        return calls
     cond = d.isNotNull()
     start, end = _as_date(start), _as_date(end)
     if start is not None:
         cond = cond & (d >= F.lit(start))
     if end is not None:
         cond = cond & (d <= F.lit(end))
+    if keep_undated:
+        cond = cond | d.isNull()
     return calls.where(cond)
 
 

@@ -11,7 +11,7 @@ from callscope.functions.vocabulary import read_vocabulary
 from callscope.operators import agents as A
 from callscope.operators import campaigns as C
 from callscope.operators import insights as I
-from callscope.operators.filters import filter_calls, valid_dispositions
+from callscope.operators.filters import filter_calls, filter_period, valid_dispositions
 from callscope.operators.labels import label_calls, label_definedness, with_labels
 from callscope.sources.binding import CALLS_SCHEMA
 
@@ -94,6 +94,16 @@ def test_filters_exact_and_empty_lists(spark, vocabulary):
     assert filter_calls(calls, campaigns=["Prospec"]).count() == 0
     assert filter_calls(calls, campaigns=["URA"], ddds=["11", "21"]).count() == 1
     assert filter_calls(calls, start="2026-02-03").count() == 0
+    assert filter_period(calls, keep_undated=True).count() == 3
+    assert filter_period(calls, start="2026-02-03", keep_undated=True).count() == 1
+
+
+def test_positive_terms_can_be_excluded(spark, vocabulary):
+    v = read_vocabulary(vocabulary).without_positive(("PRODUTIVA",))
+    rows = [("URA", "11", "ana", "Improdutiva", D1, 9), ("URA", "11", "ana", "Venda", D1, 9),
+            ("URA", "11", "ana", "Caixa postal", D1, 9)]
+    lab = {r["line_no"]: r["y"] for r in label_calls(_calls(spark, rows), v).collect()}
+    assert lab == {0: 0, 1: 1, 2: 0}
 
 
 def test_valid_dispositions_drop_padded_dash(spark, vocabulary):
