@@ -48,18 +48,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """Fingerprint of input files from their paths, sizes and modification times."""
-    meta = (
+    """Fingerprint of input files from their paths, sizes and modification times.
+
+    One aggregate over the file listing (content is never read): an
+    order-independent sum of per-file hashes, the file count and total size,
+    so only one row reaches the driver however many files there are.
+    """
+    row = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(paths)
-        .select("path", "modificationTime", "length")
-        .collect()
+        .agg(
+            F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h"),
+            F.sum(F.hash("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h2"),
+            F.count(F.lit(1)).alias("n"),
+            F.sum("length").alias("bytes"),
+        )
+        .first()
     )
-    h = hashlib.sha256((FORMAT_VERSION + "|" + salt).encode())
-    for r in sorted(meta, key=lambda r: r["path"]):
-        h.update(f"{r['path']}|{r['modificationTime']}|{r['length']}\n".encode())
-    return h.hexdigest()[:32]
+    text = f"{FORMAT_VERSION}|{salt}|{row['h']}|{row['h2']}|{row['n']}|{row['bytes']}"
+    return hashlib.sha256(text.encode()).hexdigest()[:32]
 
 
 class TableStore:
