@@ -44,32 +44,39 @@ def deduplicated_calls(calls: DataFrame, manifest: DataFrame) -> DataFrame:
 def duplicate_call_report(calls: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per loaded file: rows, repeated lines, copies of calls kept elsewhere, rows kept.
 
-    The kept file of each identity is computed once (one row per identity),
-    then joined back to the rows on the identity with null-safe keys; that join
-    side has one row per key, so adaptive execution can split a hot identity.
+    Rows are first combined to one row per (identity, file) with their count
+    and their earliest (modified_at, file_id, line_no), a partial aggregation,
+    so however many copies a call has, only one row per file and identity
+    reaches the identity-level join. Null identity parts are made comparable
+    with a null flag beside each coalesced value.
     """
     rows = _with_file_time(calls, manifest)
     ident = [F.coalesce(F.col(c), F.lit("")).alias(f"_i_{c}") for c in IDENTITY] + [
         F.col(c).isNull().alias(f"_n_{c}") for c in IDENTITY]
     keys = [f"_i_{c}" for c in IDENTITY] + [f"_n_{c}" for c in IDENTITY]
-    rows = rows.select("file_id", "line_no", "modified_at", *ident)
-    kept = rows.groupBy(*keys).agg(
-        F.min_by(F.struct("file_id", "line_no"), _keep_order()).alias("k"))
-    joined = rows.join(kept, keys, "inner")
-    per_file = joined.groupBy("file_id").agg(
+    per_file_identity = (
+        rows.select("file_id", "line_no", "modified_at", *ident)
+        .groupBy(*keys, "file_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(_keep_order()).alias("_first"))
+    )
+    kept = per_file_identity.groupBy(*keys).agg(F.min("_first").alias("_kept"))
+    joined = per_file_identity.join(kept, keys, "inner")
+    copies = joined.groupBy("file_id").agg(
+        F.sum(F.when(F.col("_kept.file_id") != F.col("file_id"), F.col("_n")).otherwise(0))
+        .cast("bigint").alias("n_copias_de_outros"),
+        F.count_if(F.col("_kept.file_id") == F.col("file_id")).alias("n_mantidas"),
+    )
+    lines = calls.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("line_no").alias("_distinct_lines"),
-        F.count_if(F.col("k.file_id") != F.col("file_id")).alias("n_copias_de_outros"),
     )
-    kept_per_file = kept.groupBy(F.col("k.file_id").alias("file_id")).agg(
-        F.count(F.lit(1)).alias("n_mantidas"))
     return (
-        per_file.join(kept_per_file, "file_id", "left")
+        lines.join(copies, "file_id", "left")
         .select(
             "file_id",
             "n_rows",
             (F.col("n_rows") - F.col("_distinct_lines")).alias("n_linhas_repetidas"),
-            "n_copias_de_outros",
+            F.coalesce(F.col("n_copias_de_outros"), F.lit(0)).cast("bigint").alias("n_copias_de_outros"),
             F.coalesce(F.col("n_mantidas"), F.lit(0)).cast("bigint").alias("n_mantidas"),
         )
     )

@@ -121,23 +121,29 @@ def repeat_dialed_numbers(labelled: DataFrame) -> DataFrame:
 def attempts_to_first_positive(labelled: DataFrame) -> DataFrame:
     """Per number: calls, first positive call, and attempts it took to get there.
 
-    Two aggregations joined on the number: the first positive time per number,
-    then a count of the number's earlier calls. The join's build side has one
-    row per number, so a hot number's calls are split across tasks by adaptive
-    skew handling instead of landing in one window partition.
+    Calls are first combined to one row per (number, call time) with their
+    count and positive count, a partial aggregation that also folds repeated
+    landings. The first positive time per number is then joined back on the
+    number; that side has one row per number, so adaptive execution can split
+    a hot number's partition. Calls at the first positive instant are not
+    counted as earlier.
     """
-    phones = _with_phone(labelled).select("telefone", "data_ligacao_datetime", "y")
-    first = phones.groupBy("telefone").agg(
-        F.count(F.lit(1)).alias("n_calls"),
-        F.min(F.when(F.col("y") == 1, F.col("data_ligacao_datetime"))).alias("primeira_positiva"),
-        F.count("y").alias("_n_labelled"),
+    per_instant = (
+        _with_phone(labelled)
+        .groupBy("telefone", "data_ligacao_datetime")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("y").alias("_pos"), F.count("y").alias("_ny"))
+    )
+    first = per_instant.groupBy("telefone").agg(
+        F.sum("_n").cast("bigint").alias("n_calls"),
+        F.min(F.when(F.col("_pos") > 0, F.col("data_ligacao_datetime"))).alias("primeira_positiva"),
+        F.sum("_ny").alias("_n_labelled"),
     ).where(F.col("_n_labelled") > 0)
     earlier = (
-        phones.join(first.select("telefone", "primeira_positiva").where(F.col("primeira_positiva").isNotNull()),
-                    "telefone")
+        per_instant.join(first.select("telefone", "primeira_positiva")
+                         .where(F.col("primeira_positiva").isNotNull()), "telefone")
         .where(F.col("data_ligacao_datetime") < F.col("primeira_positiva"))
         .groupBy("telefone")
-        .agg(F.count(F.lit(1)).alias("_before"))
+        .agg(F.sum("_n").alias("_before"))
     )
     return (
         first.join(earlier, "telefone", "left")
@@ -151,7 +157,6 @@ def attempts_to_first_positive(labelled: DataFrame) -> DataFrame:
     )
 
 
-
 def mailing_exhaustion(labelled: DataFrame) -> DataFrame:
     """Per campaign and mailing list: how hard its numbers are being redialled.
 
