@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 STORE_FOLDER = "callscope-store"
 
 # Bump when the meaning of a stored table changes, so old versions are not reused.
-FORMAT_VERSION = "calls-v2"
+FORMAT_VERSION = "calls-v3"
 
 _COMMIT_SCHEMA = StructType([
     StructField("name", StringType(), False),
@@ -80,7 +80,7 @@ class TableStore:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(self.commit_log)
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.commit_log}/*")
         except AnalysisException:
             return None
 
@@ -98,8 +98,10 @@ class TableStore:
 
     def commit(self, name: str, fingerprint: str, path: str) -> None:
         row = [(name, fingerprint, path, datetime.now(timezone.utc).replace(tzinfo=None))]
+        # Each commit is its own folder, so concurrent writers never share a
+        # temporary output folder.
         (self.spark.createDataFrame(row, _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.commit_log))
+         .coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_log}/{uuid.uuid4().hex}"))
 
     def new_path(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
