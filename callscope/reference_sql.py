@@ -413,3 +413,16 @@ REFERENCE_SQL["mailing_exhaustion"] = _with(
     "FROM (SELECT *, CASE WHEN length(d0) IN (12, 13) AND starts_with(d0, '55') THEN substr(d0, 3) ELSE d0 END AS d1 "
     "FROM (SELECT *, regexp_replace(numero, '[^0-9]', '', 'g') AS d0 FROM labelled WHERE mailing IS NOT NULL))) "
     "WHERE telefone IS NOT NULL AND telefone <> '') GROUP BY campanha, mailing")
+
+# The newest 100 discovered files only: the manifest is cut before binding.
+_LATEST_CTE = CALLS_CTE.replace(
+    "WHERE ends_with(f.segs[-1], '.csv')),",
+    "WHERE ends_with(f.segs[-1], '.csv') ORDER BY f.modified_at DESC, f.path LIMIT 100),",
+)
+assert _LATEST_CTE != CALLS_CTE
+REFERENCE_SQL["load_latest_exports"] = (
+    f"WITH {_LATEST_CTE}\n"
+    "SELECT file_id, line_no, numero, mailing, operador, texto_integracao, finalizado, status, classificacao, "
+    "subclassificacao, data_ligacao, data_ligacao_datetime, data_ligacao_data, hora_ligacao, faixa_horaria, "
+    "ddd, campanha, ano_pasta, mes_pasta, arquivo_origem, tabulacao FROM calls"
+)

@@ -36,3 +36,16 @@ def test_job_matches_reference_sql(spark, data_dir, duck, folder, name):
     res = duck[folder].execute(REFERENCE_SQL[name])
     assert [d[0] for d in res.description] == df.columns
     assert as_counter(df.collect()) == as_counter(res.fetchall())
+
+
+def test_latest_exports_cap_at_a_scale_where_it_bites(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    con = duckdb.connect()
+    for t in ("export_files", "call_records", "dialer_vocabulary"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    n_files = con.execute("SELECT count(*) FROM export_files").fetchone()[0]
+    assert n_files > 100
+    df = jobs.load_latest_exports(spark, folder)
+    res = con.execute(REFERENCE_SQL["load_latest_exports"])
+    assert [d[0] for d in res.description] == df.columns
+    assert as_counter(df.collect()) == as_counter(res.fetchall())
