@@ -18,8 +18,43 @@ from callscope.functions.expressions import iso_weekday, pct1, ratio_pct, strip_
 from callscope.operators.filters import business_hours, valid_dispositions
 
 
-def n_calls() -> Column:
-    return F.count(F.lit(1))
+# Column holding the number of calls a row stands for, in a call summary.
+WEIGHT = "_calls"
+
+# Grain of the summary behind the campaign page: every campaign-page report
+# groups by a subset of these columns (the disposition kept raw).
+SUMMARY_KEYS = ("campanha", "ddd", "data_ligacao_data", "hora_ligacao", "tabulacao")
+
+
+def call_summary(labelled: DataFrame, keys=SUMMARY_KEYS) -> DataFrame:
+    """Labelled calls reduced to one row per combination of ``keys``.
+
+    Each row carries its number of calls, positive calls (null when the label
+    is undefined), follow-ups and unclassified calls. Every report of this
+    module accepts the summary in place of call rows and gives the same
+    result, while the summary is far smaller than the calls: one scan and one
+    (partially aggregated) shuffle can then feed many reports.
+    """
+    return labelled.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(WEIGHT),
+        F.sum("y").alias("y"),
+        count_flag(labelled, "follow_up").alias("follow_up"),
+        count_flag(labelled, "nao_classificada").alias("nao_classificada"),
+    )
+
+
+def _weighted(df: DataFrame) -> bool:
+    return WEIGHT in df.columns
+
+
+def n_calls(df: DataFrame) -> Column:
+    """Number of calls: rows of call data, or summed weights of a summary."""
+    return F.sum(WEIGHT).cast("bigint") if _weighted(df) else F.count(F.lit(1))
+
+
+def count_flag(df: DataFrame, flag: str) -> Column:
+    """Calls with a boolean flag set (summaries hold the count instead)."""
+    return F.sum(flag).cast("bigint") if _weighted(df) else F.count_if(flag)
 
 
 def n_positive() -> Column:
@@ -27,14 +62,14 @@ def n_positive() -> Column:
     return F.sum("y").cast("bigint")
 
 
-def positive_rate() -> Column:
-    return pct1(F.sum("y"), F.count(F.lit(1)))
+def positive_rate(df: DataFrame) -> Column:
+    return pct1(F.sum("y"), n_calls(df))
 
 
 def _rate_by(labelled: DataFrame, keys: list[str], name: str = "taxa_positiva") -> DataFrame:
     return (
         labelled.groupBy(*keys)
-        .agg(positive_rate().alias(name))
+        .agg(positive_rate(labelled).alias(name))
         .where(F.col(name).isNotNull())
     )
 
@@ -42,8 +77,8 @@ def _rate_by(labelled: DataFrame, keys: list[str], name: str = "taxa_positiva")
 def overview_kpis(labelled: DataFrame) -> DataFrame:
     """Calls, positive rate (null when undefined) and distinct raw dispositions."""
     return labelled.agg(
-        n_calls().alias("total_ligacoes"),
-        positive_rate().alias("taxa_positiva"),
+        n_calls(labelled).alias("total_ligacoes"),
+        positive_rate(labelled).alias("taxa_positiva"),
         F.count_distinct("tabulacao").alias("tabulacoes_distintas"),
     )
 
@@ -52,7 +87,7 @@ def hourly_volume(labelled: DataFrame) -> DataFrame:
     return (
         business_hours(labelled)
         .groupBy("hora_ligacao", "campanha")
-        .agg(n_calls().alias("qtde"))
+        .agg(n_calls(labelled).alias("qtde"))
     )
 
 
@@ -65,7 +100,7 @@ def campaign_hour_rate(labelled: DataFrame) -> DataFrame:
     return (
         business_hours(labelled)
         .groupBy("campanha", "hora_ligacao")
-        .agg(n_calls().alias("n_calls"), positive_rate().alias("taxa_positiva"))
+        .agg(n_calls(labelled).alias("n_calls"), positive_rate(labelled).alias("taxa_positiva"))
         .where(F.col("taxa_positiva").isNotNull())
     )
 
@@ -100,7 +135,7 @@ def dispositions_by_campaign(labelled: DataFrame) -> DataFrame:
     return (
         valid_dispositions(labelled)
         .groupBy("campanha", "tabulacao")
-        .agg(n_calls().alias("qtde"))
+        .agg(n_calls(labelled).alias("qtde"))
     )
 
 
@@ -108,19 +143,19 @@ def dispositions_by_area_code(labelled: DataFrame) -> DataFrame:
     return (
         valid_dispositions(labelled.where(F.col("ddd").isNotNull()))
         .groupBy("ddd", "tabulacao")
-        .agg(n_calls().alias("qtde"))
+        .agg(n_calls(labelled).alias("qtde"))
     )
 
 
 def daily_volume(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy("data_ligacao_data", "campanha").agg(n_calls().alias("qtde"))
+    return labelled.groupBy("data_ligacao_data", "campanha").agg(n_calls(labelled).alias("qtde"))
 
 
 def daily_positive_rate(labelled: DataFrame) -> DataFrame:
     """Unrounded daily rate, the series the anomaly alerts test."""
     return (
         labelled.groupBy("data_ligacao_data")
-        .agg(ratio_pct(F.sum("y"), F.count(F.lit(1))).alias("taxa_positiva"))
+        .agg(ratio_pct(F.sum("y"), n_calls(labelled)).alias("taxa_positiva"))
         .where(F.col("taxa_positiva").isNotNull())
     )
 
@@ -130,7 +165,7 @@ def dialed_volume(labelled: DataFrame, by: tuple[str, ...] = ("ddd",)) -> DataFr
     return (
         labelled.where(F.col("ddd").isNotNull())
         .groupBy(*by)
-        .agg(n_calls().alias("discado"))
+        .agg(n_calls(labelled).alias("discado"))
     )
 
 
@@ -144,8 +179,8 @@ def follow_up_rate(labelled: DataFrame, by: tuple[str, ...] = ("ddd",)) -> DataF
         labelled.where(F.col("ddd").isNotNull())
         .groupBy(*by)
         .agg(
-            F.count_if("follow_up").alias("qtde_follow_up"),
-            n_calls().alias("discado"),
+            count_flag(labelled, "follow_up").alias("qtde_follow_up"),
+            n_calls(labelled).alias("discado"),
         )
         .where(F.col("qtde_follow_up") > 0)
         .withColumn("pct_sobre_discado", pct1(F.col("qtde_follow_up"), F.col("discado")))
@@ -180,7 +215,7 @@ def status_disposition_crosstab(labelled: DataFrame) -> DataFrame:
     return (
         labelled.withColumn("tabulacao", strip_ws(F.col("tabulacao")))
         .groupBy("status", "classificacao", "tabulacao")
-        .agg(n_calls().alias("n_calls"), n_positive().alias("n_positivas"))
+        .agg(n_calls(labelled).alias("n_calls"), n_positive().alias("n_positivas"))
     )
 
 
@@ -189,10 +224,10 @@ def monthly_campaign_summary(labelled: DataFrame) -> DataFrame:
         labelled.withColumn("mes", F.trunc("data_ligacao_data", "month"))
         .groupBy("campanha", "mes")
         .agg(
-            n_calls().alias("n_calls"),
+            n_calls(labelled).alias("n_calls"),
             n_positive().alias("n_positivas"),
-            F.count_if("follow_up").alias("n_follow_up"),
-            F.count_if("nao_classificada").alias("n_nao_classificadas"),
+            count_flag(labelled, "follow_up").alias("n_follow_up"),
+            count_flag(labelled, "nao_classificada").alias("n_nao_classificadas"),
         )
         .withColumn("taxa_positiva", pct1(F.col("n_positivas"), F.col("n_calls")))
     )
@@ -202,7 +237,7 @@ def weekly_positive_rate(labelled: DataFrame) -> DataFrame:
     return (
         labelled.withColumn("semana", week_start("data_ligacao_data"))
         .groupBy("campanha", "semana")
-        .agg(n_calls().alias("n_calls"), positive_rate().alias("taxa_positiva"))
+        .agg(n_calls(labelled).alias("n_calls"), positive_rate(labelled).alias("taxa_positiva"))
         .where(F.col("taxa_positiva").isNotNull())
     )
 
@@ -211,7 +246,7 @@ def mailing_positive_rate(labelled: DataFrame) -> DataFrame:
     return (
         labelled.where(F.col("mailing").isNotNull())
         .groupBy("campanha", "mailing")
-        .agg(n_calls().alias("n_calls"), positive_rate().alias("taxa_positiva"))
+        .agg(n_calls(labelled).alias("n_calls"), positive_rate(labelled).alias("taxa_positiva"))
     )
 
 
@@ -219,7 +254,7 @@ def shift_positive_rate(labelled: DataFrame) -> DataFrame:
     return (
         labelled.where(F.col("faixa_horaria").isNotNull())
         .groupBy("campanha", "faixa_horaria")
-        .agg(n_calls().alias("n_calls"), positive_rate().alias("taxa_positiva"))
+        .agg(n_calls(labelled).alias("n_calls"), positive_rate(labelled).alias("taxa_positiva"))
     )
 
 
@@ -227,7 +262,7 @@ def weekday_hour_volume(labelled: DataFrame) -> DataFrame:
     return (
         labelled.withColumn("dia_semana", iso_weekday("data_ligacao_data").cast("int"))
         .groupBy("dia_semana", "hora_ligacao")
-        .agg(n_calls().alias("n_calls"), n_positive().alias("n_positive"))
+        .agg(n_calls(labelled).alias("n_calls"), n_positive().alias("n_positive"))
     )
 
 

@@ -2,8 +2,9 @@
 
 ``campaign_page`` runs every section of the campaign page for one set of
 filters and returns them together, one row per section row, with the row's
-columns as JSON. The sections share one labelled input, so Spark reuses the
-same scan and exchange where the plans coincide.
+columns as JSON. The sections all read one summary of the labelled calls
+(one row per campaign, area code, day, hour and raw disposition), computed
+once and checkpointed; the reports accept it in place of call rows.
 """
 
 from __future__ import annotations
@@ -50,9 +51,14 @@ def campaign_page(calls: DataFrame, vocab: Vocabulary, start=None, end=None,
     """
     filtered = filter_calls(calls, start, end, campaigns, ddds)
     labelled = with_labels(filtered, vocab, defined=defined)
+    # Every section reads one compact summary of the calls. Each section
+    # prunes it differently, so Spark would not share it between them; a
+    # reliable checkpoint computes it once (one scan of the calls) and cuts
+    # the lineage, and the sections then read only the small summary.
+    summary = C.call_summary(labelled).checkpoint(eager=True)
     parts = [
         df.select(F.lit(name).alias("secao"), F.to_json(F.struct(*df.columns)).alias("linha"))
-        for name, df in campaign_sections(labelled, start, end).items()
+        for name, df in campaign_sections(summary, start, end).items()
     ]
     out = parts[0]
     for p in parts[1:]:
