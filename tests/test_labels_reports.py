@@ -126,3 +126,19 @@ def test_distributed_ranking_matches_single_task_window(spark):
     assert {r["operador"]: r["rank"] for r in dist.collect()} == want
     small = global_row_number(df, order, "rank")
     assert {r["operador"]: r["rank"] for r in small.collect()} == want
+
+
+def test_reports_from_a_call_summary_equal_reports_from_calls(spark, data_dir):
+    from collections import Counter
+
+    from callscope import jobs
+    from callscope.plans import pages as P
+
+    lab = jobs.open_folder(spark, f"{data_dir}/odd").labelled()
+    summary = C.call_summary(lab)
+    from_rows = P.campaign_sections(lab)
+    from_summary = P.campaign_sections(summary)
+    for name, df in from_rows.items():
+        assert Counter(map(tuple, df.collect())) == Counter(map(tuple, from_summary[name].collect())), name
+    page = jobs.campaign_page(spark, f"{data_dir}/odd")
+    assert set(r["secao"] for r in page.select("secao").distinct().collect()) <= set(from_rows)
