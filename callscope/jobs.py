@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callscope.functions.vocabulary import Vocabulary, read_vocabulary
 from callscope.operators import agents as A
