@@ -73,7 +73,7 @@ class CallData:
         store = TableStore(self.spark)
         path = None if refresh else store.lookup(CALLS_TABLE, self.fingerprint)
         if path is None:
-            built = B.build_calls(self.landed, self.vocab)
+            built = B.clustered_by_date(B.build_calls(self.landed, self.vocab))
             path = store.write(built, CALLS_TABLE, self.fingerprint, partition_by=("data_ligacao_data",))
         self._calls = store.read(path, B.CALLS_SCHEMA, list(B.CALL_COLUMNS))
         self._defined = None

@@ -221,6 +221,18 @@ def file_triage(landed: LandedExports, vocab: Vocabulary) -> DataFrame:
     )
 
 
+def clustered_by_date(calls: DataFrame) -> DataFrame:
+    """Order the call table for a write partitioned by call date.
+
+    A range partitioning on (date, file, line) gives each task a contiguous
+    slice, so it writes one or two date folders instead of one file per date
+    it happens to hold; a date with a large share of the calls spans several
+    tasks instead of one. Each date ends up in a few large files, which every
+    later read (with date pruning) benefits from.
+    """
+    return calls.repartitionByRange("data_ligacao_data", "file_id", "line_no")
+
+
 def latest_files(manifest: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most recently modified discovered files; ties to the smaller path.
 
