@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 STORE_FOLDER = "callscope-store"
 
 # Bump when the meaning of a stored table changes, so old versions are not reused.
-FORMAT_VERSION = "calls-v4"
+FORMAT_VERSION = "calls-v5"
 
 _COMMIT_SCHEMA = StructType([
     StructField("name", StringType(), False),
@@ -58,6 +58,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(paths)
+        .select("path", "modificationTime", "length")
         .agg(
             F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h"),
             F.sum(F.hash("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h2"),
@@ -78,14 +79,19 @@ class TableStore:
         self.root = (root or f"{shared_folder(spark)}/{STORE_FOLDER}").rstrip("/")
         self.commit_log = f"{self.root}/_commits"
 
-    def _commits(self) -> DataFrame | None:
+    def _commit_folder(self, name: str, fingerprint: str) -> str:
+        # Keyed by table and input, so a lookup lists only its own entries.
+        return f"{self.commit_log}/{name}/{fingerprint}"
+
+    def _commits(self, name: str, fingerprint: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.commit_log}/*")
+            return self.spark.read.schema(_COMMIT_SCHEMA).parquet(
+                f"{self._commit_folder(name, fingerprint)}/*")
         except AnalysisException:
             return None
 
     def lookup(self, name: str, fingerprint: str) -> str | None:
-        commits = self._commits()
+        commits = self._commits(name, fingerprint)
         if commits is None:
             return None
         rows = (
@@ -101,7 +107,8 @@ class TableStore:
         # Each commit is its own folder, so concurrent writers never share a
         # temporary output folder.
         (self.spark.createDataFrame(row, _COMMIT_SCHEMA)
-         .coalesce(1).write.mode("errorifexists").parquet(f"{self.commit_log}/{uuid.uuid4().hex}"))
+         .coalesce(1).write.mode("errorifexists")
+         .parquet(f"{self._commit_folder(name, fingerprint)}/{uuid.uuid4().hex}"))
 
     def new_path(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
