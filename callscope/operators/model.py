@@ -1,9 +1,10 @@
 """A model of the positive outcome, trained on earlier calls and scored on later ones.
 
-Features are campaign, area code, hour, weekday and agent, one-hot encoded,
-with a logistic regression from Spark ML; training, evaluation and scoring
-all run as distributed Spark jobs. Categories seen only in the test period
-fall into the encoder's unknown bucket. Calls from files that never record a
+Features are campaign, area code, hour, weekday and agent, hashed into a
+fixed-size one-hot space, with a logistic regression from Spark ML; training,
+evaluation and scoring all run as distributed Spark jobs. Categories seen
+only in the test period get weights learnt for nothing, so they score at the
+base rate of the other features. Calls from files that never record a
 disposition are left out of training, since their outcome is unknown.
 """
 
@@ -14,7 +15,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,10 @@ from callscope.functions.joins import join_small
 SPLIT_DATE = dt.date(2026, 2, 1)
 
 # Bump when features or training change, so stored models are not reused.
-MODEL_VERSION = "lr-onehot-v3"
+MODEL_VERSION = "lr-hashed-v1"
+
+# Size of the hashed feature space.
+NUM_FEATURES = 1 << 18
 CATEGORICAL = ("campanha", "ddd", "hora", "dia_semana", "operador")
 
 
@@ -49,14 +53,17 @@ def split(labelled: DataFrame, split_date=SPLIT_DATE) -> tuple[DataFrame, DataFr
     return labelled.where(d < F.lit(split_date)), labelled.where(d >= F.lit(split_date))
 
 
-def build_pipeline(reg_param: float = 0.01) -> Pipeline:
-    idx = StringIndexer(inputCols=[f"f_{c}" for c in CATEGORICAL], outputCols=[f"i_{c}" for c in CATEGORICAL],
-                        handleInvalid="keep")
-    enc = OneHotEncoder(inputCols=[f"i_{c}" for c in CATEGORICAL], outputCols=[f"v_{c}" for c in CATEGORICAL],
-                        handleInvalid="keep")
-    asm = VectorAssembler(inputCols=[f"v_{c}" for c in CATEGORICAL], outputCol="features")
+def build_pipeline(reg_param: float = 0.01, num_features: int = NUM_FEATURES) -> Pipeline:
+    """Hashed one-hot features and a logistic regression.
+
+    Feature hashing keeps the model's size fixed however many agents and area
+    codes the data holds, and needs no pass that gathers category labels on
+    the driver.
+    """
+    hasher = FeatureHasher(inputCols=[f"f_{c}" for c in CATEGORICAL], outputCol="features",
+                           numFeatures=num_features, categoricalCols=[f"f_{c}" for c in CATEGORICAL])
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=30)
-    return Pipeline(stages=[idx, enc, asm, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def files_with_outcomes(labelled: DataFrame) -> DataFrame:

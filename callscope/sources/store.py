@@ -14,6 +14,7 @@ ever overwritten or deleted. ``refresh=True`` rebuilds a table on request.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -81,7 +82,8 @@ class TableStore:
 
     def _commit_folder(self, name: str, fingerprint: str) -> str:
         # Keyed by table and input, so a lookup lists only its own entries.
-        return f"{self.commit_log}/{name}/{fingerprint}"
+        safe = re.sub(r"[^A-Za-z0-9_.-]", "_", fingerprint)
+        return f"{self.commit_log}/{name}/{safe}"
 
     def _commits(self, name: str, fingerprint: str) -> DataFrame | None:
         try:
