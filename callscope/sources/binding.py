@@ -98,11 +98,11 @@ def _spread(lines: DataFrame) -> DataFrame:
 
 def quarantined_lines(landed: LandedExports, vocab: Vocabulary, manifest: DataFrame | None = None) -> DataFrame:
     """Over-long lines: more fields than header names. Repeats kept."""
-    return (
-        lines_with_layout(landed, vocab, manifest)
-        .where(F.col("n_fields") > F.col("n_header"))
-        .select(*QUARANTINE_COLUMNS)
-    )
+    return quarantine_from_layout(lines_with_layout(landed, vocab, manifest))
+
+
+def quarantine_from_layout(with_layout: DataFrame) -> DataFrame:
+    return with_layout.where(F.col("n_fields") > F.col("n_header")).select(*QUARANTINE_COLUMNS)
 
 
 def _bound(with_layout: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -160,7 +160,12 @@ def enrich(parsed: DataFrame, stats: DataFrame) -> DataFrame:
 
 def build_calls(landed: LandedExports, vocab: Vocabulary, manifest: DataFrame | None = None) -> DataFrame:
     """The enriched call table (not yet stored): one row per bound line."""
-    parsed = _with_parsed_time(_bound(lines_with_layout(landed, vocab, manifest), vocab))
+    return calls_from_layout(lines_with_layout(landed, vocab, manifest), vocab)
+
+
+def calls_from_layout(with_layout: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """The enriched call table from lines already joined to their file layouts."""
+    parsed = _with_parsed_time(_bound(with_layout, vocab))
     return enrich(parsed, file_time_stats(parsed))
 
 
@@ -222,15 +227,15 @@ def file_triage(landed: LandedExports, vocab: Vocabulary) -> DataFrame:
 
 
 def clustered_by_date(calls: DataFrame) -> DataFrame:
-    """Order the call table for a write partitioned by call date.
+    """Lay the call table out for a write partitioned by call date.
 
-    A range partitioning on (date, file, line) gives each task a contiguous
-    slice, so it writes one or two date folders instead of one file per date
-    it happens to hold; a date with a large share of the calls spans several
-    tasks instead of one. Each date ends up in a few large files, which every
-    later read (with date pruning) benefits from.
+    A rebalance by date sends each date to one task, so each date folder gets
+    a few large files instead of one small file per task; adaptive execution
+    splits a date holding a large share of the calls across several tasks and
+    merges small dates. Being a hash exchange, it needs no sampling pass over
+    the (expensive) binding plan, unlike a range partitioning.
     """
-    return calls.repartitionByRange("data_ligacao_data", "file_id", "line_no")
+    return calls.hint("rebalance", "data_ligacao_data")
 
 
 def latest_files(manifest: DataFrame, n: int = 100) -> DataFrame:
