@@ -16,23 +16,31 @@ def has_at_most(df: DataFrame, n: int) -> bool:
     return df.limit(n + 1).count() <= n
 
 
+# Number of salt buckets a hot key is spread over when the small side is
+# too large to broadcast.
+SALT_BUCKETS = 32
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a side that is usually small.
+               max_rows: int = MAX_BROADCAST_ROWS, salt: Column | None = None,
+               buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``big`` with a side that has one row per key and is usually small.
 
     The small side is broadcast only after its row count is checked against
-    ``max_rows``; otherwise a regular shuffle join is planned, which adaptive
-    query execution may still turn into a broadcast at run time and whose
-    skewed partitions it splits.
+    ``max_rows``. Beyond that, the join shuffles; if ``salt`` (a deterministic
+    integer expression over ``big``, such as a line number) is given, each
+    big row is sent to one of ``buckets`` salt buckets of its key and the
+    small side is replicated once per bucket, so a key holding a large share
+    of ``big`` is spread over many tasks. Each big row still meets its key's
+    row exactly once, so inner, left, semi and anti joins are exact.
     """
-    side = F.broadcast(small) if has_at_most(small, max_rows) else small
-    return big.join(side, on, how)
-
+    if has_at_most(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    if salt is None or how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        return big.join(small, on, how)
+    keys = [on] if isinstance(on, str) else list(on)
+    salted_big = big.withColumn("_salt", F.coalesce(F.pmod(salt.cast("bigint"), F.lit(buckets)), F.lit(0).cast("bigint")))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                                 F.lit(buckets - 1).cast("bigint"))))
+    return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition on ``keys`` treating null as equal to null."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

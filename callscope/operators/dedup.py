@@ -22,7 +22,7 @@ DEDUP_COLUMNS = ("file_id", "line_no", "campanha", "numero", "operador", "data_l
 
 
 def _with_file_time(calls: DataFrame, manifest: DataFrame) -> DataFrame:
-    return join_small(calls, manifest.select("file_id", "modified_at"), "file_id", "inner")
+    return join_small(calls, manifest.select("file_id", "modified_at"), "file_id", "inner", salt=F.col("line_no"))
 
 
 def _keep_order():

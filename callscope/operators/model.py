@@ -86,7 +86,7 @@ def train(labelled: DataFrame, split_date=SPLIT_DATE) -> PipelineModel:
     record outcomes."""
     train_df, _ = split(labelled, split_date)
     train_df = join_small(train_df.where(F.col("y").isNotNull()), files_with_outcomes(train_df),
-                          "file_id", "left_semi")
+                          "file_id", "left_semi", salt=F.col("line_no"))
     data = model_features(train_df).withColumn("label", F.col("y").cast("double"))
     return build_pipeline().fit(data)
 

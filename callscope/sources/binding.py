@@ -80,7 +80,7 @@ def lines_with_layout(landed: LandedExports, vocab: Vocabulary, manifest: DataFr
         manifest = export_manifest(landed.export_files, vocab, keep_layout=True)
     layouts = file_layouts(manifest, vocab).select(*_LAYOUT_KEEP)
     lines = _spread(landed.call_records).withColumn("n_fields", F.size("fields").cast("int"))
-    return join_small(lines, layouts, "file_id", "inner")
+    return join_small(lines, layouts, "file_id", "inner", salt=F.col("line_no"))
 
 
 def _spread(lines: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def enrich(parsed: DataFrame, stats: DataFrame) -> DataFrame:
     """
     use_fallback = F.col("_has_date") & ~F.coalesce(F.col("_any_primary"), F.lit(False))
     ts = F.when(use_fallback, parse_fallback(F.col("_time_text"))).otherwise(F.col("_primary"))
-    df = join_small(parsed, stats.select("file_id", "_any_primary"), "file_id", "left")
+    df = join_small(parsed, stats.select("file_id", "_any_primary"), "file_id", "left", salt=F.col("line_no"))
     df = (
         df.withColumn("data_ligacao_datetime", ts)
         .withColumn("data_ligacao_data", F.to_date("data_ligacao_datetime"))
