@@ -426,3 +426,27 @@ REFERENCE_SQL["load_latest_exports"] = (
     "subclassificacao, data_ligacao, data_ligacao_datetime, data_ligacao_data, hora_ligacao, faixa_horaria, "
     "ddd, campanha, ano_pasta, mes_pasta, arquivo_origem, tabulacao FROM calls"
 )
+
+# The digest over 5 to 30 January 2026: labels are decided over that period only.
+_PERIOD_CTE = CALLS_CTE.replace(
+    "FROM calls c WHERE c.data_ligacao_data IS NOT NULL),",
+    "FROM calls c WHERE c.data_ligacao_data BETWEEN DATE '2026-01-05' AND DATE '2026-01-30'),",
+)
+assert _PERIOD_CTE != CALLS_CTE
+REFERENCE_SQL["period_summary"] = (
+    f"WITH {_PERIOD_CTE},\n"
+    "tot AS (SELECT count(*) AS n FROM labelled),\n"
+    f"camp AS (SELECT campanha, {_RATE} AS r FROM labelled GROUP BY ALL HAVING count(y) > 0 "
+    "ORDER BY r DESC, campanha LIMIT 1),\n"
+    f"ddd AS (SELECT ddd, {_RATE} AS r FROM labelled WHERE ddd IS NOT NULL GROUP BY ALL HAVING count(y) > 0 "
+    "ORDER BY r DESC, ddd LIMIT 1)\n"
+    "SELECT '05/01/2026 a 30/01/2026' AS periodo, tot.n AS total_ligacoes, camp.campanha AS melhor_campanha, "
+    "camp.r AS taxa_campanha, ddd.ddd AS melhor_ddd, ddd.r AS taxa_ddd, "
+    "concat_ws(chr(10), '- Período analisado: **05/01/2026 a 30/01/2026**.', "
+    "CASE WHEN tot.n > 0 THEN '- Total de ligações no período e filtros atuais: **' || format('{:,}', tot.n) || '**.' END, "
+    "CASE WHEN camp.campanha IS NOT NULL THEN '- Campanha com melhor taxa de tabulação positiva: **' || camp.campanha "
+    "|| '** (' || format('{:.1f}', camp.r) || '%).' END, "
+    "CASE WHEN ddd.ddd IS NOT NULL THEN '- DDD com melhor taxa positiva: **' || ddd.ddd "
+    "|| '** (' || format('{:.1f}', ddd.r) || '%).' END) AS texto "
+    "FROM tot LEFT JOIN camp ON true LEFT JOIN ddd ON true"
+)
