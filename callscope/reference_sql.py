@@ -450,3 +450,14 @@ REFERENCE_SQL["period_summary"] = (
     "|| '** (' || format('{:.1f}', ddd.r) || '%).' END) AS texto "
     "FROM tot LEFT JOIN camp ON true LEFT JOIN ddd ON true"
 )
+
+# Area code by campaign rates, one column per campaign, absent cells 0.
+REFERENCE_SQL["rate_heatmap"] = _with(
+    "SELECT ddd, "
+    + ", ".join(
+        f"coalesce(max(r) FILTER (WHERE campanha = '{c}'), 0)::DOUBLE AS \"{c}\""
+        for c in ("Prospecção", "Recadastro", "Repescagem", "URA")
+    )
+    + f" FROM (SELECT ddd, campanha, {_RATE} AS r FROM labelled WHERE ddd IS NOT NULL "
+    "GROUP BY ALL HAVING count(y) > 0) GROUP BY ddd"
+)
