@@ -461,3 +461,7 @@ REFERENCE_SQL["rate_heatmap"] = _with(
     + f" FROM (SELECT ddd, campanha, {_RATE} AS r FROM labelled WHERE ddd IS NOT NULL "
     "GROUP BY ALL HAVING count(y) > 0) GROUP BY ddd"
 )
+
+# After a final run over all landed files, the incremental store holds exactly
+# the batch load.
+REFERENCE_SQL["incremental_call_load"] = REFERENCE_SQL["load_calls"]
