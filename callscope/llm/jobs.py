@@ -9,60 +9,100 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.llm import exact_duplicates, main_text, packing, pieces, sharding, token_counts, vector_search
+from callscope.llm import (
+    exact_duplicates,
+    main_text,
+    near_duplicates,
+    packing,
+    pieces,
+    quality,
+    sharding,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 
 SHARDS = 24
 DROPOUT = 0.1
 SEED = 20
 
+#: A score from here on counts as a yes.
+YES = 0.7
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the folder's tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
+    """The path of a tokenizer file."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def segment_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document under merge dropout, checked by decoding them again."""
-    model = _tokenizer("piece_bpe_32k.model")
-    encoded = pieces.encode_texts(_table(spark, folder, "documents"), model, DROPOUT, SEED)
+    model = tokenizer("piece_bpe_32k.model")
+    encoded = pieces.encode_texts(table(spark, folder, "documents"), model, DROPOUT, SEED)
     return pieces.decode_texts(encoded, model).select(
         "doc_id", "ids", F.size("ids").alias("n_ids"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
 
 
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
-    vectors = _table(spark, folder, "embeddings")
+    vectors = table(spark, folder, "embeddings")
     return vector_search.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
 def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
-    return main_text.extract_main_text(_table(spark, folder, "pages"))
+    return main_text.extract_main_text(table(spark, folder, "pages"))
 
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one with the same text that stays."""
-    return exact_duplicates.text_groups(_table(spark, folder, "documents"))
+    return exact_duplicates.text_groups(table(spark, folder, "documents"))
 
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy tokens of every document."""
-    return token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def _scored(docs: DataFrame, model, held_out: Column) -> DataFrame:
+    return toxicity.score_texts(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= YES).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic. A third of the labels is held out to measure the model by."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    return _scored(docs, toxicity.learn_toxicity(docs, table(spark, folder, "labels"), ~held_out), held_out)
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the smallest identifier among those that it nearly equals, itself included."""
+    return near_duplicates.near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality. A quarter of the labels is held out to measure the model by."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return _scored(docs, quality.learn_quality(docs, table(spark, folder, "labels"), ~held_out), held_out)
 
 
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document in a reproducible shuffle; counts of shards differ by one at most."""
-    return sharding.shard_documents(_table(spark, folder, "documents"), SHARDS, SEED).select(
+    return sharding.shard_documents(table(spark, folder, "documents"), SHARDS, SEED).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in sequences of at most 4096."""
-    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))

@@ -11,12 +11,12 @@ to place. Every segmentation decodes to the text it came from.
 
 from __future__ import annotations
 
-import heapq
 import re
 from array import array
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import cycle, islice
-from operator import getitem
+from operator import add, getitem
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,12 @@ ORDER = 997
 #: Words whose ids a task remembers for each variant; beyond that it starts afresh.
 REMEMBERED_WORDS = 400_000
 
+#: Words up to this length are merged without a heap.
+SHORT = 200
+
 SPACE = "▁"
-MASK = 2**64 - 1
+NEVER = float("inf")
+MASK, LOW = 2**64 - 1, 2**32 - 1
 
 
 class Pieces:
@@ -59,39 +63,65 @@ class Pieces:
 
     def merge(self, word: str, skip: int = 0, key: int = 0) -> list[int]:
         """The ids of a space and ``word``. ``skip`` of 2**32 merges are dropped, chosen by ``key``."""
-        scores = self.scores
-        # The space's own sign in a text is spelled in bytes, so that it stays what it is.
         symbols = [SPACE, *word]
         if " " in word or SPACE in word:
+            # The space's own sign in a text is spelled in bytes, so that it stays what it is.
             symbols = [SPACE, *(SPACE if c == " " else "\0" + c if c == SPACE else c for c in word)]
+        merged = self._merge_short(symbols, skip, key) if len(word) <= SHORT else self._merge_long(symbols, skip, key)
+        out = []
+        for symbol in merged:
+            if (found := self.ids.get(symbol)) is not None:
+                out.append(found)
+            else:
+                out += [self.byte_ids[b] for b in symbol.removeprefix("\0" if len(symbol) > 1 else "").encode()]
+        return out
+
+    def _merge_short(self, symbols: list[str], skip: int, key: int) -> list[str]:
+        """The agenda is the list of neighbours' scores; for short words no heap is faster."""
+        score = self.scores.get
+        agenda = [score(pair, NEVER) for pair in map(add, symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) != NEVER:
+            i = agenda.index(best)
+            key = (key * 1664525 + i + 1013904223) & LOW
+            if key < skip:
+                agenda[i] = NEVER
+                continue
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = score(symbols[i - 1] + symbols[i], NEVER)
+            if i < len(agenda):
+                agenda[i] = score(symbols[i] + symbols[i + 1], NEVER)
+        return symbols
+
+    def _merge_long(self, symbols: list[str], skip: int, key: int) -> list[str]:
+        """The agenda is a heap, so that the time stays near the word's length."""
+        scores = self.scores.get
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [(scores[pair], i, pair) for i in range(n - 1) if (pair := symbols[i] + symbols[i + 1]) in scores]
-        heapq.heapify(agenda)
+        agenda = [(score, i, pair) for i, pair in enumerate(map(add, symbols, symbols[1:]))
+                  if (score := scores(pair)) is not None]
+        heapify(agenda)
         while agenda:
-            _, i, pair = heapq.heappop(agenda)
-            j = after[i]
-            if j >= n or not symbols[i] or symbols[i] + symbols[j] != pair:
+            _, i, pair = heappop(agenda)
+            symbol, j = symbols[i], after[i]
+            if j >= n or not symbol or symbol + symbols[j] != pair:
+                continue
+            key = (key * 1664525 + i + 1013904223) & LOW
+            if key < skip:
                 continue
-            if skip:
-                key = (key * 6364136223846793005 + 2 * i + 1442695040888963407) & MASK
-                if key >> 32 < skip:
-                    continue
             symbols[i], symbols[j] = pair, ""
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (right := pair + symbols[k]) in scores:
-                    heapq.heappush(agenda, (scores[right], i, right))
-            if (h := before[i]) >= 0 and (left := symbols[h] + pair) in scores:
-                heapq.heappush(agenda, (scores[left], h, left))
-        out = []
-        for symbol in filter(None, symbols):
-            if symbol in self.ids:
-                out.append(self.ids[symbol])
-            else:
-                out += [self.byte_ids[b] for b in symbol.removeprefix("\0" if len(symbol) > 1 else "").encode()]
-        return out
+                right = pair + symbols[k]
+                if (score := scores(right)) is not None:
+                    heappush(agenda, (score, i, right))
+            if (h := before[i]) >= 0:
+                left = symbols[h] + pair
+                if (score := scores(left)) is not None:
+                    heappush(agenda, (score, h, left))
+        return [symbol for symbol in symbols if symbol]
 
 
 class Variant(dict):
@@ -104,7 +134,7 @@ class Variant(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        key = xxhash.xxh64_intdigest(word.encode(), self.seed) if self.skip else 0
+        key = xxhash.xxh32_intdigest(word.encode(), self.seed) if self.skip else 0
         self[word] = found = array("i", self.pieces.merge(word, self.skip, key)).tobytes()
         return found
 
@@ -114,7 +144,7 @@ class Encoder:
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         pieces = Pieces(model)
-        variants = [Variant(pieces, dropout, (seed * 1000003 + v) & MASK) for v in range(VARIANTS if dropout else 1)]
+        variants = [Variant(pieces, dropout, (seed * 1000003 + v) & LOW) for v in range(VARIANTS if dropout else 1)]
         self.order = [variants[xxhash.xxh64_intdigest(b"%d" % i, seed & MASK) % len(variants)] for i in range(ORDER)]
         self.seed = seed & MASK
 
