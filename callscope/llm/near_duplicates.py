@@ -36,6 +36,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
 REGISTERS = BANDS * ROWS
 
+#: Bands in which documents must agree to be compared. At a similarity of 0.8, 4 pairs in 10,000 agree in fewer.
+COMMON_BANDS = 2
+
 REMEMBERED_WORDS = 1_500_000
 
 #: Pivots of a bucket in each round after the first.
@@ -102,9 +105,10 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int = REGIST
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places = (np.arange(BANDS, dtype=np.uint64) + np.uint64(1)) * ODD[0]
     for batch in batches:
-        same, bands = [], []
+        same, sizes, bands = [], [], []
         for text in batch.column(1):
             elements, counts = np.unique(shingles(text.as_py()), return_counts=True)
+            sizes.append(len(elements))
             same.append(xxhash.xxh3_128_digest(elements.tobytes()))
             if len(elements):
                 rows = signature(elements, counts.astype(float)).reshape(BANDS, ROWS)
@@ -112,8 +116,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             else:
                 bands.append(np.empty(0, np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "same", "bands"])
+            [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()),
+             pa.array(bands, pa.list_(pa.int64()))],
+            names=["doc_id", "same", "n", "bands"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,23 +163,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = texts.mapInArrow(_signatures, "doc_id long, same binary, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(_signatures, "doc_id long, same binary, n long, bands array<long>").checkpoint()
     same = signed.groupBy("same").agg(F.min("doc_id").alias("doc"))
     members = signed.select("doc_id", "same").join(same, "same").select("doc_id", "doc").distinct().checkpoint()
 
-    single = signed.join(same, "same").where("doc_id = doc").select("doc", F.explode("bands").alias("bucket")).distinct()
-    sizes = single.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = single.join(sizes, "bucket").checkpoint()
-    meets = shared.groupBy("doc").agg(F.sum("size").alias("meets")).checkpoint()
-    sets = texts.join(meets.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
+    single = signed.join(same, "same").where("doc_id = doc").select("doc", "n", "bands").dropDuplicates(["doc"])
+    buckets = single.select("doc", F.explode(F.array_distinct("bands")).alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = buckets.join(sizes, "bucket").checkpoint()
+    meets = shared.groupBy("doc").agg(F.sum("size").alias("meets"))
+    nodes = single.join(meets, "doc").checkpoint()
+    sets = texts.join(nodes.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
         _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint()
 
-    groups = meets.select("doc", F.col("doc").alias("group"), "meets")
+    groups = nodes.select("doc", F.col("doc").alias("group"), "meets")
+    traits = nodes.select("doc", "n", "bands")
     turn = 0
     while True:
         placed = shared.select("bucket", "doc").join(groups, "doc")
-        if turn:
-            orders = [F.xxhash64("doc", "bucket", F.lit(PIVOTS * turn + i)) for i in range(PIVOTS)]
+        if turn:  # by lot, with more lots for documents that meet many others
+            lots = [F.pmod(F.xxhash64("doc", "bucket", F.lit(PIVOTS * turn + i)), F.lit(2**30)) for i in range(PIVOTS)]
+            orders = [F.log((lot + 1) / 2**30) / F.col("meets") for lot in lots]
         else:
             orders = [F.col("meets") + F.pmod(F.xxhash64("doc"), F.lit(2**20)) / 2**20]
         pivots = placed.groupBy("bucket").agg(
@@ -184,7 +193,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         ).where("least != most").select("bucket", "pivots")
         pairs = placed.join(pivots, "bucket").select("doc", "group", F.explode("pivots").alias("p")).where(
             "group != p.pivot_group").select("doc", "p.pivot").distinct()
-        compared = pairs.join(sets, "doc").join(
+        close = pairs.join(traits, "doc").join(traits.toDF("pivot", "pivot_n", "pivot_bands"), "pivot").where(
+            (F.least("n", "pivot_n") >= SIMILARITY * F.greatest("n", "pivot_n"))
+            & (F.size(F.array_intersect("bands", "pivot_bands")) >= COMMON_BANDS)).select("doc", "pivot")
+        compared = close.join(sets, "doc").join(
             sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
         links = compared.mapInArrow(_similar, "doc long, pivot long").checkpoint()
         turn += 1
