@@ -43,7 +43,9 @@ class CallTimeFormat:
             part(self.year), part(self.month), part(self.day),
             part(self.hour), part(self.minute), part(self.second),
         )
-        return F.when(s.rlike(self.regex), ts)
+        # Spark takes second 60 as the next minute, and there is no year 0.
+        real = (part(self.second) < 60) & (part(self.year) > 0)
+        return F.when(s.rlike(self.regex) & real, ts)
 
 
 # The dialler's own layout: day/month/year hour:minute:second, one or two

@@ -59,6 +59,11 @@ class Vocabulary:
     campaign_folders: dict[str, str] = field(default_factory=dict)
     month_folders: tuple[str, ...] = ()
 
+    @property
+    def campaigns(self) -> tuple[str, ...]:
+        """Every campaign that a folder stands for, in the vocabulary's order."""
+        return tuple(dict.fromkeys(self.campaign_folders.values()))
+
     def without_positive(self, excluded: tuple[str, ...]) -> "Vocabulary":
         """A copy whose positive terms leave out ``excluded`` (e.g. 'PRODUTIVA')."""
         keep = tuple(t for t in self.positive if t not in set(excluded))

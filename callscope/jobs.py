@@ -35,16 +35,13 @@ CALLS_TABLE = "calls"
 # Default dashboard filters of the filtered-calls job.
 FILTER_START = "2025-12-01"
 FILTER_END = "2026-01-31"
-FILTER_CAMPAIGNS = ("***ção", "URA")
+FILTER_CAMPAIGN = "URA"
 FILTER_DDDS = ("11", "21")
 
 # Default period of the digest job.
 SUMMARY_START = "2026-01-05"
 SUMMARY_END = "2026-01-30"
 
-# Campaign columns of the heatmap, in display order.
-HEATMAP_CAMPAIGNS = ("Prospecção", "Recadastro", "Repescagem", "URA")
-
 
 @dataclass
 class CallData:
@@ -169,8 +166,10 @@ def label_definedness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_calls(spark: SparkSession, folder: str) -> DataFrame:
-    calls = open_folder(spark, folder).calls()
-    return _filter_calls(calls, FILTER_START, FILTER_END, FILTER_CAMPAIGNS, FILTER_DDDS).select(*FILTER_COLUMNS)
+    """The calls of the default period, of the vocabulary's first campaign and of one more."""
+    d = open_folder(spark, folder)
+    campaigns = (*d.vocab.campaigns[:1], FILTER_CAMPAIGN)
+    return _filter_calls(d.calls(), FILTER_START, FILTER_END, campaigns, FILTER_DDDS).select(*FILTER_COLUMNS)
 
 
 def valid_dispositions(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +221,8 @@ def area_campaign_rate(spark, folder):
 
 
 def rate_heatmap(spark, folder):
-    return C.rate_heatmap(_labelled(spark, folder), list(HEATMAP_CAMPAIGNS))
+    d = open_folder(spark, folder)
+    return C.rate_heatmap(d.labelled(), sorted(d.vocab.campaigns))
 
 
 def dispositions_by_campaign(spark, folder):
@@ -451,6 +451,23 @@ def campaign_page(spark, folder):
     return P.campaign_page(d.calls(), d.vocab, defined=d.label_is_defined())
 
 
+def filtered_reports(spark, folder, start="2026-01-05", end="2026-01-30", campaigns=("Recadastro", "URA"),
+                     ddds=("11", "21", "31")):
+    """The reports of both pages for a chosen period, campaigns and area codes."""
+    d = open_folder(spark, folder)
+    return P.filtered_reports(d.calls(), d.vocab, start, end, campaigns, ddds)
+
+
+def campaign_funnel(spark, folder):
+    """Per campaign and day, how many calls reached each stage."""
+    return C.campaign_funnel(_labelled(spark, folder), spark.read.parquet(f"{folder}/stage_terms.parquet"))
+
+
+def redial_yield(spark, folder):
+    """How often each further dial of a number succeeds."""
+    return Q.redial_yield(_labelled(spark, folder))
+
+
 # ---- incremental and streaming loads ------------------------------------------------------------
 
 def _folder_key(folder: str) -> str:

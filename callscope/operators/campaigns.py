@@ -295,3 +295,24 @@ def best_time_to_call_by_campaign(labelled: DataFrame) -> DataFrame:
     )
     return rates.groupBy("campanha").agg(best.alias("b")).select(
         "campanha", "b.hora_ligacao", "b.taxa_positiva", "b.n_calls")
+
+
+def campaign_funnel(labelled: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per campaign and day: calls dialled, answered, contacted and positive.
+
+    ``terms`` holds, for a ``stage``, the ``term`` that a ``source_column`` has
+    in calls that reached it; it is a fixed table of a few rows. A call that
+    reached a stage counts in all earlier ones.
+    """
+    reached = {"answered": F.lit(False), "contacted": F.lit(False)}
+    for r in terms.limit(1000).collect():
+        value = F.upper(strip_ws(F.col(r["source_column"])))
+        reached[r["stage"]] = reached[r["stage"]] | F.coalesce(value == r["term"], F.lit(False))
+    positive = F.coalesce(F.col("y") == 1, F.lit(False))
+    contacted = reached["contacted"] | positive
+    return labelled.groupBy("campanha", "data_ligacao_data").agg(
+        F.count(F.lit(1)).alias("discadas"),
+        F.count_if(reached["answered"] | contacted).alias("atendidas"),
+        F.count_if(contacted).alias("contatadas"),
+        F.sum("y").cast("bigint").alias("positivas"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.functions.expressions import phone_key, ratio_pct, strip_ws
+from callscope.functions.expressions import pct1, phone_key, ratio_pct, strip_ws
 from callscope.functions.joins import join_small
 from callscope.functions.vocabulary import Vocabulary
 from callscope.operators.labels import follow_up_flag, is_valid, positive_flag, unclassified_flag
@@ -180,3 +180,30 @@ def mailing_exhaustion(labelled: DataFrame) -> DataFrame:
         F.min("_first").alias("first_date"),
         F.max("_last").alias("last_date"),
     )
+
+
+def redial_yield(labelled: DataFrame) -> DataFrame:
+    """How often the first, second, third and later dial of a number succeeds.
+
+    Calls to a number at the same instant are one attempt. They are combined
+    before attempts are numbered, so only one number's distinct attempts are
+    ever sorted together.
+    """
+    attempts = (
+        _with_phone(labelled.where(F.col("y").isNotNull() & F.col("data_ligacao_datetime").isNotNull()))
+        .groupBy("telefone", "data_ligacao_datetime")
+        .agg(F.max("y").alias("_positive"))
+    )
+    in_time = Window.partitionBy("telefone").orderBy("data_ligacao_datetime")
+    placed = attempts.select(
+        F.row_number().over(in_time).cast("bigint").alias("tentativa"),
+        "_positive",
+        F.sum("_positive").over(in_time.rowsBetween(Window.unboundedPreceding, 0)).alias("_so_far"),
+    )
+    positive = F.sum("_positive").cast("bigint")
+    return placed.groupBy("tentativa").agg(
+        F.count(F.lit(1)).alias("n_tentativas"),
+        positive.alias("n_positivas"),
+        F.count_if((F.col("_positive") == 1) & (F.col("_so_far") == 1)).alias("n_primeiras_positivas"),
+        pct1(positive, F.count(F.lit(1))).alias("taxa_positiva"),
+    )

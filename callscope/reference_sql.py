@@ -178,7 +178,8 @@ REFERENCE_SQL: dict[str, str] = {
         "SELECT file_id, line_no, numero, operador, data_ligacao, data_ligacao_datetime, data_ligacao_data, "
         "hora_ligacao, faixa_horaria, ddd, campanha, tabulacao FROM calls "
         "WHERE data_ligacao_data BETWEEN DATE '2025-12-01' AND DATE '2026-01-31' "
-        "AND campanha IN ('***ção', 'URA') AND ddd IN ('11', '21')"),
+        "AND campanha IN ('URA', (SELECT maps_to FROM dialer_vocabulary "
+        "WHERE kind = 'campaign_folder' ORDER BY term_id LIMIT 1)) AND ddd IN ('11', '21')"),
     "valid_dispositions": _with(
         "SELECT file_id, line_no, campanha, ddd, data_ligacao_data, t AS tabulacao FROM labelled WHERE valida"),
     "business_hour_calls": _with(
@@ -451,15 +452,20 @@ REFERENCE_SQL["period_summary"] = (
     "FROM tot LEFT JOIN camp ON true LEFT JOIN ddd ON true"
 )
 
-# Area code by campaign rates, one column per campaign, absent cells 0.
-REFERENCE_SQL["rate_heatmap"] = _with(
-    "SELECT ddd, "
-    + ", ".join(
-        f"coalesce(max(r) FILTER (WHERE campanha = '{c}'), 0)::DOUBLE AS \"{c}\""
-        for c in ("Prospecção", "Recadastro", "Repescagem", "URA")
-    )
-    + f" FROM (SELECT ddd, campanha, {_RATE} AS r FROM labelled WHERE ddd IS NOT NULL "
-    "GROUP BY ALL HAVING count(y) > 0) GROUP BY ddd"
+_PHONES = (
+    "phones AS (SELECT *, CASE WHEN length(d1) IN (11, 12) AND starts_with(d1, '0') THEN substr(d1, 2) ELSE d1 END AS telefone "
+    "FROM (SELECT *, CASE WHEN length(d0) IN (12, 13) AND starts_with(d0, '55') THEN substr(d0, 3) ELSE d0 END AS d1 "
+    "FROM (SELECT *, regexp_replace(numero, '[^0-9]', '', 'g') AS d0 FROM labelled)))"
+)
+
+REFERENCE_SQL["redial_yield"] = _with(
+    "SELECT tentativa, count(*) AS n_tentativas, sum(p)::BIGINT AS n_positivas, "
+    "count(*) FILTER (WHERE p = 1 AND antes = 1) AS n_primeiras_positivas, "
+    f"{_r1(_pct('sum(p)', 'count(*)'))} AS taxa_positiva FROM ("
+    "SELECT p, row_number() OVER w AS tentativa, sum(p) OVER w AS antes FROM ("
+    f"WITH {_PHONES} SELECT telefone, data_ligacao_datetime, max(y) AS p FROM phones "
+    "WHERE telefone <> '' AND y IS NOT NULL GROUP BY ALL) "
+    "WINDOW w AS (PARTITION BY telefone ORDER BY data_ligacao_datetime)) GROUP BY tentativa"
 )
 
 # After a final run over all landed files, the incremental store holds exactly

@@ -48,19 +48,12 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-# Inputs with at most this many files are fingerprinted from their collected
-# metadata (one row per file); larger inputs by a distributed aggregate.
-MAX_COLLECTED_FILES = 10_000
-
-
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     """Fingerprint of input files from their paths, sizes and modification times.
 
-    File content is never read. Up to ``MAX_COLLECTED_FILES`` files, their
-    metadata rows are collected (a single cheap stage); beyond that, an
-    order-independent sum of per-file hashes, the file count and the total
-    size are aggregated, so one row reaches the driver however many files
-    there are.
+    File content is never read. An order-independent sum of per-file hashes, the
+    file count and the total size are aggregated, so one row reaches the driver
+    however many files there are.
     """
     listing = (
         spark.read.format("binaryFile")
@@ -69,10 +62,6 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
         .select("path", "modificationTime", "length")
     )
     h = hashlib.sha256(f"{FORMAT_VERSION}|{salt}".encode())
-    if len(listing.inputFiles()) <= MAX_COLLECTED_FILES:
-        for r in sorted(listing.collect(), key=lambda r: r["path"]):
-            h.update(f"{r['path']}|{r['modificationTime']}|{r['length']}\n".encode())
-        return h.hexdigest()[:32]
     row = listing.agg(
         F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h"),
         F.sum(F.hash("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h2"),

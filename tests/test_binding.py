@@ -17,10 +17,10 @@ def _vocab(vocabulary):
 
 def test_manifest_path_fields(spark, vocabulary):
     files = [
-        export_file(1, "Ocorrências Prospecção/2026/Fevereiro/a+b 1.csv"),
+        export_file(1, "Ocorrências Recadastro/2026/Fevereiro/a+b 1.csv"),
         export_file(2, "Ocorrências URA/Fevereiro/lote_1/export.csv"),
         export_file(3, "Relatórios/2026/Janeiro/x.csv"),
-        export_file(4, "Ocorrencias Prospecção/2026/Janeiro/x.csv"),
+        export_file(4, "Ocorrencias Recadastro/2026/Janeiro/x.csv"),
         # the same folder name in decomposed Unicode is a different name
         export_file(5, "Ocorrências URA/2026/MARÇO/x[1].csv"),
         export_file(6, "Ocorrências Recadastro/2025/dezembro/notes.txt"),
@@ -30,7 +30,7 @@ def test_manifest_path_fields(spark, vocabulary):
     rows = {r["file_id"]: r for r in export_manifest(ld.export_files, _vocab(vocabulary)).collect()}
     assert sorted(rows) == [1, 2, 7]
     assert (rows[1]["campanha"], rows[1]["ano_pasta"], rows[1]["mes_pasta"], rows[1]["arquivo_origem"]) == (
-        "Prospecção", "2026", "Fevereiro", "a+b 1.csv")
+        "Recadastro", "2026", "Fevereiro", "a+b 1.csv")
     assert (rows[2]["campanha"], rows[2]["ano_pasta"], rows[2]["mes_pasta"]) == ("URA", None, "Fevereiro")
     assert (rows[7]["ano_pasta"], rows[7]["mes_pasta"]) == ("2025", "MARÇO")
 

@@ -63,3 +63,10 @@ def test_shift_boundaries(spark):
     got = [r[0] for r in df.select(shift_of("h")).collect()]
     assert got == ["Fora do expediente", "Manhã (8-11)", "Manhã (8-11)", "Tarde (12-17)", "Tarde (12-17)",
                    "Fora do expediente", "Fora do expediente"]
+
+
+def test_second_60_and_year_0_are_no_call_times(spark):
+    times = ["02/02/2026 08:00:59", "02/02/2026 08:00:60", "02/02/0000 08:00:00"]
+    df = spark.createDataFrame([(t, t.replace("/", "-")) for t in times], "a string, b string")
+    found = df.select(parse_primary(F.col("a")), parse_fallback(F.col("b"))).collect()
+    assert [[x is None for x in r] for r in found] == [[False] * 2, [True] * 2, [True] * 2]

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from callscope import jobs
 from callscope.functions.ranking import global_row_number
 from callscope.functions.vocabulary import read_vocabulary
 from callscope.operators import agents as A
@@ -27,6 +28,7 @@ def _calls(spark, rows):
 
 
 D1 = dt.date(2026, 2, 2)
+CAMPAIGNS = ["Recadastro", "URA"]
 
 
 def test_improdutiva_counts_as_positive_and_blanks_stay_in_denominator(spark, vocabulary):
@@ -64,13 +66,13 @@ def test_ties_go_to_smallest_key(spark, vocabulary):
     v = read_vocabulary(vocabulary)
     rows = [("URA", "21", "bia", "Venda", D1, 9), ("URA", "11", "ana", "Venda", D1, 10),
             ("URA", "21", "bia", "Caixa postal", D1, 9), ("URA", "11", "ana", "Caixa postal", D1, 10),
-            ("Prospecção", "", "caio", "Sem interesse", D1, 9), ("Prospecção", "", "caio", "Agendado", D1, 9)]
+            ("Recadastro", "", "caio", "Sem interesse", D1, 9), ("Recadastro", "", "caio", "Agendado", D1, 9)]
     lab = with_labels(_calls(spark, rows), v)
     assert C.best_time_to_call(lab).first()["hora_ligacao"] == 9
     assert C.best_area_code(lab).first()["ddd"] == ""
     ext = {r["campanha"]: r for r in C.campaign_disposition_extremes(lab).collect()}
     assert (ext["URA"]["maior_tabulacao"], ext["URA"]["menor_tabulacao"]) == ("Caixa postal", "Caixa postal")
-    assert (ext["Prospecção"]["maior_tabulacao"], ext["Prospecção"]["menor_tabulacao"]) == ("Agendado", "Agendado")
+    assert (ext["Recadastro"]["maior_tabulacao"], ext["Recadastro"]["menor_tabulacao"]) == ("Agendado", "Agendado")
 
 
 def test_daily_anomaly_example(spark, vocabulary):
@@ -87,11 +89,11 @@ def test_daily_anomaly_example(spark, vocabulary):
 
 
 def test_filters_exact_and_empty_lists(spark, vocabulary):
-    rows = [("URA", "11", "ana", "Venda", D1, 9), ("Prospecção", "21", "bia", "Venda", D1, 9),
+    rows = [("URA", "11", "ana", "Venda", D1, 9), ("Recadastro", "21", "bia", "Venda", D1, 9),
             ("URA", "31", "bia", "Venda", None, None)]
     calls = _calls(spark, rows)
     assert filter_calls(calls).count() == 2
-    assert filter_calls(calls, campaigns=["Prospec"]).count() == 0
+    assert filter_calls(calls, campaigns=["Recad"]).count() == 0
     assert filter_calls(calls, campaigns=["URA"], ddds=["11", "21"]).count() == 1
     assert filter_calls(calls, start="2026-02-03").count() == 0
     assert filter_period(calls, keep_undated=True).count() == 3
@@ -136,9 +138,43 @@ def test_reports_from_a_call_summary_equal_reports_from_calls(spark, data_dir):
 
     lab = jobs.open_folder(spark, f"{data_dir}/odd").labelled()
     summary = C.call_summary(lab)
-    from_rows = P.campaign_sections(lab)
-    from_summary = P.campaign_sections(summary)
+    from_rows = P.campaign_sections(lab, CAMPAIGNS)
+    from_summary = P.campaign_sections(summary, CAMPAIGNS)
     for name, df in from_rows.items():
         assert Counter(map(tuple, df.collect())) == Counter(map(tuple, from_summary[name].collect())), name
     page = jobs.campaign_page(spark, f"{data_dir}/odd")
     assert set(r["secao"] for r in page.select("secao").distinct().collect()) <= set(from_rows)
+
+
+def test_heatmap_has_a_column_for_every_campaign_of_the_vocabulary(spark, vocabulary):
+    extra = spark.createDataFrame([(999, "campaign_folder", "Ocorrências Quinta", "Quinta")], vocabulary.schema)
+    v = read_vocabulary(vocabulary.union(extra))
+    lab = with_labels(_calls(spark, [("Quinta", "11", "ana", "Venda", D1, 9), ("URA", "11", "ana", "Caixa postal", D1, 9),
+                                     ("URA", "21", "ana", "Venda", D1, 9)]), v)
+    rows = {r["ddd"]: r for r in C.rate_heatmap(lab, sorted(v.campaigns)).collect()}
+    assert (rows["11"]["Quinta"], rows["11"]["URA"], rows["21"]["Quinta"], rows["21"]["URA"]) == (100.0, 0.0, 0.0, 100.0)
+
+
+def test_heatmap_holds_the_rates_by_area_and_campaign(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    heat = {(r["ddd"], c): r[c] for r in jobs.rate_heatmap(spark, folder).collect() for c in r.asDict() if c != "ddd"}
+    rates = {(r["ddd"], r["campanha"]): r["taxa_positiva"] for r in jobs.area_campaign_rate(spark, folder).collect()}
+    assert rates and {k: v for k, v in heat.items() if v} == {k: v for k, v in rates.items() if v}
+
+
+def test_funnel_counts_later_stages_in_earlier_ones(spark, data_dir):
+    rows = jobs.campaign_funnel(spark, f"{data_dir}/odd").collect()
+    volume = {(r["campanha"], r["data_ligacao_data"]): r["qtde"] for r in jobs.daily_volume(spark, f"{data_dir}/odd").collect()}
+    assert {(r["campanha"], r["data_ligacao_data"]): r["discadas"] for r in rows} == volume
+    assert all(r["discadas"] >= r["atendidas"] >= r["contatadas"] >= r["positivas"] for r in rows)
+    assert sum(r["contatadas"] for r in rows) > sum(r["positivas"] for r in rows) > 0
+
+
+def test_filtered_reports_decide_the_label_on_the_chosen_calls(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    found = jobs.filtered_reports(spark, folder).collect()
+    chosen = filter_calls(jobs.load_calls(spark, folder), "2026-01-05", "2026-01-30", ["Recadastro", "URA"], ["11", "21", "31"])
+    assert chosen.count() == next(r["valor"] for r in found if r["medida"] == "total_ligacoes")
+    assert {r["relatorio"] for r in found} >= {"agent_page", "hourly_positive_rate", "area_campaign_rate", "daily_volume"}
+    none = jobs.filtered_reports(spark, folder, campaigns=("no such campaign",)).collect()
+    assert {r["relatorio"] for r in none} == {"overview_kpis"}

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import callscope.sources.store as store
 from callscope.sources.store import TableStore, input_fingerprint
 
 
@@ -13,17 +12,15 @@ def _write(path: str, text: str) -> None:
         fh.write(text)
 
 
-def test_fingerprint_is_stable_and_follows_changes(spark, scratch, monkeypatch):
+def test_fingerprint_is_stable_and_follows_changes(spark, scratch):
     folder = os.path.join(scratch, "in")
     os.makedirs(folder)
     _write(os.path.join(folder, "a.txt"), "one")
     _write(os.path.join(folder, "b.txt"), "two")
-    for limit in (store.MAX_COLLECTED_FILES, 0):
-        monkeypatch.setattr(store, "MAX_COLLECTED_FILES", limit)
-        first = input_fingerprint(spark, [folder])
-        assert input_fingerprint(spark, [folder]) == first
-        _write(os.path.join(folder, f"c{limit}.txt"), "three")
-        assert input_fingerprint(spark, [folder]) != first
+    first = input_fingerprint(spark, [folder])
+    assert input_fingerprint(spark, [folder]) == first
+    _write(os.path.join(folder, "c.txt"), "three")
+    assert input_fingerprint(spark, [folder]) != first
 
 
 def test_materialize_reuses_and_rebuilds_on_request(spark, scratch):
