@@ -50,19 +50,20 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
 
 
 def toxic_wording(toxic: Iterable[str], ordinary: Iterable[str]) -> list[bytes]:
-    """Words of toxic texts that recur in changing surroundings and are in no ordinary text."""
+    """Words of several toxic texts that recur in changing surroundings and are in no ordinary text."""
     usual = {word.strip(MARKS) for text in ordinary for word in text.lower().split()}
-    texts, before, found = 0, defaultdict(set), []
+    texts, before, holders, found = 0, defaultdict(set), defaultdict(set), []
     for text in toxic:
         texts += 1
         last = ""
         for word in (w.strip(MARKS) for w in text.lower().split()):
             if word not in usual:
                 before[word].add(last)
+                holders[word].add(texts)
                 found.append(word)
             last = word
     least = max(LEAST_SURROUNDINGS, SHARE_OF_TEXTS * texts)
-    return [f" {word} ".encode() for word in found if len(before[word]) >= least]
+    return [f" {word} ".encode() for word in found if len(before[word]) >= least and len(holders[word]) > 1]
 
 
 class ToxicityModel:
@@ -75,8 +76,7 @@ class ToxicityModel:
         if min(map(len, kinds)) < 4:
             return
         learned, rest = zip(*((kind[len(kind) // 3:], kind[:len(kind) // 3]) for kind in kinds))
-        self.ordinary = _dictionary([w for text in learned[0] for w in _windows(text)][:300_000], ORDINARY_BYTES)
-        self.toxic = _dictionary(toxic_wording(learned[1], learned[0]), TOXIC_BYTES)
+        self._train(*learned)
         x = np.array([self.savings(text) for kind in rest for text in kind])
         y = np.repeat([0.0, 1.0], [*map(len, rest)])
         # Both kinds count as often as they are labelled, not as often as they are sampled.
@@ -84,6 +84,11 @@ class ToxicityModel:
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-9
         self.weights = _logistic(self._standard(x), y, importance / importance.mean())
 
+    def _train(self, ordinary: list[str], toxic: list[str]) -> None:
+        self.ordinary = _dictionary([w for text in ordinary for w in _windows(text)][:300_000], ORDINARY_BYTES)
+        self.toxic = _dictionary(toxic_wording(toxic, ordinary), TOXIC_BYTES)
+        self.__dict__.pop("compressors", None)
+
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "compressors"}
 

@@ -10,8 +10,8 @@ from callscope.llm.toxicity import learn_toxicity, score_texts
 
 @pytest.mark.parametrize("learn, label", [(learn_toxicity, "toxic"), (learn_quality, "quality")])
 def test_held_out_documents_are_told_apart(spark, data_dir, learn, label):
-    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
-    labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     scored = score_texts(docs.select("doc_id", "text"), learn(docs, labels, ~held_out))
     found = scored.where(held_out).join(labels, "doc_id").select("score", label).collect()
