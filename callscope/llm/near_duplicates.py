@@ -31,6 +31,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from callscope.functions.joins import join_small
+
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 4
@@ -173,7 +175,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = buckets.join(sizes, "bucket").checkpoint()
     meets = shared.groupBy("doc").agg(F.sum("size").alias("meets"))
     nodes = single.join(meets, "doc").checkpoint()
-    sets = texts.join(nodes.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
+    sets = join_small(texts, nodes.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
         _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint()
 
     groups = nodes.select("doc", F.col("doc").alias("group"), "meets")
@@ -195,9 +197,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             "group != p.pivot_group").select("doc", "p.pivot").distinct()
         close = pairs.join(traits, "doc").join(traits.toDF("pivot", "pivot_n", "pivot_bands"), "pivot").where(
             (F.least("n", "pivot_n") >= SIMILARITY * F.greatest("n", "pivot_n"))
-            & (F.size(F.array_intersect("bands", "pivot_bands")) >= COMMON_BANDS)).select("doc", "pivot")
-        compared = close.join(sets, "doc").join(
-            sets.select(F.col("doc").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
+            & (F.size(F.array_intersect("bands", "pivot_bands")) >= COMMON_BANDS)).select("doc", "pivot").checkpoint()
+        # Only the shingles of documents to be compared are shuffled.
+        pivot_sets = join_small(sets.toDF("pivot", "pivot_shingles"), close.select("pivot").distinct(), "pivot")
+        compared = join_small(sets, close, "doc").join(pivot_sets, "pivot")
         links = compared.mapInArrow(_similar, "doc long, pivot long").checkpoint()
         turn += 1
         if links.isEmpty():

@@ -11,6 +11,7 @@ into a probability, whose temperature is set on texts held back from training.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -58,6 +59,12 @@ def word_shares(text: str | None) -> np.ndarray:
     return (counts / len(words)).astype(np.float32)
 
 
+def _blocks(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The shares of a few texts at a time, since each has a place for every word."""
+    for i in range(0, len(texts), 256):
+        yield np.array([word_shares(text) for text in texts[i:i + 256]])
+
+
 class QualityModel:
     """Scores texts from 0 to 1. Without labels of both kinds, the score is the share of good labels."""
 
@@ -70,29 +77,32 @@ class QualityModel:
         rng = np.random.default_rng(seed)
         order = rng.permutation(len(texts))
         y = y[order]
-        shares = np.array([word_shares(texts[i][0]) for i in order])
+        ordered = [texts[i][0] for i in order]
         held = np.arange(len(y)) % 5 == 0
         # Both kinds count as often as they are labelled, not as often as they are sampled.
         importance = np.where(y == 1, counts[1] / y.sum(), counts[0] / (len(y) - y.sum()))
         importance /= importance.mean()
-        self.vectors = self._index(np.sqrt(shares[~held]), rng)
-        x = self._pool(shares)
+        self.vectors = self._index([text for text, out in zip(ordered, held) if not out], rng)
+        x = self._pool(ordered)
         self.mean, self.scale = x[~held].mean(axis=0), x[~held].std(axis=0) + 1e-6
         x = (x - self.mean) / self.scale
         self._train(x[~held], y[~held], importance[~held], rng)
         self.temperature = min(np.geomspace(0.3, 10, 60), key=lambda t: _loss(self._logits(x[held]) / t, y[held], importance[held]))
 
     @staticmethod
-    def _index(shares: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    def _index(texts: list[str], rng: np.random.Generator) -> np.ndarray:
         """Word vectors: sums of the random vectors of the texts that hold a word, all of one length."""
-        signs = np.zeros((len(shares), DIMENSIONS), np.float32)
-        for row in signs:
-            row[rng.choice(DIMENSIONS, SIGNS, replace=False)] = rng.choice([-1, 1], SIGNS)
-        vectors = shares.T @ signs
+        vectors = np.zeros((PLACES, DIMENSIONS), np.float32)
+        for shares in _blocks(texts):
+            signs = np.zeros((len(shares), DIMENSIONS), np.float32)
+            for row in signs:
+                row[rng.choice(DIMENSIONS, SIGNS, replace=False)] = rng.choice([-1, 1], SIGNS)
+            vectors += np.sqrt(shares).T @ signs
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
 
-    def _pool(self, shares: np.ndarray) -> np.ndarray:
-        return shares @ self.vectors
+    def _pool(self, texts: list[str | None]) -> np.ndarray:
+        """The mean of each text's word vectors."""
+        return np.concatenate([shares @ self.vectors for shares in _blocks(texts)])
 
     def _logits(self, x: np.ndarray) -> np.ndarray:
         return np.maximum(x @ self.w1 + self.b1, 0) @ self.w2 + self.b2
@@ -117,8 +127,7 @@ class QualityModel:
     def score(self, texts: list[str | None]) -> np.ndarray:
         if self.vectors is None or not texts:
             return np.full(len(texts), self.share)
-        pooled = [self._pool(np.array([word_shares(text) for text in texts[i:i + 256]])) for i in range(0, len(texts), 256)]
-        z = self._logits((np.concatenate(pooled) - self.mean) / self.scale) / self.temperature
+        z = self._logits((self._pool(texts) - self.mean) / self.scale) / self.temperature
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
