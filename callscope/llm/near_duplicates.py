@@ -41,7 +41,7 @@ REGISTERS = BANDS * ROWS
 #: Bands in which documents must agree to be compared. At a similarity of 0.8, 4 pairs in 10,000 agree in fewer.
 COMMON_BANDS = 2
 
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 300_000
 
 #: Pivots of a bucket in each round after the first.
 PIVOTS = 8
@@ -178,8 +178,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = join_small(texts, nodes.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
         _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint()
 
-    groups = nodes.select("doc", F.col("doc").alias("group"), "meets")
-    traits = nodes.select("doc", "n", "bands")
+    groups = nodes.select("doc", F.col("doc").alias("group"), "meets", "n")
+    traits = nodes.select("doc", "bands")
     turn = 0
     while True:
         placed = shared.select("bucket", "doc").join(groups, "doc")
@@ -189,15 +189,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         else:
             orders = [F.col("meets") + F.pmod(F.xxhash64("doc"), F.lit(2**20)) / 2**20]
         pivots = placed.groupBy("bucket").agg(
-            F.array(*(F.struct(F.max_by("doc", o).alias("pivot"), F.max_by("group", o).alias("pivot_group"))
+            F.array(*(F.struct(F.max_by("doc", o).alias("pivot"), F.max_by("group", o).alias("pivot_group"), F.max_by("n", o).alias("n"))
                       for o in orders)).alias("pivots"),
             F.min("group").alias("least"), F.max("group").alias("most"),
         ).where("least != most").select("bucket", "pivots")
-        pairs = placed.join(pivots, "bucket").select("doc", "group", F.explode("pivots").alias("p")).where(
-            "group != p.pivot_group").select("doc", "p.pivot").distinct()
-        close = pairs.join(traits, "doc").join(traits.toDF("pivot", "pivot_n", "pivot_bands"), "pivot").where(
-            (F.least("n", "pivot_n") >= SIMILARITY * F.greatest("n", "pivot_n"))
-            & (F.size(F.array_intersect("bands", "pivot_bands")) >= COMMON_BANDS)).select("doc", "pivot").checkpoint()
+        pairs = placed.join(pivots, "bucket").select("doc", "group", "n", F.explode("pivots").alias("p")).where(
+            (F.col("group") != F.col("p.pivot_group"))
+            & (F.least("n", "p.n") >= SIMILARITY * F.greatest("n", "p.n"))).select("doc", "p.pivot").distinct()
+        close = pairs.join(traits, "doc").join(traits.toDF("pivot", "pivot_bands"), "pivot").where(
+            F.size(F.array_intersect("bands", "pivot_bands")) >= COMMON_BANDS).select("doc", "pivot").checkpoint()
         # Only the shingles of documents to be compared are shuffled.
         pivot_sets = join_small(sets.toDF("pivot", "pivot_shingles"), close.select("pivot").distinct(), "pivot")
         compared = join_small(sets, close, "doc").join(pivot_sets, "pivot")
@@ -210,7 +210,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             group_of.select(F.col("doc").alias("pivot"), F.col("group").alias("b")), "pivot")
         roots = connected(joined)
         groups = groups.join(roots, groups["group"] == roots["node"], "left").select(
-            "doc", F.coalesce("root", "group").alias("group"), "meets").checkpoint()
+            "doc", F.coalesce("root", "group").alias("group"), "meets", "n").checkpoint()
     return members.join(groups.select("doc", "group"), "doc", "left").select(
         "doc_id", F.coalesce("group", "doc").alias("group_id"))
 

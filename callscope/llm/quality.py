@@ -30,7 +30,7 @@ WORDS, SHAPES = 4096, 1024
 PLACES = WORDS + SHAPES + 1
 
 DIMENSIONS, SIGNS, HIDDEN = 128, 8, 32
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 300_000
 
 class Places(dict):
     """A word's two places in one number: its own and that of its shape."""
