@@ -9,7 +9,8 @@ similarity of 0.8 or more; groups are the connected components of the links.
    have earlier ones. Two registers agree with the probability Jaccard
    similarity of the weighted shingles.
 2. Documents with the same shingles are one from here on. The registers are cut
-   into bands, and documents that agree in a band share a bucket.
+   into bands in two ways, and documents that agree in a band share a bucket.
+   Bands are long, so that a shared passage alone seldom brings documents together.
 3. In each bucket only one document, the pivot, is compared with the others,
    and their similarity is computed exactly. First comes the document that
    meets most others, which in a family of copies is the one they derive from.
@@ -35,11 +36,11 @@ from callscope.functions.joins import join_small
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 20, 4
-REGISTERS = BANDS * ROWS
 
-#: Bands in which documents must agree to be compared. At a similarity of 0.8, 4 pairs in 10,000 agree in fewer.
-COMMON_BANDS = 2
+#: At a similarity of 0.8, about 4 pairs in 1,000 agree in no band; at 0.5, 9 in 10 do.
+ROWS = 8
+REGISTERS = 128
+BANDS = 2 * REGISTERS // ROWS
 
 REMEMBERED_WORDS = 300_000
 
@@ -104,8 +105,15 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int = REGIST
     return first
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_hashes(registers: np.ndarray) -> np.ndarray:
+    """Hashes of the bands: runs of neighbouring registers, then registers at equal distances."""
+    bands = np.concatenate([registers.reshape(-1, ROWS), registers.reshape(ROWS, -1).T])
     places = (np.arange(BANDS, dtype=np.uint64) + np.uint64(1)) * ODD[0]
+    powers = ODD[3] ** np.arange(ROWS, dtype=np.uint64)
+    return _mix((_mix(bands) * powers).sum(axis=1, dtype=np.uint64) + places).view(np.int64)
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         same, sizes, bands = [], [], []
         for text in batch.column(1):
@@ -113,8 +121,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(elements))
             same.append(xxhash.xxh3_128_digest(elements.tobytes()))
             if len(elements):
-                rows = signature(elements, counts.astype(float)).reshape(BANDS, ROWS)
-                bands.append(_mix((rows * ODD[:ROWS]).sum(axis=1, dtype=np.uint64) + places).view(np.int64))
+                bands.append(band_hashes(signature(elements, counts.astype(float))))
             else:
                 bands.append(np.empty(0, np.int64))
         yield pa.RecordBatch.from_arrays(
@@ -174,12 +181,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = buckets.join(sizes, "bucket").checkpoint()
     meets = shared.groupBy("doc").agg(F.sum("size").alias("meets"))
-    nodes = single.join(meets, "doc").checkpoint()
+    nodes = single.drop("bands").join(meets, "doc").checkpoint()
     sets = join_small(texts, nodes.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
         _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint()
 
     groups = nodes.select("doc", F.col("doc").alias("group"), "meets", "n")
-    traits = nodes.select("doc", "bands")
     turn = 0
     while True:
         placed = shared.select("bucket", "doc").join(groups, "doc")
@@ -195,12 +201,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         ).where("least != most").select("bucket", "pivots")
         pairs = placed.join(pivots, "bucket").select("doc", "group", "n", F.explode("pivots").alias("p")).where(
             (F.col("group") != F.col("p.pivot_group"))
-            & (F.least("n", "p.n") >= SIMILARITY * F.greatest("n", "p.n"))).select("doc", "p.pivot").distinct()
-        close = pairs.join(traits, "doc").join(traits.toDF("pivot", "pivot_bands"), "pivot").where(
-            F.size(F.array_intersect("bands", "pivot_bands")) >= COMMON_BANDS).select("doc", "pivot").checkpoint()
+            & (F.least("n", "p.n") >= SIMILARITY * F.greatest("n", "p.n"))).select("doc", "p.pivot").distinct().checkpoint()
         # Only the shingles of documents to be compared are shuffled.
-        pivot_sets = join_small(sets.toDF("pivot", "pivot_shingles"), close.select("pivot").distinct(), "pivot")
-        compared = join_small(sets, close, "doc").join(pivot_sets, "pivot")
+        pivot_sets = join_small(sets.toDF("pivot", "pivot_shingles"), pairs.select("pivot").distinct(), "pivot")
+        compared = join_small(sets, pairs, "doc").join(pivot_sets, "pivot")
         links = compared.mapInArrow(_similar, "doc long, pivot long").checkpoint()
         turn += 1
         if links.isEmpty():
