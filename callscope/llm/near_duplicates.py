@@ -199,9 +199,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                       for o in orders)).alias("pivots"),
             F.min("group").alias("least"), F.max("group").alias("most"),
         ).where("least != most").select("bucket", "pivots")
-        pairs = placed.join(pivots, "bucket").select("doc", "group", "n", F.explode("pivots").alias("p")).where(
-            (F.col("group") != F.col("p.pivot_group"))
-            & (F.least("n", "p.n") >= SIMILARITY * F.greatest("n", "p.n"))).select("doc", "p.pivot").distinct().checkpoint()
+        # Within a large group that has been found, nothing is left to compare.
+        others = F.filter("pivots", lambda p: (F.col("group") != p["pivot_group"]) & (
+            F.least("n", p["n"]) >= SIMILARITY * F.greatest("n", p["n"])))
+        pairs = placed.join(pivots, "bucket").select("doc", F.explode(F.array_distinct(
+            F.transform(others, lambda p: p["pivot"]))).alias("pivot")).distinct().checkpoint()
         # Only the shingles of documents to be compared are shuffled.
         pivot_sets = join_small(sets.toDF("pivot", "pivot_shingles"), pairs.select("pivot").distinct(), "pivot")
         compared = join_small(sets, pairs, "doc").join(pivot_sets, "pivot")
