@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 
 #: Words whose ids a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 
 #: Python's str.split() parts words at these, tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"

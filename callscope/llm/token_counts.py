@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from callscope.llm.packing import HIDDEN_BYTES
 
 #: Words whose counts a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 
 
 def vocabulary(tokenizer_json: str) -> list[bytes]:
