@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callscope.functions.vocabulary import Vocabulary, read_vocabulary
 from callscope.operators import agents as A
@@ -31,6 +32,7 @@ from callscope.streaming.ingest import CallIngest
 from callscope.sources.tables import LandedExports, read_landed
 
 CALLS_TABLE = "calls"
+LINES_TABLE = "bound_lines"
 
 # Default dashboard filters of the filtered-calls job.
 FILTER_START = "2025-12-01"
@@ -63,6 +65,14 @@ class CallData:
     def manifest(self, keep_layout: bool = False) -> DataFrame:
         return _manifest(self.landed.export_files, self.vocab, keep_layout)
 
+    def lines(self, refresh: bool = False) -> DataFrame:
+        """Every landed line bound to the canonical columns, stored by the only read of the raw lines.
+
+        Lines that load and quarantined lines lie in folders of their own.
+        """
+        return TableStore(self.spark).materialize(
+            B.bind_landed(self.landed, self.vocab), LINES_TABLE, self.fingerprint, ("_overlong",), refresh)
+
     def calls(self, refresh: bool = False) -> DataFrame:
         """The stored enriched call table, built on first use or on request."""
         if self._calls is not None and not refresh:
@@ -70,7 +80,7 @@ class CallData:
         store = TableStore(self.spark)
         path = None if refresh else store.lookup(CALLS_TABLE, self.fingerprint)
         if path is None:
-            built = B.clustered_by_date(B.build_calls(self.landed, self.vocab))
+            built = B.clustered_by_date(B.calls_from_bound(self.lines(refresh)))
             path = store.write(built, CALLS_TABLE, self.fingerprint, partition_by=("data_ligacao_data",))
         self._calls = store.read(path, B.CALLS_SCHEMA, list(B.CALL_COLUMNS))
         self._defined = None
@@ -96,7 +106,7 @@ def open_folder(spark: SparkSession, folder: str) -> CallData:
     folder = folder.rstrip("/")
     paths = [f"{folder}/{t}.parquet" for t in ("export_files", "call_records", "dialer_vocabulary")]
     fp = input_fingerprint(spark, paths)
-    key = (id(spark), folder, fp)
+    key = (spark, folder, fp)
     if key not in _OPENED:
         landed = read_landed(spark, folder)
         vocab = read_vocabulary(landed.vocabulary)
@@ -120,13 +130,12 @@ def header_mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    d = open_folder(spark, folder)
-    return B.parse_export_lines(d.landed, d.vocab)
+    return B.loaded(open_folder(spark, folder).lines())
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    d = open_folder(spark, folder)
-    return B.quarantined_lines(d.landed, d.vocab)
+    """The over-long lines that the load of the call table set aside."""
+    return B.quarantined(open_folder(spark, folder).lines())
 
 
 def load_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +149,8 @@ def reload_calls(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_latest_exports(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     d = open_folder(spark, folder)
-    latest = B.latest_files(d.manifest(keep_layout=True), n)
-    return B.build_calls(d.landed, d.vocab, manifest=latest)
+    return d.calls().join(F.broadcast(B.latest_files(d.manifest(), n).select("file_id")), "file_id", "left_semi").select(
+        *B.CALL_COLUMNS)
 
 
 def export_file_triage(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,14 @@ The plan for a load is:
    header names are over-long and go to quarantine; the others are bound by
    picking, for each canonical column, the first non-null field among its
    positions. Null tokens become null. All of it is native array expressions.
-3. The call time is parsed with the dialler's layout; a per-file aggregate
+3. The bound lines are written once (``bound_lines``), the over-long ones with
+   their raw fields. Calls and quarantine are both read from that copy, so the
+   raw lines are read and split into columns a single time.
+4. The call time is parsed with the dialler's layout; a per-file aggregate
    (partial, map-side) tells which files have no line in that layout, and
    only those use the fallback layouts. The per-file flags join back, again a
    per-file table.
-4. Date, hour, shift, area code and disposition are derived row-wise.
+5. Date, hour, shift, area code and disposition are derived row-wise.
 
 No step groups call lines into one task: the only shuffles carry per-file
 aggregates, and the joins are on per-file tables.
@@ -96,34 +99,48 @@ def _spread(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def quarantined_lines(landed: LandedExports, vocab: Vocabulary, manifest: DataFrame | None = None) -> DataFrame:
-    """Over-long lines: more fields than header names. Repeats kept."""
-    return quarantine_from_layout(lines_with_layout(landed, vocab, manifest))
-
-
-def quarantine_from_layout(with_layout: DataFrame) -> DataFrame:
-    return with_layout.where(F.col("n_fields") > F.col("n_header")).select(*QUARANTINE_COLUMNS)
-
-
-def _bound(with_layout: DataFrame, vocab: Vocabulary) -> DataFrame:
+def bound_lines(with_layout: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Every line bound to the canonical columns; over-long ones are marked and keep their fields."""
     tokens = tuple(vocab.null_tokens)
-    bound = with_layout.where(F.col("n_fields") <= F.col("n_header"))
-    return bound.select(
+    overlong = F.col("n_fields") > F.col("n_header")
+    bound = with_layout.select(
         "file_id",
         "line_no",
-        *[_bind(f"pos_{c}", tokens).alias(c) for c in CANONICAL_COLUMNS],
+        "n_fields",
+        "n_header",
+        F.when(overlong, F.col("fields")).alias("_raw_fields"),
+        *[F.when(~overlong, _bind(f"pos_{c}", tokens)).alias(c) for c in CANONICAL_COLUMNS],
         (F.size("pos_data_ligacao") > 0).alias("_has_date"),
         (F.size("pos_numero") > 0).alias("_has_phone"),
         "campanha",
         "ano_pasta",
         "mes_pasta",
         "arquivo_origem",
+        overlong.alias("_overlong"),
     )
+    return (bound.withColumn("_time_text", clean_call_time(F.col("data_ligacao")))
+            .withColumn("_primary", parse_primary(F.col("_time_text"))))
+
+
+def bind_landed(landed: LandedExports, vocab: Vocabulary, manifest: DataFrame | None = None) -> DataFrame:
+    """``bound_lines`` of landed tables."""
+    return bound_lines(lines_with_layout(landed, vocab, manifest), vocab)
+
+
+def quarantined(bound: DataFrame) -> DataFrame:
+    """Over-long lines: more fields than header names. Repeats kept."""
+    return bound.where("_overlong").withColumnRenamed("_raw_fields", "fields").select(*QUARANTINE_COLUMNS)
 
 
-def parse_export_lines(landed: LandedExports, vocab: Vocabulary, manifest: DataFrame | None = None) -> DataFrame:
-    """Lines bound to the nine canonical columns; over-long lines left out."""
-    return _bound(lines_with_layout(landed, vocab, manifest), vocab).select(*BOUND_COLUMNS)
+def loaded(bound: DataFrame) -> DataFrame:
+    """The lines that load, with the nine canonical columns."""
+    return bound.where("NOT _overlong").select(*BOUND_COLUMNS)
+
+
+def calls_from_bound(bound: DataFrame) -> DataFrame:
+    """The enriched call table: one row per line that is not over-long."""
+    parsed = bound.where("NOT _overlong")
+    return enrich(parsed, file_time_stats(parsed))
 
 
 def file_time_stats(parsed: DataFrame) -> DataFrame:
@@ -134,11 +151,6 @@ def file_time_stats(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("file_id").agg(F.bool_or(F.col("_primary").isNotNull()).alias("_any_primary"))
 
 
-def _with_parsed_time(bound: DataFrame) -> DataFrame:
-    return (bound.withColumn("_time_text", clean_call_time(F.col("data_ligacao")))
-            .withColumn("_primary", parse_primary(F.col("_time_text"))))
-
-
 def enrich(parsed: DataFrame, stats: DataFrame) -> DataFrame:
     """Apply the per-file layout decision and derive date, hour, shift, ddd.
 
@@ -158,17 +170,6 @@ def enrich(parsed: DataFrame, stats: DataFrame) -> DataFrame:
     return df.select(*CALL_COLUMNS)
 
 
-def build_calls(landed: LandedExports, vocab: Vocabulary, manifest: DataFrame | None = None) -> DataFrame:
-    """The enriched call table (not yet stored): one row per bound line."""
-    return calls_from_layout(lines_with_layout(landed, vocab, manifest), vocab)
-
-
-def calls_from_layout(with_layout: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """The enriched call table from lines already joined to their file layouts."""
-    parsed = _with_parsed_time(_bound(with_layout, vocab))
-    return enrich(parsed, file_time_stats(parsed))
-
-
 def file_triage(landed: LandedExports, vocab: Vocabulary) -> DataFrame:
     """Per discovered file: status and how many lines load, fail or are quarantined.
 

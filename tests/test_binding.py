@@ -61,14 +61,14 @@ def test_binding_tokens_short_long_and_collisions(spark, vocabulary):
     ]
     v = _vocab(vocabulary)
     ld = landed(spark, files, lines, vocabulary)
-    bound = {r["line_no"]: r for r in B.parse_export_lines(ld, v).collect()}
+    bound = {r["line_no"]: r for r in B.loaded(B.bind_landed(ld, v)).collect()}
     assert sorted(bound) == [1, 2, 3, 5]
     assert bound[1]["numero"] == "11900000001" and bound[1]["mailing"] == "m1"
     assert bound[2]["numero"] == "21900000002" and bound[2]["operador"] == " - "
     assert bound[2]["subclassificacao"] is None and bound[2]["mailing"] is None
     assert bound[3]["operador"] == "bia" and bound[3]["data_ligacao"] is None
     assert all(bound[5][c] is None for c in ("numero", "operador", "subclassificacao", "data_ligacao"))
-    q = B.quarantined_lines(ld, v).collect()
+    q = B.quarantined(B.bind_landed(ld, v)).collect()
     assert [(r["line_no"], r["n_fields"], r["n_header"]) for r in q] == [(4, 7, 6), (4, 7, 6)]
 
 
@@ -90,7 +90,7 @@ def test_enrichment_and_per_file_fallback(spark, vocabulary):
         (4, 1, ["+55 11 90000-0007", "caio", ""]),
     ]
     v = _vocab(vocabulary)
-    calls = {(r["file_id"], r["line_no"]): r for r in B.build_calls(landed(spark, files, lines, vocabulary), v).collect()}
+    calls = {(r["file_id"], r["line_no"]): r for r in B.calls_from_bound(B.bind_landed(landed(spark, files, lines, vocabulary), v)).collect()}
     assert calls[(1, 1)]["hora_ligacao"] == 8 and calls[(1, 1)]["faixa_horaria"] == "Manhã (8-11)"
     assert calls[(1, 2)]["data_ligacao_datetime"] is None and calls[(1, 2)]["ddd"] == ""
     assert calls[(1, 2)]["faixa_horaria"] == "Fora do expediente"

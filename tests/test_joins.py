@@ -25,13 +25,13 @@ def test_salted_fallback_equals_plain_join(spark):
 def test_call_table_build_without_broadcasts(spark, data_dir, monkeypatch):
     import callscope.functions.joins as joins
     from callscope.functions.vocabulary import read_vocabulary
-    from callscope.sources.binding import build_calls, quarantined_lines
+    from callscope.sources.binding import bind_landed, calls_from_bound, quarantined
     from callscope.sources.tables import read_landed
 
     landed = read_landed(spark, f"{data_dir}/odd")
     vocab = read_vocabulary(landed.vocabulary)
-    want_calls = as_counter(build_calls(landed, vocab).collect())
-    want_quarantine = as_counter(quarantined_lines(landed, vocab).collect())
+    want_calls = as_counter(calls_from_bound(bind_landed(landed, vocab)).collect())
+    want_quarantine = as_counter(quarantined(bind_landed(landed, vocab)).collect())
     monkeypatch.setattr(joins, "has_at_most", lambda df, n: False)
-    assert as_counter(build_calls(landed, vocab).collect()) == want_calls
-    assert as_counter(quarantined_lines(landed, vocab).collect()) == want_quarantine
+    assert as_counter(calls_from_bound(bind_landed(landed, vocab)).collect()) == want_calls
+    assert as_counter(quarantined(bind_landed(landed, vocab)).collect()) == want_quarantine
