@@ -26,14 +26,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One record: quoted segments (which may hold line breaks) or any other
-# character but a quote or a line break. Possessive quantifiers keep long
-# fields from backtracking.
-_RECORD = r'(?:"(?:[^"]|"")*+"|[^"\r\n])++'
-# One field with the ';' before it (records get one in front), made of quoted
-# segments and plain characters. Every match consumes its ';', so there are no
-# empty matches and an empty first field is kept.
-_FIELD = r';((?:"(?:[^"]|"")*+"|[^;"])*+)'
+# One field: quoted (it may then hold ';', doubled quotes and line breaks) or
+# plain. A quote inside a plain field is text, as in 'tv 42" nova'. Possessive
+# quantifiers keep long fields from backtracking.
+_CONTENT = r'(?:"[^"]*+(?:""[^"]*+)*+"[^;\r\n]*+|[^;\r\n]*+)'
+_RECORD = rf'(?=[^\r\n]){_CONTENT}(?:;{_CONTENT})*+'
+# Records get a ';' in front, so that every match consumes one and an empty first field is kept.
+_FIELD = f';({_CONTENT})'
 
 
 def _without_scheme(root: str) -> str:

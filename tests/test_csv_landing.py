@@ -88,3 +88,14 @@ def test_odd_csv_files(spark, vocabulary, scratch):
     ]
     out = land_csv_exports(spark, root, os.path.join(scratch, "landing"), vocabulary)
     assert spark.read.parquet(f"{out}/call_records.parquet").count() == 4
+
+
+def test_a_quote_inside_a_plain_field_is_text(spark, scratch):
+    root = os.path.join(scratch, "quotes")
+    os.makedirs(root)
+    # Made-up notes for the test; two of them hold a single quote.
+    notes = ['tv 42" nova', "ok", "", 'tv 50" velha', "fim"]
+    with open(os.path.join(root, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Operador;Texto\n" + "".join(f"ana;{note}\n" for note in notes))
+    rows = csv_call_records(spark, root).orderBy("line_no").collect()
+    assert [list(r["fields"]) for r in rows] == [["ana", note] for note in notes]
