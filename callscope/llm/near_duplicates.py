@@ -17,6 +17,9 @@ similarity of 0.8 or more; groups are the connected components of the links.
    Buckets that still hold several groups get ``PIVOTS`` others in each further
    round, until a round finds no link. Work is thus in proportion to the buckets'
    sizes, not to their pairs.
+4. An exact join finds every link between different groups that is left. Two
+   linked documents share one of the first shingles of each, in any order that is
+   the same for all documents; with rare shingles first, few others share one.
 
 Only identifiers, hashes and the shingles of documents in shared buckets move
 through the cluster.
@@ -24,7 +27,8 @@ through the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.joins import join_small
+from callscope.llm.sampling import hash_sample
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -47,6 +52,10 @@ REMEMBERED_WORDS = 300_000
 #: Pivots of a bucket in each round after the first.
 PIVOTS = 8
 
+#: Documents in which common shingles are looked for, and how many of these are known. They only
+#: decide which shingles come first, never which links are found.
+SAMPLED_DOCUMENTS, COMMON_SHINGLES = 10_000, 200_000
+
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD],
                np.uint64)
 
@@ -113,21 +122,53 @@ def band_hashes(registers: np.ndarray) -> np.ndarray:
     return _mix((_mix(bands) * powers).sum(axis=1, dtype=np.uint64) + places).view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def first_shingles(elements: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The shingles of which a linked document shares one: all but those that it must share, and one more.
+
+    ``elements`` and ``common`` are sorted. Shingles that are not common come first, then those of low counts.
+    """
+    size = len(elements) - math.ceil(SIMILARITY * len(elements) - 1e-6) + 1 if len(elements) else 0
+    if not len(common):
+        return elements[:size]
+    at = np.minimum(np.searchsorted(common, elements), len(common) - 1)
+    count = np.where(common[at] == elements, counts[at], 0)
+    return elements[np.argsort(count, kind="stable")[:size]]
+
+
+def _signatures(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same, sizes, bands, first = [], [], [], []
+            for text in batch.column(1):
+                elements, weights = np.unique(shingles(text.as_py()), return_counts=True)
+                sizes.append(len(elements))
+                same.append(xxhash.xxh3_128_digest(elements.tobytes()))
+                first.append(first_shingles(elements, common, counts).view(np.int64))
+                if len(elements):
+                    bands.append(band_hashes(signature(elements, weights.astype(float))))
+                else:
+                    bands.append(np.empty(0, np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()),
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))],
+                names=["doc_id", "same", "n", "bands", "first"])
+
+    return sign
+
+
+def _distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        same, sizes, bands = [], [], []
         for text in batch.column(1):
-            elements, counts = np.unique(shingles(text.as_py()), return_counts=True)
-            sizes.append(len(elements))
-            same.append(xxhash.xxh3_128_digest(elements.tobytes()))
-            if len(elements):
-                bands.append(band_hashes(signature(elements, counts.astype(float))))
-            else:
-                bands.append(np.empty(0, np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()),
-             pa.array(bands, pa.list_(pa.int64()))],
-            names=["doc_id", "same", "n", "bands"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(shingles(text.as_py())).view(np.int64))], names=["shingle"])
+
+
+def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of several sampled documents, sorted, and in how many of these each one is."""
+    found = hash_sample(texts, "doc_id", SAMPLED_DOCUMENTS).mapInArrow(_distinct_shingles, "shingle long")
+    top = found.groupBy("shingle").count().where("count > 1").orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).toArrow()
+    common, counts = top["shingle"].to_numpy().view(np.uint64), top["count"].to_numpy()
+    order = np.argsort(common)
+    return common[order], counts[order]
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,6 +204,48 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``doc, pivot`` that are similar. Only the shingles of documents to be compared are shuffled."""
+    pivot_sets = join_small(sets.toDF("pivot", "pivot_shingles"), pairs.select("pivot").distinct(), "pivot")
+    compared = join_small(sets, pairs, "doc").join(pivot_sets, "pivot")
+    return compared.mapInArrow(_similar, "doc long, pivot long").checkpoint()
+
+
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after the links have joined some of them."""
+    group_of = groups.select("doc", "group")
+    joined = links.join(group_of.withColumnRenamed("group", "a"), "doc").join(
+        group_of.select(F.col("doc").alias("pivot"), F.col("group").alias("b")), "pivot")
+    roots = connected(joined)
+    return groups.join(roots, groups["group"] == roots["node"], "left").select(
+        *(F.coalesce("root", "group").alias("group") if c == "group" else c for c in groups.columns)).checkpoint()
+
+
+def _pairs_between_groups(groups: DataFrame, first: DataFrame) -> DataFrame:
+    """All pairs ``doc, pivot`` of different groups that can be similar.
+
+    ``groups`` has ``doc, group, n``, and ``first`` the first shingles of each ``doc``.
+    """
+    shared = first.select(F.explode("first").alias("shingle")).groupBy("shingle").count().where("count > 1")
+    members = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
+    placed = groups.join(members, "group").join(first, "doc").select(
+        "doc", "group", "n", "members", F.posexplode("first").alias("at", "shingle"))
+    met = join_small(placed, shared.select("shingle").checkpoint(), "shingle").checkpoint()
+    # Of the largest group at a shingle, no two documents are paired; all others meet everyone outside their group.
+    largest = met.groupBy("shingle").agg(
+        F.min("group").alias("least"), F.max("group").alias("most"), F.max_by("group", F.struct("members", "group")).alias("largest"),
+    ).where("least != most").select("shingle", "largest").checkpoint()
+    met = join_small(met, largest, "shingle").withColumn("left", F.col("n") - F.col("at")).drop("members", "at")
+    others = met.where("group != largest").drop("largest")
+    pivots = met.select("shingle", "largest", *(F.col(c).alias(f"pivot_{c}") for c in ("doc", "group", "n", "left")))
+    # What two documents share begins at the first shingle that they share, so no more than the rest can be common.
+    fits = (F.least("n", "pivot_n") >= SIMILARITY * F.greatest("n", "pivot_n")) & (
+        (1 + SIMILARITY) * F.least("left", "pivot_left") + 1e-6 >= SIMILARITY * (F.col("n") + F.col("pivot_n")))
+    once = (F.col("pivot_group") == F.col("largest")) | (F.col("doc") < F.col("pivot_doc"))
+    return others.join(pivots, "shingle").where((F.col("group") != F.col("pivot_group")) & once & fits).select(
+        "doc", F.col("pivot_doc").alias("pivot")).distinct().checkpoint()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """The group of every document: ``doc_id, group_id``, the smallest identifier in its group.
 
@@ -172,16 +255,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = texts.mapInArrow(_signatures, "doc_id long, same binary, n long, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(
+        _signatures(*common_shingles(texts)), "doc_id long, same binary, n long, bands array<long>, first array<long>").checkpoint()
     same = signed.groupBy("same").agg(F.min("doc_id").alias("doc"))
     members = signed.select("doc_id", "same").join(same, "same").select("doc_id", "doc").distinct().checkpoint()
 
-    single = signed.join(same, "same").where("doc_id = doc").select("doc", "n", "bands").dropDuplicates(["doc"])
+    single = signed.join(same, "same").where("doc_id = doc").select("doc", "n", "bands", "first").dropDuplicates(["doc"])
     buckets = single.select("doc", F.explode(F.array_distinct("bands")).alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = buckets.join(sizes, "bucket").checkpoint()
     meets = shared.groupBy("doc").agg(F.sum("size").alias("meets"))
-    nodes = single.drop("bands").join(meets, "doc").checkpoint()
+    nodes = single.drop("bands", "first").join(meets, "doc").checkpoint()
     sets = join_small(texts, nodes.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
         _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint()
 
@@ -204,19 +288,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             F.least("n", p["n"]) >= SIMILARITY * F.greatest("n", p["n"])))
         pairs = placed.join(pivots, "bucket").select("doc", F.explode(F.array_distinct(
             F.transform(others, lambda p: p["pivot"]))).alias("pivot")).distinct().checkpoint()
-        # Only the shingles of documents to be compared are shuffled.
-        pivot_sets = join_small(sets.toDF("pivot", "pivot_shingles"), pairs.select("pivot").distinct(), "pivot")
-        compared = join_small(sets, pairs, "doc").join(pivot_sets, "pivot")
-        links = compared.mapInArrow(_similar, "doc long, pivot long").checkpoint()
+        links = _links(pairs, sets)
         turn += 1
         if links.isEmpty():
             break
-        group_of = groups.select("doc", "group")
-        joined = links.join(group_of.withColumnRenamed("group", "a"), "doc").join(
-            group_of.select(F.col("doc").alias("pivot"), F.col("group").alias("b")), "pivot")
-        roots = connected(joined)
-        groups = groups.join(roots, groups["group"] == roots["node"], "left").select(
-            "doc", F.coalesce("root", "group").alias("group"), "meets", "n").checkpoint()
+        groups = _joined(groups, links)
+
+    everyone = single.select("doc", "n").join(groups.select("doc", "group"), "doc", "left").select(
+        "doc", F.coalesce("group", "doc").alias("group"), "n").checkpoint()
+    pairs = _pairs_between_groups(everyone, single.select("doc", "first"))
+    compared = pairs.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct()
+    links = _links(pairs, join_small(texts, compared, "doc_id").mapInArrow(
+        _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint())
+    groups = _joined(everyone, links)
     return members.join(groups.select("doc", "group"), "doc", "left").select(
         "doc_id", F.coalesce("group", "doc").alias("group_id"))
 

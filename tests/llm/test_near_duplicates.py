@@ -40,6 +40,22 @@ def test_groups_equal_brute_force(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def groups_of(spark, texts):
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    return dict(map(tuple, near_duplicate_groups(docs).collect()))
+
+
+def test_near_copies_among_many_that_share_a_passage(spark):
+    # Made-up texts: all share most of their words but are not similar enough; every tenth has a near copy.
+    passage, texts = " ".join(f"p{i}" for i in range(267)), []
+    for i in range(400):
+        own = [f"d{i}w{k}" for k in range(37)]
+        texts.append(f"{passage} {' '.join(own)}")
+        if i % 10 == 0:
+            texts.append(f"{passage} {' '.join(own[:10])} {' '.join(f'e{i}w{k}' for k in range(27))}")
+    assert groups_of(spark, texts) == brute_force(dict(enumerate(texts)))
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(2)
     elements = rng.integers(0, 2**63, 300).astype(np.uint64)
