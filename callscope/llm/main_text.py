@@ -121,10 +121,11 @@ def article_blocks(html: str, weights: dict[str, float]) -> list[str]:
     best = total = 0.0
     start = first = last = 0
     for i, (element, text, aside, _) in enumerate(events):
+        if aside:  # left out below, so it parts nothing, however long it is
+            continue
         inside = weights.get(element, UNKNOWN)
         if text:
-            words = len(text.split())
-            total += -words if aside else words * inside
+            total += len(text.split()) * inside
         else:
             total -= TAG_COST * (1 - inside)
         if total <= 0:

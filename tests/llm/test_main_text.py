@@ -23,6 +23,14 @@ def test_articles_without_what_surrounds_them(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_long_asides_part_no_article(spark):
+    # A made-up advert with more words than the paragraph before it and the one after it.
+    advert = f"<div class=ad>{'<p>Buy it now, while it is cheap!</p>' * 30}</div>"
+    pages = {1: f"<article>{STORY}</p>{advert}{STORY}</article>", 2: f"<div class=story>{STORY}</p>{advert}{STORY}</div>"}
+    rows = spark.createDataFrame([(i, None, h) for i, h in pages.items()], "page_id long, url string, html string")
+    assert {r["text"] for r in extract_main_text(rows).collect()} == {f"{PLAIN}\n{PLAIN}"}
+
+
 def test_weights_tell_articles_from_menus(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
     weights = learn_weights(pages)
