@@ -4,19 +4,21 @@ Encoding merges neighbouring symbols of a word in the order of the model's
 scores. With dropout, each candidate merge taken from the agenda is skipped
 when a keyed hash says so, which gives other, finer segmentations of the same
 text; training on them makes a model robust. The hash depends on the seed, the
-word and one of ``VARIANTS`` variants that occurrences take in a keyed order,
-so a run can be repeated exactly while a word is cut differently from place
-to place. Every segmentation decodes to the text it came from.
+document and the place of the word in it, so a run can be repeated exactly
+while every occurrence of a word draws its own dropped merges. What a word becomes
+depends on these alone, so results are remembered by word and dropped merges.
+Every segmentation decodes to the text it came from.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import cycle, islice
-from operator import add, getitem
+from itertools import chain, repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +28,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-VARIANTS = 3
+#: Words whose ids without dropout a task remembers; beyond that it starts afresh.
+REMEMBERED_WORDS = 1_000_000
 
-#: Length of the keyed order in which occurrences take variants.
-ORDER = 997
-
-#: Words whose ids a task remembers for each variant; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words up to this length are remembered with their dropped merges too, and how many such results are.
+REMEMBERED_LENGTH, REMEMBERED_CUTS = 20, 1_000_000
 
 #: Words up to this length are merged without a heap.
 SHORT = 200
 
 SPACE = "▁"
 NEVER = float("inf")
-MASK, LOW = 2**64 - 1, 2**32 - 1
+MASK = 2**64 - 1
+
+#: Without dropout, the first merge to be dropped never comes.
+NO_DROPS = repeat(-1)
 
 
 class Pieces:
@@ -61,31 +64,31 @@ class Pieces:
                 self.scores[piece] = -sp.get_score(i)
                 self.bytes.append(piece.replace(SPACE, " ").encode())
 
-    def merge(self, word: str, skip: int = 0, key: int = 0) -> list[int]:
-        """The ids of a space and ``word``. ``skip`` of 2**32 merges are dropped, chosen by ``key``."""
+    def merge(self, word: str, gaps: Iterator[int] = NO_DROPS) -> tuple[list[int], int]:
+        """The ids of a space and ``word``, and the number of merges. ``gaps`` tells how many merges are made before each dropped one."""
         symbols = [SPACE, *word]
         if " " in word or SPACE in word:
             # The space's own sign in a text is spelled in bytes, so that it stays what it is.
             symbols = [SPACE, *(SPACE if c == " " else "\0" + c if c == SPACE else c for c in word)]
-        merged = self._merge_short(symbols, skip, key) if len(word) <= SHORT else self._merge_long(symbols, skip, key)
+        merged = self._merge_short(symbols, gaps) if len(word) <= SHORT else self._merge_long(symbols, gaps)
         out = []
         for symbol in merged:
             if (found := self.ids.get(symbol)) is not None:
                 out.append(found)
             else:
                 out += [self.byte_ids[b] for b in symbol.removeprefix("\0" if len(symbol) > 1 else "").encode()]
-        return out
+        return out, len(word) + 1 - len(merged)
 
-    def _merge_short(self, symbols: list[str], skip: int, key: int) -> list[str]:
+    def _merge_short(self, symbols: list[str], gaps: Iterator[int]) -> list[str]:
         """The agenda is the list of neighbours' scores; for short words no heap is faster."""
-        score = self.scores.get
+        score, gap = self.scores.get, next(gaps)
         agenda = [score(pair, NEVER) for pair in map(add, symbols, symbols[1:])]
         while agenda and (best := min(agenda)) != NEVER:
             i = agenda.index(best)
-            key = (key * 1664525 + i + 1013904223) & LOW
-            if key < skip:
-                agenda[i] = NEVER
+            if not gap:
+                agenda[i], gap = NEVER, next(gaps)
                 continue
+            gap -= 1
             symbols[i] += symbols.pop(i + 1)
             del agenda[i]
             if i:
@@ -94,9 +97,9 @@ class Pieces:
                 agenda[i] = score(symbols[i] + symbols[i + 1], NEVER)
         return symbols
 
-    def _merge_long(self, symbols: list[str], skip: int, key: int) -> list[str]:
+    def _merge_long(self, symbols: list[str], gaps: Iterator[int]) -> list[str]:
         """The agenda is a heap, so that the time stays near the word's length."""
-        scores = self.scores.get
+        scores, gap = self.scores.get, next(gaps)
         n = len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         agenda = [(score, i, pair) for i, pair in enumerate(map(add, symbols, symbols[1:]))
@@ -107,9 +110,10 @@ class Pieces:
             symbol, j = symbols[i], after[i]
             if j >= n or not symbol or symbol + symbols[j] != pair:
                 continue
-            key = (key * 1664525 + i + 1013904223) & LOW
-            if key < skip:
+            if not gap:
+                gap = next(gaps)
                 continue
+            gap -= 1
             symbols[i], symbols[j] = pair, ""
             after[i] = k = after[j]
             if k < n:
@@ -124,29 +128,65 @@ class Pieces:
         return [symbol for symbol in symbols if symbol]
 
 
-class Variant(dict):
-    """Ids of words under one way of dropping merges, remembered as bytes."""
+class Undropped(dict):
+    """Ids of words without dropout, as bytes, and how many merges lead to them."""
 
-    def __init__(self, pieces: Pieces, dropout: float, seed: int):
+    def __init__(self, pieces: Pieces):
         super().__init__()
-        self.pieces, self.skip, self.seed = pieces, int(dropout * 2**32), seed
+        self.pieces = pieces
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: str) -> tuple[bytes, int]:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        key = xxhash.xxh32_intdigest(word.encode(), self.seed) if self.skip else 0
-        self[word] = found = array("i", self.pieces.merge(word, self.skip, key)).tobytes()
+        ids, merges = self.pieces.merge(word)
+        self[word] = found = array("i", ids).tobytes(), merges
+        return found
+
+
+class Cuts(dict):
+    """Ids of a word that loses merges, as bytes, and how many merges follow the last lost one.
+
+    The key is the word and, for each lost merge, how many are made between it and the one lost before.
+    """
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, key: tuple) -> tuple[bytes, int]:
+        if len(self) >= REMEMBERED_CUTS:
+            self.clear()
+        ids, merges = self.pieces.merge(key[0], chain(key[1:], NO_DROPS))
+        self[key] = found = array("i", ids).tobytes(), merges - sum(key[1:])
         return found
 
 
 class Encoder:
-    """Encodes whole texts; ``seed`` and a text's own key fix its segmentation."""
+    """Encodes whole texts; ``seed``, a text and its own key fix its segmentation."""
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
-        pieces = Pieces(model)
-        variants = [Variant(pieces, dropout, (seed * 1000003 + v) & LOW) for v in range(VARIANTS if dropout else 1)]
-        self.order = [variants[xxhash.xxh64_intdigest(b"%d" % i, seed & MASK) % len(variants)] for i in range(ORDER)]
-        self.seed = seed & MASK
+        self.pieces = Pieces(model)
+        self.undropped, self.cuts = Undropped(self.pieces), Cuts(self.pieces)
+        self.dropout, self.seed = dropout, seed & MASK
+        self.log_kept = math.log1p(-dropout) if dropout < 1 else -math.inf
+
+    def _gaps(self, gap: int, key: int) -> Iterator[int]:
+        """How many merges are made before each dropped one: ``gap`` first, then numbers drawn by ``key``."""
+        while True:
+            yield gap
+            key = (key * 6364136223846793005 + 1442695040888963407) & MASK
+            gap = int(math.log(((key >> 11) + 1) * 2**-53) / self.log_kept)
+
+    def _cut(self, word: str, gaps: Iterator[int]) -> bytes:
+        """The ids of a word that loses at least one merge."""
+        if len(word) > REMEMBERED_LENGTH:
+            return array("i", self.pieces.merge(word, gaps)[0]).tobytes()
+        lost = (word, next(gaps))
+        ids, left = self.cuts[lost]
+        while left and (gap := next(gaps)) < left:
+            lost += (gap,)
+            ids, left = self.cuts[lost]
+        return ids
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
         if not text:
@@ -155,8 +195,15 @@ class Encoder:
             words = [run[1:] for run in re.findall(r" *[^ ]+| +", " " + text)]
         else:
             words = text.split(" ")
-        start = xxhash.xxh64_intdigest(b"%d" % key, self.seed) % ORDER
-        return np.frombuffer(b"".join(map(getitem, islice(cycle(self.order), start, None), words)), np.int32)
+        ids, merges = zip(*map(self.undropped.__getitem__, words))
+        if self.dropout:
+            start = xxhash.xxh64_intdigest(b"%d " % key + text.encode(), self.seed)
+            keys = np.random.Generator(np.random.SFC64(start)).integers(0, 2**64, len(words), np.uint64)
+            gaps = np.log(((keys >> np.uint64(11)) + np.uint64(1)) * 2**-53) / self.log_kept
+            ids = list(ids)
+            for i in np.flatnonzero(gaps < merges).tolist():
+                ids[i] = self._cut(words[i], self._gaps(int(gaps[i]), int(keys[i])))
+        return np.frombuffer(b"".join(ids), np.int32)
 
 
 class Decoder:

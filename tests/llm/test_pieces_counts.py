@@ -41,6 +41,16 @@ def test_dropout_varies_and_decodes_losslessly(spark, model_file, texts):
     assert encode_texts(docs.limit(0), model_file).count() == 0
 
 
+def test_every_occurrence_is_cut_anew(model_file):
+    with open(model_file, "rb") as f:
+        encoder = Encoder(f.read(), 0.1, seed=3)
+    for word in ("the", "people", "government"):
+        plain, merges = encoder.pieces.merge(word)
+        cut = [tuple(encoder.encode(word, key).tolist()) for key in range(4000)]
+        whole = cut.count(tuple(plain)) / len(cut)
+        assert len(set(cut)) > 3 and 0.9**merges - 0.03 < whole < 0.95, word
+
+
 def test_counts_equal_a_plain_greedy_search(texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         entries = vocabulary(f.read())
