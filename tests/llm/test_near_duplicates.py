@@ -69,3 +69,12 @@ def test_signatures_estimate_probability_jaccard():
 def test_long_chains_are_connected(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a long, b long")
     assert dict(map(tuple, connected(links).collect())) == {**dict.fromkeys(range(41), 0), 99: 99, 100: 99}
+
+
+def test_repeated_lines_do_not_hide_copies(spark):
+    # Made-up texts: of each pair, one repeats a line 20 times.
+    texts = []
+    for i in range(60):
+        words = [f"d{i}w{k}" for k in range(300)]
+        texts += [" ".join(words), " ".join(words + 20 * words[:20])]
+    assert groups_of(spark, texts) == {i: i - i % 2 for i in range(120)}
