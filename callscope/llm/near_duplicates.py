@@ -42,7 +42,8 @@ from callscope.llm.sampling import hash_sample
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-#: At a similarity of 0.8, about 4 pairs in 1,000 agree in no band; at 0.5, 9 in 10 do.
+#: At a similarity of 0.8, about 7 pairs in 1,000 agree in no band, and more where one text repeats lines;
+#: the exact join finds these. At 0.5, 9 in 10 agree in none.
 ROWS = 8
 REGISTERS = 128
 BANDS = 2 * REGISTERS // ROWS
@@ -56,6 +57,9 @@ PIVOTS = 8
 #: decide which shingles come first, never which links are found.
 SAMPLED_DOCUMENTS, COMMON_SHINGLES = 10_000, 200_000
 
+#: Rows of identifiers or shingles that are sent to every executor; more are joined by a shuffle.
+MOST_SENT = 1_000_000
+
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD],
                np.uint64)
 
@@ -224,13 +228,15 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
 def _pairs_between_groups(groups: DataFrame, first: DataFrame) -> DataFrame:
     """All pairs ``doc, pivot`` of different groups that can be similar.
 
-    ``groups`` has ``doc, group, n``, and ``first`` the first shingles of each ``doc``.
+    ``groups`` has ``doc, group, n``, and ``first`` the first shingles of these and other documents.
     """
-    shared = first.select(F.explode("first").alias("shingle")).groupBy("shingle").count().where("count > 1")
     members = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
-    placed = groups.join(members, "group").join(first, "doc").select(
-        "doc", "group", "n", "members", F.posexplode("first").alias("at", "shingle"))
-    met = join_small(placed, shared.select("shingle").checkpoint(), "shingle").checkpoint()
+    sized = groups.join(members, "group").checkpoint()
+    # Identifiers are small, so they are sent to the shingles as long as they fit.
+    placed = join_small(first, sized.select("doc"), "doc", max_rows=MOST_SENT).select(
+        "doc", F.posexplode("first").alias("at", "shingle"))
+    shared = placed.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1").select("shingle").checkpoint()
+    met = join_small(join_small(placed, shared, "shingle", max_rows=MOST_SENT), sized, "doc", max_rows=MOST_SENT).checkpoint()
     # Of the largest group at a shingle, no two documents are paired; all others meet everyone outside their group.
     largest = met.groupBy("shingle").agg(
         F.min("group").alias("least"), F.max("group").alias("most"), F.max_by("group", F.struct("members", "group")).alias("largest"),
@@ -260,12 +266,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same = signed.groupBy("same").agg(F.min("doc_id").alias("doc"))
     members = signed.select("doc_id", "same").join(same, "same").select("doc_id", "doc").distinct().checkpoint()
 
-    single = signed.join(same, "same").where("doc_id = doc").select("doc", "n", "bands", "first").dropDuplicates(["doc"])
+    single = signed.join(same, "same").where("doc_id = doc").select("doc", "n", "bands").dropDuplicates(["doc"])
     buckets = single.select("doc", F.explode(F.array_distinct("bands")).alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = buckets.join(sizes, "bucket").checkpoint()
     meets = shared.groupBy("doc").agg(F.sum("size").alias("meets"))
-    nodes = single.drop("bands", "first").join(meets, "doc").checkpoint()
+    nodes = single.drop("bands").join(meets, "doc").checkpoint()
     sets = join_small(texts, nodes.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
         _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint()
 
@@ -296,7 +302,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     everyone = single.select("doc", "n").join(groups.select("doc", "group"), "doc", "left").select(
         "doc", F.coalesce("group", "doc").alias("group"), "n").checkpoint()
-    pairs = _pairs_between_groups(everyone, single.select("doc", "first"))
+    pairs = _pairs_between_groups(everyone, signed.select(F.col("doc_id").alias("doc"), "first"))
     compared = pairs.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct()
     links = _links(pairs, join_small(texts, compared, "doc_id").mapInArrow(
         _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint())

@@ -71,6 +71,15 @@ def test_long_chains_are_connected(spark):
     assert dict(map(tuple, connected(links).collect())) == {**dict.fromkeys(range(41), 0), 99: 99, 100: 99}
 
 
+def test_all_pairs_just_similar_enough_are_found(spark):
+    # Made-up texts: 3,000 pairs with a similarity of 0.802.
+    texts = []
+    for i in range(3000):
+        words = [f"d{i}w{k}" for k in range(150)]
+        texts += [" ".join(words), " ".join([*words[:-16], *(f"e{i}w{k}" for k in range(16))])]
+    assert groups_of(spark, texts) == {i: i - i % 2 for i in range(6000)}
+
+
 def test_repeated_lines_do_not_hide_copies(spark):
     # Made-up texts: of each pair, one repeats a line 20 times.
     texts = []
