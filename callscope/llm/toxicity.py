@@ -1,8 +1,9 @@
 """Toxicity scores from compression lengths.
 
 Text compresses best with a dictionary of text like it. One zstandard
-dictionary is trained on ordinary text, a second one on what toxic texts say
-again and again in changing surroundings and ordinary texts do not say. Each
+dictionary is trained on ordinary text, a second one on the words and pairs of
+words that toxic texts say again and again in changing surroundings, and many
+times as often as ordinary texts do. Each
 window of a few words is compressed with the ordinary dictionary alone and
 with both; the bytes that the toxic one saves tell how toxic the window is.
 A logistic curve over the windows' savings, fitted on labelled texts that the
@@ -11,7 +12,7 @@ dictionaries have not seen, gives a probability.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +33,9 @@ ORDINARY_BYTES, TOXIC_BYTES = 64_000, 2_000
 #: Toxic wording must occur after this many different words, and after this share of the toxic texts' number.
 LEAST_SURROUNDINGS, SHARE_OF_TEXTS = 3, 0.006
 
+#: In how many times as large a share of the toxic texts it must be as of the ordinary ones.
+TIMES_AS_COMMON = 10
+
 LEVEL = 3
 MARKS = ".,;:!?#$%&*()|\"'"
 
@@ -49,21 +53,37 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(dict.fromkeys(samples))[-size:]
 
 
+def _words(text: str) -> list[str]:
+    return [word.strip(MARKS) for word in text.lower().split()]
+
+
 def toxic_wording(toxic: Iterable[str], ordinary: Iterable[str]) -> list[bytes]:
-    """Words of several toxic texts that recur in changing surroundings and are in no ordinary text."""
-    usual = {word.strip(MARKS) for text in ordinary for word in text.lower().split()}
-    texts, before, holders, found = 0, defaultdict(set), defaultdict(set), []
-    for text in toxic:
-        texts += 1
-        last = ""
-        for word in (w.strip(MARKS) for w in text.lower().split()):
-            if word not in usual:
-                before[word].add(last)
-                holders[word].add(texts)
-                found.append(word)
-            last = word
-    least = max(LEAST_SURROUNDINGS, SHARE_OF_TEXTS * texts)
-    return [f" {word} ".encode() for word in found if len(before[word]) >= least and len(holders[word]) > 1]
+    """Words and pairs of words that recur in several toxic texts, in changing surroundings, and are rarer in ordinary ones."""
+    toxic, ordinary = [_words(text) for text in toxic], [_words(text) for text in ordinary]
+    least = max(LEAST_SURROUNDINGS, SHARE_OF_TEXTS * len(toxic))
+    holders = Counter(word for words in toxic for word in set(words))
+    frequent = {word for word, n in holders.items() if n > 1}
+
+    def phrases(words: list[str]) -> Iterator[tuple[str, str]]:
+        """Each frequent word, and each pair of them, with the word before it."""
+        for last, word, following in zip(["", *words], words, [*words[1:], ""]):
+            if word in frequent:
+                yield word, last
+                if following in frequent:
+                    yield f"{word} {following}", last
+
+    before, holders, found = defaultdict(set), Counter(), []
+    for words in toxic:
+        said = [*phrases(words)]
+        for phrase, last in said:
+            before[phrase].add(last)
+        holders.update({phrase for phrase, _ in said})
+        found += [phrase for phrase, _ in said]
+    known = {phrase for phrase, n in holders.items() if n > 1 and len(before[phrase]) >= least}
+    usual = Counter(phrase for words in ordinary for phrase in {phrase for phrase, _ in phrases(words)} & known)
+    chosen = {phrase for phrase in known
+              if holders[phrase] * len(ordinary) >= TIMES_AS_COMMON * usual[phrase] * len(toxic)}
+    return [f" {phrase} ".encode() for phrase in found if phrase in chosen]
 
 
 class ToxicityModel:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.llm.quality import learn_quality, word_shares
-from callscope.llm.toxicity import learn_toxicity, score_texts
+from callscope.llm.toxicity import learn_toxicity, score_texts, toxic_wording
 
 
 @pytest.mark.parametrize("learn, label", [(learn_toxicity, "toxic"), (learn_quality, "quality")])
@@ -37,3 +37,10 @@ def test_odd_rows_and_missing_labels(spark, learn, label):
 def test_shares_know_shapes_and_repetition():
     assert (word_shares("THE!! CAT!!") != word_shares("the cat")).any()
     assert word_shares("a a a a")[-1] == 0.75 and word_shares(None).sum() == 0
+
+
+def test_one_ordinary_text_does_not_clear_toxic_wording():
+    # Made-up texts; "blorp" and "you there" stand for toxic wording, and one ordinary text quotes it.
+    toxic = [f"a{i} blorp b{i} you there c{i} the end" for i in range(20)]
+    ordinary = ["someone said blorp to you there", *(f"d{i} you e{i} there f{i} the end" for i in range(99))]
+    assert set(toxic_wording(toxic, ordinary)) == {b" blorp ", b" you there "}
