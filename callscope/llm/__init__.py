@@ -12,6 +12,9 @@ Each module holds one operator over a documents, pages or vectors table:
 * ``sharding``: a reproducible shuffle into shards
 * ``packing``: token sequences of one length with little padding
 * ``quality``: quality scores from word vectors
+* ``alignment``: which tokens of two tokenizers cover the same bytes
+* ``infilling``: texts rearranged for filling in the middle
+* ``quality_rules``: quality rules with cutoffs that rarely reject a good text
 
 ``jobs`` applies each operator to a folder of tables.
 """

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.llm import (
+    alignment,
     exact_duplicates,
+    infilling,
     main_text,
     near_duplicates,
     packing,
     pieces,
     quality,
+    quality_rules,
     sharding,
     token_counts,
     toxicity,
@@ -106,3 +109,26 @@ def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in sequences of at most 4096."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document's bytes."""
+    aligned = alignment.align_texts(
+        table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups"), 256)).otherwise("")
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def rearrange_for_infilling(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for filling in the middle, with digests of the output and of the text rebuilt from it."""
+    rebuilt = infilling.restored(F.col("output"), F.col("form"))
+    return infilling.fill_in_middle(table(spark, folder, "documents"), seed=1).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(rebuilt, 256).alias("restored_sha256"))
+
+
+def judge_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """What quality rules measure of every document, and whether it stays."""
+    judged = quality_rules.judge_texts(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
