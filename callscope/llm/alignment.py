@@ -17,9 +17,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +30,14 @@ from callscope.llm.packing import HIDDEN_BYTES
 from callscope.llm.pieces import SPACE, Pieces
 from callscope.sources.store import shared_folder
 
-#: Words whose alignment a task remembers, and the longest of them; beyond that it starts afresh.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 150_000, 50
+#: The length of all words whose alignment a task remembers; beyond that it starts afresh.
+REMEMBERED_CHARACTERS = 1_000_000
 
 #: Pairs of ids whose counts are sent to every executor at a time, 16 bytes each.
 PAIRS_AT_ONCE = 4_000_000
 
 #: Texts in one batch of results.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 200
 
 #: A link is one number: B's id times this, and A's id.
 OF_B = 2**32
@@ -59,19 +57,18 @@ def token_bytes(definition: str) -> dict[int, bytes]:
             for entry, i in entries.items()}
 
 
-def byte_ends(spans: list[tuple[int, int]], decoded: list[bytes], at: list[int] | range) -> list[int]:
+def byte_ends(spans: np.ndarray, decoded: list[bytes], at: np.ndarray) -> np.ndarray:
     """Where each token ends, in bytes. ``at`` gives the byte at which each character starts, and the end."""
-    ends, end = [], 0
-    following = [first for first, _ in spans[1:]] + [len(at)]
-    for (first, last), then, token in zip(spans, following, decoded):
-        # A token that covers no whole character, or shares its last one, ends where its bytes do.
-        end = at[last] if first < last <= then else end + len(token)
-        ends.append(end)
+    first, last = spans.T
+    ends = at[last]
+    # A token that covers no whole character, or shares its last one, ends where its bytes do.
+    for i in np.flatnonzero((first == last) | (np.append(first[1:], len(at)) < last)).tolist():
+        ends[i] = (ends[i - 1] if i else 0) + len(decoded[i])
     return ends
 
 
 class Aligner(dict):
-    """Alignments of words, each with the space before it: tokens of A and B, groups, their ids, and links.
+    """Alignments of words: tokens of A and B, groups, the ids in these, and links.
 
     A word that either tokenizer does not give back byte by byte has none.
     """
@@ -85,44 +82,69 @@ class Aligner(dict):
         self.b_bytes = Pieces(model).bytes
         self.by_words = not any(
             SPACE in self.b.id_to_piece(i).lstrip(SPACE) for i in range(self.b.vocab_size()))
+        self.characters = 0
 
-    def align(self, word: str) -> tuple[int, int, int, bytes, bytes] | None:
-        a = self.a.encode(word, add_special_tokens=False)
-        b = self.b.encode(word[1:], return_type="offset_mapping")
+    def _align(self, words: list[str]) -> Iterator[tuple[int, int, int, bytes, bytes] | None]:
+        """Align words that follow each other, each after a space."""
+        text = " ".join(["", *words])
+        a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
         a_ids, b_ids = a.ids, b["ids"]
-        a_decoded, b_decoded = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        data = word.encode()
+        a_decoded, b_decoded = [*map(self.a_bytes.__getitem__, a_ids)], [*map(self.b_bytes.__getitem__, b_ids)]
+        data = text.encode()
         if b"".join(a_decoded) != data or b"".join(b_decoded) != data:
-            return None
-        at = range(len(data) + 1) if word.isascii() else [0, *accumulate(len(c.encode()) for c in word)]
-        a_ends = byte_ends(a.offsets, a_decoded, at)
-        # B adds the space before the word itself and does not count it.
-        b_ends = byte_ends([(first + 1 if first else 0, last + 1) for first, last in b["offsets"]], b_decoded, at)
-        i = j = first_i = first_j = 0
-        groups, links = [], array("q")
-        while i < len(a_ids):
-            links.append(b_ids[j] * OF_B + a_ids[i])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i += a_end <= b_end
-            j += b_end <= a_end
-            if a_end == b_end:
-                groups.append(f"{','.join(map(str, a_ids[first_i:i]))}|{','.join(map(str, b_ids[first_j:j]))}")
-                first_i, first_j = i, j
-        return len(a_ids), len(b_ids), len(groups), ";".join(groups).encode(), links.tobytes()
-
-    def __missing__(self, word: str) -> tuple[int, int, int, bytes, bytes] | None:
-        found = self.align(" " + word)
-        if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+            if len(words) == 1:
+                yield None
+            else:
+                for word in words:
+                    yield from self._align([word])
+            return
+        at = np.arange(len(data) + 1)
+        if not text.isascii():
+            at = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
+        a_ends = byte_ends(np.array(a.offsets), a_decoded, at)
+        # B adds the first space itself and does not count it.
+        b_spans = np.array(b["offsets"])
+        b_ends = byte_ends(b_spans + np.column_stack([b_spans[:, 0] > 0, np.ones(len(b_ids), bool)]), b_decoded, at)
+
+        # Between neighbouring ends lie the bytes that one token of A and one of B share.
+        shared = np.union1d(a_ends, b_ends)
+        links = np.array(b_ids)[np.searchsorted(b_ends, shared)] * OF_B + np.array(a_ids)[np.searchsorted(a_ends, shared)]
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        # The ids of each group in turn, first those of A, each followed by a sign.
+        place = np.concatenate([2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1])
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        signs = np.where(np.diff(place, append=-1) == 0, 0, np.where(place % 2 == 0, 1, 2))
+        ids = [f"{i}{',|;'[sign]}" for i, sign in zip(np.array(a_ids + b_ids)[order].tolist(), signs.tolist())]
+
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        of_a, of_b, of_groups, of_links = (
+            np.append(0, np.searchsorted(x, ends, "right")).tolist() for x in (a_ends, b_ends, cuts, shared))
+        for i in range(len(words)):
+            n_a, n_b = of_a[i + 1] - of_a[i], of_b[i + 1] - of_b[i]
+            groups = "".join(ids[of_a[i] + of_b[i]:of_a[i + 1] + of_b[i + 1]])[:-1].encode()
+            yield n_a, n_b, of_groups[i + 1] - of_groups[i], groups, links[of_links[i]:of_links[i + 1]].tobytes()
+
+    def _learn(self, words: set[str]) -> None:
+        """Align new words together, but for those with white space at an end, which could join a neighbour's."""
+        plain = [word for word in words if word and word.strip() == word]
+        if plain:
+            self.update(zip(plain, self._align(plain)))
+        for word in words.difference(plain):
+            self[word], = self._align([word])
+        self.characters += sum(map(len, words))
 
     def text(self, text: str | None) -> tuple[int, int, int, bytes, bytes]:
         """The alignment of a whole text."""
         if not text:
             return NOTHING
-        found = [*map(self.__getitem__, BETWEEN_WORDS.split(text) if self.by_words else [text])]
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.clear()
+            self.characters = 0
+        words = BETWEEN_WORDS.split(text) if self.by_words else [text]
+        if new := {word for word in words if word not in self}:
+            self._learn(new)
+        found = [*map(self.__getitem__, words)]
         if None in found:
             return NOTHING
         n_a, n_b, n_groups, groups, links = zip(*found)
@@ -157,8 +179,13 @@ def align_texts(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFr
         align, "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>")
 
 
-def _add_counts(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add the counts of ``pairs``, which hold all pairs of some ids of B, to each text's sums."""
+def _add_counts(aligned: DataFrame, pairs: DataFrame, last: bool) -> DataFrame:
+    """Add the counts of ``pairs``, which hold all pairs of some ids of B, to each text's sums.
+
+    The ``last`` time, links are left out.
+    """
+    done = aligned.drop("links") if last else aligned
+    columns = done.columns
     found = pairs.toArrow()
     links, counts = found["link"].to_numpy(), found["count"].to_numpy()
     order = np.argsort(links)
@@ -179,9 +206,9 @@ def _add_counts(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
                 sums.append(before_sum.as_py() + int(counts[at].sum()))
             for name, values in (("n_best", n_best), ("count_sum", sums)):
                 batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(values, pa.int64()))
-            yield batch
+            yield batch.select(columns)
 
-    return aligned.mapInArrow(add, aligned.schema)
+    return aligned.mapInArrow(add, done.schema)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -206,6 +233,6 @@ def count_links(aligned: DataFrame) -> DataFrame:
     for row, following in zip(sizes, [*sizes[1:], None]):
         held += row["pairs"]
         if following is None or held + following["pairs"] > PAIRS_AT_ONCE:
-            scored = _add_counts(scored, pairs.where(of_b.between(first, row["b"])))
+            scored = _add_counts(scored, pairs.where(of_b.between(first, row["b"])), following is None)
             first, held = row["b"] + 1, 0
     return scored.drop("links")
