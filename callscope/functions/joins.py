@@ -44,3 +44,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                                                                  F.lit(buckets - 1).cast("bigint"))))
     return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")
 
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give costly row-wise work at least one task per core.
+
+    A scan of a few large row groups can yield fewer partitions than cores;
+    only then are the rows spread round-robin. Large inputs already have more
+    splits than cores and are left as they are, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

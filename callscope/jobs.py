@@ -26,8 +26,10 @@ from callscope.operators.filters import filter_period, valid_dispositions as _va
 from callscope.operators.labels import LABEL_COLUMNS, dated, label_definedness as _definedness, with_labels
 from callscope.plans import pages as P
 from callscope.sources import binding as B
+from callscope.sources.csv_landing import csv_records, landed_files, landed_lines
 from callscope.sources.manifest import export_manifest as _manifest, header_mapping
 from callscope.sources.store import FORMAT_VERSION, STORE_FOLDER, TableStore, input_fingerprint, shared_folder
+from callscope.streaming.aggregates import DAILY_CAMPAIGN_FIGURES
 from callscope.streaming.ingest import CallIngest
 from callscope.sources.tables import LandedExports, read_landed
 
@@ -155,7 +157,7 @@ def load_latest_exports(spark: SparkSession, folder: str, n: int = 100) -> DataF
 
 def export_file_triage(spark: SparkSession, folder: str) -> DataFrame:
     d = open_folder(spark, folder)
-    return B.file_triage(d.landed, d.vocab)
+    return B.file_triage(d.landed, d.vocab, d.lines())
 
 
 def export_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,6 +320,12 @@ def best_area_code(spark, folder):
     return C.best_area_code(_labelled(spark, folder))
 
 
+def daily_rate_revisions(spark, folder):
+    """How each day's figures changed as later files landed."""
+    d = open_folder(spark, folder)
+    return I.daily_rate_revisions(d.labelled(), d.manifest())
+
+
 def daily_anomalies(spark, folder):
     return I.daily_anomalies(_labelled(spark, folder))
 
@@ -329,7 +337,9 @@ def daily_anomalies_by_campaign(spark, folder):
 def period_summary(spark, folder, start=SUMMARY_START, end=SUMMARY_END):
     d = open_folder(spark, folder)
     period = filter_period(d.calls(), start, end)
-    return I.period_summary(with_labels(period, d.vocab), start, end)
+    # The digest is made from a small summary, so the calls are read once.
+    summary = C.call_summary(with_labels(period, d.vocab), ("campanha", "ddd", "data_ligacao_data"))
+    return I.period_summary(summary.checkpoint(), start, end)
 
 
 # ---- agent page ---------------------------------------------------------------------------------
@@ -347,15 +357,20 @@ def agent_daily_scorecard(spark, folder):
 
 
 def rank_agents_by_unclassified(spark, folder):
-    return A.rank_agents_by_unclassified(A.agent_scorecard(_labelled(spark, folder)))
+    return A.rank_agents_by_unclassified(A.agent_scorecard(_labelled(spark, folder)).checkpoint())
 
 
 def rank_agents_by_volume(spark, folder):
-    return A.rank_agents_by_volume(A.agent_scorecard(_labelled(spark, folder)))
+    return A.rank_agents_by_volume(A.agent_scorecard(_labelled(spark, folder)).checkpoint())
 
 
 def agent_page(spark, folder):
-    return A.agent_page(A.agent_scorecard(_labelled(spark, folder)))
+    return A.agent_page(A.agent_scorecard(_labelled(spark, folder)).checkpoint())
+
+
+def agent_adjusted_rate(spark, folder):
+    """Each agent's positive calls against the average for the same campaigns and hours."""
+    return A.agent_adjusted_rate(_labelled(spark, folder))
 
 
 def agent_login_variants(spark, folder):
@@ -382,6 +397,18 @@ def repeat_dialed_numbers(spark, folder):
     return Q.repeat_dialed_numbers(_labelled(spark, folder))
 
 
+def mailing_overlap(spark, folder):
+    """How many phone numbers each two mailing lists share."""
+    return Q.mailing_overlap(_labelled(spark, folder))
+
+
+def callback_queue(spark, folder):
+    """Numbers whose latest call ended in a positive follow-up, and when to call them back."""
+    d = open_folder(spark, folder)
+    calls = d.labelled()
+    return Q.callback_queue(calls, d.vocab.campaigns, C.best_time_to_call_by_campaign(calls))
+
+
 def attempts_to_first_positive(spark, folder):
     return Q.attempts_to_first_positive(_labelled(spark, folder))
 
@@ -500,6 +527,33 @@ def incremental_call_load(spark: SparkSession, folder: str, landed_until=None) -
     return ingest.table()
 
 
+def csv_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the raw CSV exports, split into its fields."""
+    return csv_records(spark.read.parquet(f"{folder}/raw_exports.parquet"), "raw_id")
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the landed exports and the new raw ones, and return the daily figures of every campaign.
+
+    Files are loaded once, whichever run finds them. Only new raw files are
+    parsed, and only their runs are read again to count the new calls. The
+    figures are additive counts that each run brings up to date; whether the
+    label is defined is decided over all calls when they are read.
+    """
+    d = open_folder(spark, folder)
+    root = f"{shared_folder(spark)}/{STORE_FOLDER}/nightly/{_folder_key(d.folder)}"
+    ingest = CallIngest(spark, root, d.vocab, (DAILY_CAMPAIGN_FIGURES,))
+    ingest.run_once(d.landed.export_files, d.landed.call_records)
+    raw = spark.read.parquet(f"{d.folder}/raw_exports.parquet").withColumnRenamed("raw_id", "file_id")
+    new = ingest.not_loaded(raw)
+    ingest.run_once(landed_files(new), landed_lines(new))
+    fresh = dated(ingest.calls_of(raw.select("file_id"))).groupBy("campanha", "data_ligacao_data").agg(
+        F.count(F.lit(1)).alias("n_novas"))
+    return ingest.result(DAILY_CAMPAIGN_FIGURES).join(fresh, ["campanha", "data_ligacao_data"], "left").select(
+        "campanha", "data_ligacao_data", "n_calls", F.coalesce("n_novas", F.lit(0)).alias("n_novas"), "n_positivas",
+        "n_follow_up", "n_nao_classificadas", "taxa_positiva")
+
+
 def agent_hourly_scorecard(spark, folder):
     return A.agent_hourly_scorecard(_labelled(spark, folder))
 

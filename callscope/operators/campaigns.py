@@ -305,7 +305,7 @@ def campaign_funnel(labelled: DataFrame, terms: DataFrame) -> DataFrame:
     reached a stage counts in all earlier ones.
     """
     reached = {"answered": F.lit(False), "contacted": F.lit(False)}
-    for r in terms.limit(1000).collect():
+    for r in terms.collect():
         value = F.upper(strip_ws(F.col(r["source_column"])))
         reached[r["stage"]] = reached[r["stage"]] | F.coalesce(value == r["term"], F.lit(False))
     positive = F.coalesce(F.col("y") == 1, F.lit(False))

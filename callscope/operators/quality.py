@@ -207,3 +207,50 @@ def redial_yield(labelled: DataFrame) -> DataFrame:
         F.count_if((F.col("_positive") == 1) & (F.col("_so_far") == 1)).alias("n_primeiras_positivas"),
         pct1(positive, F.count(F.lit(1))).alias("taxa_positiva"),
     )
+
+
+def mailing_overlap(labelled: DataFrame) -> DataFrame:
+    """How many phone numbers each two mailing lists share.
+
+    Numbers that are on the same lists are counted together before lists are
+    paired, so pairs are made once for each combination of lists, not once for
+    each number.
+    """
+    lista = F.upper(strip_ws(F.col("mailing")))
+    on_lists = _with_phone(labelled).select("telefone", lista.alias("lista")).where("lista != ''").distinct().checkpoint()
+    sizes = on_lists.groupBy("lista").agg(F.count(F.lit(1)).alias("n"))
+    alike = on_lists.groupBy("telefone").agg(F.sort_array(F.collect_set("lista")).alias("listas")).where(
+        F.size("listas") > 1).groupBy("listas").agg(F.count(F.lit(1)).alias("n"))
+    first = alike.select("listas", "n", F.posexplode("listas").alias("at", "lista_a"))
+    pairs = first.select("lista_a", "n", F.explode(F.slice("listas", F.col("at") + 2, F.size("listas"))).alias("lista_b"))
+    shared = pairs.groupBy("lista_a", "lista_b").agg(F.sum("n").alias("n_comuns"))
+    for side in "ab":
+        shared = join_small(shared, sizes.toDF(f"lista_{side}", f"n_{side}"), f"lista_{side}")
+    return shared.select("lista_a", "lista_b", "n_comuns", "n_a", "n_b")
+
+
+def callback_queue(labelled: DataFrame, campaigns: tuple[str, ...], best_hours: DataFrame) -> DataFrame:
+    """Phone numbers whose latest call ended in a positive follow-up, with the best hour to call back.
+
+    ``best_hours`` has one row per campaign. Several calls can share the latest
+    instant; then the first campaign with a follow-up there counts. Time,
+    follow-up and campaign are packed into one number, whose maximum needs no
+    sorting of calls.
+    """
+    names = sorted(campaigns)
+    place = F.array_position(F.array(*map(F.lit, names)), F.col("campanha"))
+    second = F.unix_date("data_ligacao_data") * F.lit(86_400).cast("long") + sum(
+        unit(F.col("data_ligacao_datetime")) * size for unit, size in ((F.hour, 3600), (F.minute, 60), (F.second, 1)))
+    base = len(names) + 1
+    packed = second * base + F.when(F.col("follow_up"), base - place).otherwise(0)
+    last_day = labelled.agg(F.max("data_ligacao_data")).scalar()
+    queue = (
+        _with_phone(labelled).groupBy("telefone")
+        .agg(F.count(F.lit(1)).alias("n_calls"), F.max("data_ligacao_datetime").alias("ultima"),
+             F.pmod(F.max(packed), F.lit(base)).alias("_follow_up"))
+        .where("_follow_up > 0")
+        .withColumn("campanha", F.element_at(F.array(*map(F.lit, names)), (base - F.col("_follow_up")).cast("int")))
+    )
+    hours = best_hours.select("campanha", F.col("hora_ligacao").alias("melhor_hora"))
+    return queue.join(F.broadcast(hours), "campanha", "left").select(
+        "telefone", "ultima", "campanha", "n_calls", F.datediff(last_day, F.to_date("ultima")).alias("dias_espera"), "melhor_hora")

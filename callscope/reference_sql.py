@@ -471,3 +471,38 @@ REFERENCE_SQL["redial_yield"] = _with(
 # After a final run over all landed files, the incremental store holds exactly
 # the batch load.
 REFERENCE_SQL["incremental_call_load"] = REFERENCE_SQL["load_calls"]
+
+REFERENCE_SQL["mailing_overlap"] = (
+    f"WITH {CALLS_CTE},\n" + _PHONES + ",\n"
+    f"own AS (SELECT DISTINCT telefone, upper({_strip('mailing')}) AS lista FROM phones "
+    f"WHERE telefone <> '' AND {_strip('mailing')} <> ''),\n"
+    "sizes AS (SELECT lista, count(*) AS n FROM own GROUP BY lista)\n"
+    "SELECT a.lista AS lista_a, b.lista AS lista_b, count(*) AS n_comuns, any_value(sa.n) AS n_a, any_value(sb.n) AS n_b "
+    "FROM own a JOIN own b ON a.telefone = b.telefone AND a.lista < b.lista "
+    "JOIN sizes sa ON sa.lista = a.lista JOIN sizes sb ON sb.lista = b.lista GROUP BY a.lista, b.lista"
+)
+
+REFERENCE_SQL["callback_queue"] = (
+    f"WITH {CALLS_CTE},\n" + _PHONES + ",\n"
+    "last AS (SELECT *, max(data_ligacao_datetime) OVER (PARTITION BY telefone) AS ultima, "
+    "count(*) OVER (PARTITION BY telefone) AS n_calls FROM phones WHERE telefone <> ''),\n"
+    f"rates AS (SELECT campanha, hora_ligacao, {_RATE} AS r FROM labelled WHERE hora_ligacao BETWEEN 8 AND 17 "
+    "GROUP BY ALL HAVING count(y) > 0),\n"
+    "best AS (SELECT campanha, hora_ligacao FROM rates QUALIFY row_number() OVER (PARTITION BY campanha ORDER BY r DESC, hora_ligacao) = 1)\n"
+    "SELECT telefone, ultima, min(last.campanha) AS campanha, any_value(n_calls) AS n_calls, "
+    "((SELECT max(data_ligacao_data) FROM labelled) - CAST(ultima AS DATE))::INTEGER AS dias_espera, "
+    "arg_min(best.hora_ligacao, last.campanha) AS melhor_hora FROM last LEFT JOIN best ON best.campanha = last.campanha "
+    "WHERE follow_up AND data_ligacao_datetime = ultima GROUP BY telefone, ultima"
+)
+
+REFERENCE_SQL["agent_adjusted_rate"] = _with(
+    "SELECT operador, count(*) AS n_calls, sum(y)::BIGINT AS positivas, sum(m) AS esperadas, sum(y) / nullif(sum(m), 0) AS indice "
+    "FROM (SELECT *, avg(y) OVER (PARTITION BY campanha, hora_ligacao) AS m FROM labelled "
+    "WHERE operador IS NOT NULL AND y IS NOT NULL) GROUP BY operador")
+
+REFERENCE_SQL["daily_rate_revisions"] = _with(
+    "SELECT data_ligacao_data, data_chegada, n_novas, sum(n_novas) OVER w AS n_calls, "
+    "(sum(p) OVER w)::DOUBLE / sum(n_novas) OVER w * 100 AS taxa_positiva, "
+    "data_chegada = max(data_chegada) OVER (PARTITION BY data_ligacao_data) AS definitiva FROM ("
+    "SELECT data_ligacao_data, CAST(modified_at AS DATE) AS data_chegada, count(*) AS n_novas, sum(y) AS p "
+    "FROM labelled GROUP BY ALL) WINDOW w AS (PARTITION BY data_ligacao_data ORDER BY data_chegada)")

@@ -30,7 +30,7 @@ from pyspark.sql.types import (DateType, IntegerType, LongType, StringType, Stru
 
 from callscope.functions.datetimes import clean_call_time, parse_fallback, parse_primary
 from callscope.functions.expressions import area_code, null_if_token, shift_of
-from callscope.functions.joins import join_small
+from callscope.functions.joins import join_small, spread
 from callscope.functions.vocabulary import CANONICAL_COLUMNS, Vocabulary
 from callscope.sources.manifest import export_manifest, file_layouts
 from callscope.sources.tables import LandedExports
@@ -82,23 +82,10 @@ def lines_with_layout(landed: LandedExports, vocab: Vocabulary, manifest: DataFr
     if manifest is None:
         manifest = export_manifest(landed.export_files, vocab, keep_layout=True)
     layouts = file_layouts(manifest, vocab).select(*_LAYOUT_KEEP)
-    lines = _spread(landed.call_records).withColumn("n_fields", F.size("fields").cast("int"))
+    lines = spread(landed.call_records).withColumn("n_fields", F.size("fields").cast("int"))
     return join_small(lines, layouts, "file_id", "inner", salt=F.col("line_no"))
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Give the row-wise binding work at least one task per core.
-
-    A scan of a few large row groups can yield fewer partitions than cores;
-    only then are the lines spread round-robin. Large inputs already have
-    more splits than cores and are left as they are, with no extra shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def bound_lines(with_layout: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Every line bound to the canonical columns; over-long ones are marked and keep their fields."""
     tokens = tuple(vocab.null_tokens)
@@ -170,31 +157,21 @@ def enrich(parsed: DataFrame, stats: DataFrame) -> DataFrame:
     return df.select(*CALL_COLUMNS)
 
 
-def file_triage(landed: LandedExports, vocab: Vocabulary) -> DataFrame:
+def file_triage(landed: LandedExports, vocab: Vocabulary, bound: DataFrame) -> DataFrame:
     """Per discovered file: status and how many lines load, fail or are quarantined.
 
-    One pass over the lines: a single per-file aggregation carries every count,
-    including both possible undated counts, and the file's layout decision
-    picks one afterwards.
+    One pass over the stored ``bound`` lines: a single per-file aggregation
+    carries every count, including both possible undated counts, and the file's
+    layout decision picks one afterwards.
     """
     manifest = export_manifest(landed.export_files, vocab, keep_layout=True)
-    with_layout = lines_with_layout(landed, vocab, manifest)
-    over = F.col("n_fields") > F.col("n_header")
-    s = F.col("_time_text")
-    tokens = tuple(vocab.null_tokens)
-    per_file = (
-        with_layout
-        .withColumn("_time_text", clean_call_time(_bind("pos_data_ligacao", tokens)))
-        .withColumn("_primary", F.when(~over, parse_primary(s)))
-        .withColumn("_fallback", F.when(~over, parse_fallback(s)))
-        .groupBy("file_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(over).alias("n_overlong"),
-            F.bool_or(F.col("_primary").isNotNull()).alias("_any_primary"),
-            F.count_if(~over & F.col("_primary").isNull()).alias("_n_primary_null"),
-            F.count_if(~over & F.col("_fallback").isNull()).alias("_n_fallback_null"),
-        )
+    over = F.col("_overlong")
+    per_file = bound.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(over).alias("n_overlong"),
+        F.bool_or(~over & F.col("_primary").isNotNull()).alias("_any_primary"),
+        F.count_if(~over & F.col("_primary").isNull()).alias("_n_primary_null"),
+        F.count_if(~over & parse_fallback(F.col("_time_text")).isNull()).alias("_n_fallback_null"),
     )
     layouts = file_layouts(manifest, vocab).select(
         "file_id", "path", "encoding", "header", (F.size("pos_data_ligacao") > 0).alias("_has_date"))

@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 STORE_FOLDER = "callscope-store"
 
 # Bump when the meaning of a stored table changes, so old versions are not reused.
-FORMAT_VERSION = "calls-v8"
+FORMAT_VERSION = "calls-v9"
 
 _COMMIT_SCHEMA = StructType([
     StructField("name", StringType(), False),

@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from callscope.sources.csv_landing import csv_call_records, csv_export_files, land_csv_exports
+from callscope import jobs
+from callscope.sources.csv_landing import csv_call_records, csv_export_files, csv_records, land_csv_exports
 
 from helpers import as_counter
 
@@ -99,3 +100,63 @@ def test_a_quote_inside_a_plain_field_is_text(spark, scratch):
         fh.write("Operador;Texto\n" + "".join(f"ana;{note}\n" for note in notes))
     rows = csv_call_records(spark, root).orderBy("line_no").collect()
     assert [list(r["fields"]) for r in rows] == [["ana", note] for note in notes]
+
+
+def _parsed(content: bytes) -> list[tuple]:
+    """The records of a file, read character by character."""
+    encoding, text = None, ""
+    if content.startswith(b"\xef\xbb\xbf"):
+        encoding, text = "utf-8-sig", content[3:].decode()
+    elif content:
+        try:
+            encoding, text = "utf-8", content.decode()
+        except UnicodeDecodeError:
+            encoding, text = "latin-1", content.decode("latin-1")
+    records, record, i = [], [], 0
+    while i < len(text):
+        field = ""
+        if text[i] == '"':
+            i += 1
+            while text[i] != '"' or text[i + 1:i + 2] == '"':
+                field += text[i]
+                i += 2 if text[i] == '"' else 1
+            i += 1
+            plain = False
+        else:
+            while i < len(text) and text[i] not in ";\n" and text[i:i + 2] != "\r\n":
+                field += text[i]
+                i += 1
+            plain = not field
+        record.append(field)
+        if text[i:i + 1] == ";":
+            i += 1
+            if i < len(text):
+                continue
+            record.append("")
+        i += 2 if text[i:i + 2] == "\r\n" else 1
+        if len(record) > 1 or not plain:
+            records.append(record)
+        record = []
+    if records and encoding == "utf-8-sig":
+        records[0][0] = "\ufeff" + records[0][0]
+    return [(n, tuple(fields), encoding, len(content)) for n, fields in enumerate(records)] or [(0, None, encoding, len(content))]
+
+
+def test_raw_exports_equal_a_plain_parser(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    found = {}
+    for r in jobs.csv_landing(spark, folder).collect():
+        found.setdefault(r["raw_id"], []).append((r["line_no"], r["fields"] and tuple(r["fields"]), r["encoding"], r["size_bytes"]))
+    raw = {r["raw_id"]: _parsed(bytes(r["content"])) for r in spark.read.parquet(f"{folder}/raw_exports.parquet").collect()}
+    assert {k: sorted(v) for k, v in found.items()} == raw
+
+
+def test_made_up_files_equal_a_plain_parser(spark):
+    """Made-up contents: quoted headers after a mark, carriage returns in fields, empty fields and lines, no last line end."""
+    contents = [b"", b"\n\r\n", b'\xef\xbb\xbf"Protocolo";"N"\r\n"a;""b""";"x\r\ny"\r\n\r\n;;\r\n""', b"a;b\n1\\;2\"\"3", b"a;\n;b;",
+                b"a\rb;c\n \n\t;\xe9\n", b'tv 42" x;"\n";z\n', b"\xef\xbb\xbf", ("long;" * 20_000 + "\n").encode() * 3]
+    files = spark.createDataFrame([*enumerate(map(bytearray, contents))], "id long, content binary")
+    found = {}
+    for r in csv_records(files, "id").collect():
+        found.setdefault(r["id"], []).append((r["line_no"], r["fields"] and tuple(r["fields"]), r["encoding"], r["size_bytes"]))
+    assert {k: sorted(v) for k, v in found.items()} == {i: _parsed(c) for i, c in enumerate(contents)}
