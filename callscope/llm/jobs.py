@@ -48,10 +48,8 @@ def tokenizer(name: str) -> str:
 
 def segment_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document under merge dropout, checked by decoding them again."""
-    model = tokenizer("piece_bpe_32k.model")
-    encoded = pieces.encode_texts(table(spark, folder, "documents"), model, DROPOUT, SEED)
-    return pieces.decode_texts(encoded, model).select(
-        "doc_id", "ids", F.size("ids").alias("n_ids"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+    encoded = pieces.encode_texts(table(spark, folder, "documents"), tokenizer("piece_bpe_32k.model"), DROPOUT, SEED)
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "lossless")
 
 
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:

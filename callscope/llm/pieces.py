@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-#: Words whose ids without dropout a task remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words up to this length are remembered, and how many a task remembers with and without dropped merges;
+#: beyond that it starts afresh.
+REMEMBERED_LENGTH, REMEMBERED_WORDS, REMEMBERED_CUTS = 20, 250_000, 200_000
 
-#: Words up to this length are remembered with their dropped merges too, and how many such results are.
-REMEMBERED_LENGTH, REMEMBERED_CUTS = 20, 1_000_000
+#: Texts in one batch of results.
+TEXTS_AT_ONCE = 200
 
 #: Words up to this length are merged without a heap.
 SHORT = 200
@@ -49,7 +50,7 @@ class Pieces:
     """The pieces of a SentencePiece BPE model with byte fallback."""
 
     def __init__(self, model: bytes):
-        sp = SentencePieceProcessor(model_proto=model)
+        self.sp = sp = SentencePieceProcessor(model_proto=model)
         self.ids, self.scores, self.byte_ids, self.bytes = {}, {}, [0] * 256, []
         for i in range(sp.vocab_size()):
             piece = sp.id_to_piece(i)
@@ -134,12 +135,26 @@ class Undropped(dict):
     def __init__(self, pieces: Pieces):
         super().__init__()
         self.pieces = pieces
-
-    def __missing__(self, word: str) -> tuple[bytes, int]:
-        if len(self) >= REMEMBERED_WORDS:
+        # Bytes that continue a character are no symbols of their own.
+        self.symbols = [1] * len(pieces.bytes)
+        for value in range(0x80, 0xC0):
+            self.symbols[pieces.byte_ids[value]] = 0
+
+    def of(self, words: list[str]) -> list[tuple]:
+        """The ids of each word, and the numbers of merges. New words go to the library's own encoder at once."""
+        new = [word for word in set(words) if word not in self]
+        for word, ids in zip(new, self.pieces.sp.encode(new, num_threads=1) if new else []):
+            merges = len(word) + 1 - sum(map(self.symbols.__getitem__, ids))
+            if b"".join(map(self.pieces.bytes.__getitem__, ids)) != b" " + word.encode():
+                ids, merges = self.pieces.merge(word)  # it holds the sign for a space
+            self[word] = array("i", ids).tobytes(), merges
+        found = [*zip(*map(self.__getitem__, words))]
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
-        ids, merges = self.pieces.merge(word)
-        self[word] = found = array("i", ids).tobytes(), merges
+        else:
+            for word in new:
+                if len(word) > REMEMBERED_LENGTH:
+                    del self[word]
         return found
 
 
@@ -195,7 +210,7 @@ class Encoder:
             words = [run[1:] for run in re.findall(r" *[^ ]+| +", " " + text)]
         else:
             words = text.split(" ")
-        ids, merges = zip(*map(self.undropped.__getitem__, words))
+        ids, merges = self.undropped.of(words)
         if self.dropout:
             start = xxhash.xxh64_intdigest(b"%d " % key + text.encode(), self.seed)
             keys = np.random.Generator(np.random.SFC64(start)).integers(0, 2**64, len(words), np.uint64)
@@ -209,8 +224,8 @@ class Encoder:
 class Decoder:
     """Gives back the text of any segmentation."""
 
-    def __init__(self, model: bytes):
-        self.bytes = Pieces(model).bytes
+    def __init__(self, pieces: Pieces):
+        self.bytes = pieces.bytes
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids))[1:].decode("utf-8", "replace")
@@ -223,22 +238,31 @@ def _model(df: DataFrame, model_file: str):
 
 def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Segment every text: its identifier as ``doc_id``, its ``text`` and its piece ``ids``.
+    """Segment every text: its identifier as ``doc_id``, its piece ``ids``, and whether they are ``lossless``.
 
-    Null texts have null ids, empty texts none. Equal rows get equal ids.
+    The ids are decoded again at once, to tell whether they give back the text.
+    Null texts have null ids, empty texts none; both are lossless. Equal rows
+    get equal ids, and an empty table gives an empty result.
     """
     model = _model(docs, model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model.value, dropout, seed)
-        for batch in batches:
-            found = [None if text is None else encoder.encode(text, key or 0)
-                     for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "text", "ids"])
+        decoder = Decoder(encoder.pieces)
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                found, lossless = [], []
+                for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    ids = None if text is None else encoder.encode(text, key or 0)
+                    found.append(ids)
+                    lossless.append(text is None or decoder.decode(ids.tolist()) == text)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(found, pa.list_(pa.int32())), pa.array(lossless)],
+                    names=["doc_id", "ids", "lossless"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(encode, "doc_id long, text string, ids array<int>")
+    return rows.mapInArrow(encode, "doc_id long, ids array<int>, lossless boolean")
 
 
 def decode_texts(encoded: DataFrame, model_file: str, name: str = "decoded") -> DataFrame:
@@ -246,7 +270,7 @@ def decode_texts(encoded: DataFrame, model_file: str, name: str = "decoded") ->
     model = _model(encoded, model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(model.value)
+        decoder = Decoder(Pieces(model.value))
         for batch in batches:
             texts = [None if ids is None else decoder.decode(ids.tolist()) for ids in
                      (x.values.to_numpy() if x.is_valid else None for x in batch.column("ids"))]

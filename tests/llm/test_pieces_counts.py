@@ -31,7 +31,8 @@ def test_dropout_varies_and_decodes_losslessly(spark, model_file, texts):
     rows = [*enumerate([*texts, *ODD, "▁ literal ▁▁ sign", "nul \0", "", None, "again and again " * 30])]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, decoded string")
     found = decode_texts(encode_texts(docs, model_file, 0.1, seed=1), model_file).collect()
-    assert len(found) == len(rows) and all(r["decoded"] == r["text"] for r in found)
+    texts = dict(rows)
+    assert len(found) == len(rows) and all(r["decoded"] == texts[r["doc_id"]] and r["lossless"] for r in found)
     first = {r["doc_id"]: r["ids"] for r in found}
     again = {r["doc_id"]: r["ids"] for r in encode_texts(docs, model_file, 0.1, seed=1).collect()}
     other = {r["doc_id"]: r["ids"] for r in encode_texts(docs, model_file, 0.1, seed=2).collect()}
