@@ -12,11 +12,11 @@ dictionaries have not seen, gives a probability.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,9 @@ LEAST_SURROUNDINGS, SHARE_OF_TEXTS = 3, 0.006
 TIMES_AS_COMMON = 10
 
 LEVEL = 3
+
+#: Parts the hash of a pair of words from that of the pair turned round.
+PAIR = np.uint64(0x9E3779B97F4A7C15)
 MARKS = ".,;:!?#$%&*()|\"'"
 
 
@@ -57,33 +60,51 @@ def _words(text: str) -> list[str]:
     return [word.strip(MARKS) for word in text.lower().split()]
 
 
-def toxic_wording(toxic: Iterable[str], ordinary: Iterable[str]) -> list[bytes]:
-    """Words and pairs of words that recur in several toxic texts, in changing surroundings, and are rarer in ordinary ones."""
-    toxic, ordinary = [_words(text) for text in toxic], [_words(text) for text in ordinary]
+def _phrases(words: list[str]) -> np.ndarray:
+    """Hashes of the words, then of the pairs of neighbouring words."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return np.concatenate([hashes, hashes[:-1] * PAIR + hashes[1:]])
+
+
+def _counted(found: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in some arrays, and how many of the arrays hold each."""
+    return np.unique(np.concatenate([np.empty(0, np.uint64), *map(np.unique, found)]), return_counts=True)
+
+
+def toxic_wording(toxic: list[str], ordinary: list[str]) -> list[bytes]:
+    """Words and pairs of words that recur in several toxic texts, in changing surroundings, and are rarer in ordinary ones.
+
+    Phrases are counted by their hashes. Their surroundings are looked at only
+    where several toxic texts hold them, so little more than the texts is held.
+    """
+    phrases, holders = _counted(_phrases(_words(text)) for text in toxic)
+    phrases, holders = phrases[holders > 1], holders[holders > 1]
+
+    def surroundings() -> Iterator[np.ndarray]:
+        """Each known phrase with the word before it."""
+        for text in toxic:
+            found = _phrases(_words(text))
+            n = (len(found) + 1) // 2
+            last = np.concatenate([[np.uint64(0)], found[:max(0, n - 1)]])[:n]
+            known = np.isin(found, phrases)
+            yield np.unique(np.column_stack([found, np.concatenate([last, last[:-1]])])[known], axis=0)
+
+    met = np.unique(np.concatenate([np.empty((0, 2), np.uint64), *surroundings()]), axis=0)
     least = max(LEAST_SURROUNDINGS, SHARE_OF_TEXTS * len(toxic))
-    holders = Counter(word for words in toxic for word in set(words))
-    frequent = {word for word, n in holders.items() if n > 1}
-
-    def phrases(words: list[str]) -> Iterator[tuple[str, str]]:
-        """Each frequent word, and each pair of them, with the word before it."""
-        for last, word, following in zip(["", *words], words, [*words[1:], ""]):
-            if word in frequent:
-                yield word, last
-                if following in frequent:
-                    yield f"{word} {following}", last
-
-    before, holders, found = defaultdict(set), Counter(), []
-    for words in toxic:
-        said = [*phrases(words)]
-        for phrase, last in said:
-            before[phrase].add(last)
-        holders.update({phrase for phrase, _ in said})
-        found += [phrase for phrase, _ in said]
-    known = {phrase for phrase, n in holders.items() if n > 1 and len(before[phrase]) >= least}
-    usual = Counter(phrase for words in ordinary for phrase in {phrase for phrase, _ in phrases(words)} & known)
-    chosen = {phrase for phrase in known
-              if holders[phrase] * len(ordinary) >= TIMES_AS_COMMON * usual[phrase] * len(toxic)}
-    return [f" {phrase} ".encode() for phrase in found if phrase in chosen]
+    changing = np.bincount(np.searchsorted(phrases, met[:, 0]), minlength=len(phrases)) >= least
+    phrases, holders = phrases[changing], holders[changing]
+    usual, times = _counted(found[np.isin(found, phrases)] for found in map(_phrases, map(_words, ordinary)))
+    usually = np.zeros(len(phrases), np.int64)
+    usually[np.searchsorted(phrases, usual)] = times
+    chosen = phrases[holders * len(ordinary) >= TIMES_AS_COMMON * usually * len(toxic)]
+
+    wording = []
+    for text in toxic:
+        words = _words(text)
+        for i in np.flatnonzero(np.isin(_phrases(words), chosen)).tolist():
+            phrase = words[i] if i < len(words) else " ".join(words[i - len(words):i - len(words) + 2])
+            wording.append(f" {phrase} ".encode())
+    return wording
 
 
 class ToxicityModel:
@@ -105,7 +126,7 @@ class ToxicityModel:
         self.weights = _logistic(self._standard(x), y, importance / importance.mean())
 
     def _train(self, ordinary: list[str], toxic: list[str]) -> None:
-        self.ordinary = _dictionary([w for text in ordinary for w in _windows(text)][:300_000], ORDINARY_BYTES)
+        self.ordinary = _dictionary([w for text in ordinary for w in _windows(text)], ORDINARY_BYTES)
         self.toxic = _dictionary(toxic_wording(toxic, ordinary), TOXIC_BYTES)
         self.__dict__.pop("compressors", None)
 
