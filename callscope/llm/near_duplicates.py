@@ -27,6 +27,7 @@ through the cluster.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 
@@ -192,6 +193,18 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc", "pivot"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """``df`` from a checkpoint, with the disk given back that earlier steps took.
+
+    Spark deletes the shuffle files of a step once its driver has collected the
+    step's objects, which it may put off until long after the last round.
+    """
+    stored = df.checkpoint()
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return stored
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, root`` for links ``a, b``: the smallest node that each node is connected to."""
     ends = F.explode(F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba", "aa", "bb"))))
@@ -212,7 +225,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``doc, pivot`` that are similar. Only the shingles of documents to be compared are shuffled."""
     pivot_sets = join_small(sets.toDF("pivot", "pivot_shingles"), pairs.select("pivot").distinct(), "pivot")
     compared = join_small(sets, pairs, "doc").join(pivot_sets, "pivot")
-    return compared.mapInArrow(_similar, "doc long, pivot long").checkpoint()
+    return _settled(compared.mapInArrow(_similar, "doc long, pivot long"))
 
 
 def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -273,7 +286,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     meets = shared.groupBy("doc").agg(F.sum("size").alias("meets"))
     nodes = single.drop("bands").join(meets, "doc").checkpoint()
     sets = join_small(texts, nodes.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
-        _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint()
+        _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"])
+    sets = _settled(sets)
 
     groups = nodes.select("doc", F.col("doc").alias("group"), "meets", "n")
     turn = 0
