@@ -32,7 +32,7 @@ HIDDEN = {"script", "style", "title", "noscript", "template", "svg", "iframe", "
 #: Elements that surround an article or interrupt it.
 ASIDE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset", "datalist"}
 
-#: Words in a class, id or role that tell the same of any element.
+#: Words that tell the same of any element whose class, id or role is made of them.
 ASIDE_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login",
@@ -41,6 +41,9 @@ ASIDE_NAMES = {
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 
+#: Words that a name may hold besides.
+PLACE_NAMES = {"area", "bar", "block", "bottom", "box", "container", "left", "list", "right", "section", "site", "top", "wrapper"}
+
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -56,38 +59,50 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 #: How strongly a tag counts against its part of the page, in words.
 TAG_COST = 3.0
 
+#: How many elements have weights of their own.
+MOST_ELEMENTS = 1000
+
+#: What tells that an element belongs to no article: its classes, id or role, or what kind of element it is.
+BY_NAME, BY_ELEMENT = 1, 2
+
 #: The share of an element's words that lie in articles, where no page tells, and the least that is believed.
 UNKNOWN, LEAST = 0.5, 0.1
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+def _aside(name: str, attributes: str, in_article: bool) -> int:
     if name in ASIDE or name == "header" and not in_article:
-        return True
+        return BY_ELEMENT
     if name in ("html", "body", "main", "article") or "=" not in attributes:
-        return False
+        return 0
     given = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found))).lower()
-    return not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", given))
+    parts = [set(re.split("[_-]+", x)) - PLACE_NAMES for x in given.split()]
+    return BY_NAME if any(x and x <= ASIDE_NAMES for x in parts) else 0
 
 
-def read_page(html: str) -> Iterator[tuple[str, str, bool, bool]]:
+def read_page(html: str) -> Iterator[tuple[str, str, int, bool]]:
     """The tags and texts of a page in order: ``(element, text, aside, in article)``.
 
-    A tag has an empty text. ``aside`` tells what belongs to no article.
+    A tag has an empty text. ``aside`` tells what belongs to no article, and
+    how that is known. The time taken is in proportion to the page, however
+    badly its tags match.
     """
-    open_tags: list[tuple[str, bool]] = []
-    aside, articles, at = 0, 0, 0
+    open_tags: list[tuple[str, int]] = []
+    names, kinds, endless = Counter(), [0, 0, 0], set()
+    at = 0
 
     def close(to: int) -> None:
-        nonlocal aside, articles
-        for name, was_aside in open_tags[to:]:
-            aside -= was_aside
-            articles -= name == "article"
+        for name, kind in open_tags[to:]:
+            names[name] -= 1
+            kinds[kind] -= 1
         del open_tags[to:]
 
+    def aside() -> int:
+        return BY_ELEMENT if kinds[BY_ELEMENT] else BY_NAME if kinds[BY_NAME] else 0
+
     while True:
         tag = TAG.search(html, at)
         if text := html[at:tag.start() if tag else len(html)]:
-            yield open_tags[-1][0] if open_tags else "body", text, aside > 0, articles > 0
+            yield open_tags[-1][0] if open_tags else "body", text, aside(), names["article"] > 0
         if not tag:
             return
         at = tag.end()
@@ -95,45 +110,43 @@ def read_page(html: str) -> Iterator[tuple[str, str, bool, bool]]:
             continue
         name = tag[2].lower()
         if tag[1]:
-            to = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if to is not None:
-                yield name, "", aside > 0, articles > 0
+            if names[name]:  # an end tag without a start is passed over
+                yield name, "", aside(), names["article"] > 0
+                to = len(open_tags) - 1
+                while open_tags[to][0] != name:
+                    to -= 1
                 close(to)
         elif name in HIDDEN and name != "head":
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
+            end = None if name in endless else re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
+            if end is None:
+                endless.add(name)
             at = end.end() if end else len(html) if name in ("script", "style") else at
         else:
-            if name == "article" and aside:  # an aside that nobody closed
+            if name == "article" and aside():  # an aside that nobody closed
                 close(next(i for i, x in enumerate(open_tags) if x[1]))
             if name not in VOID and not tag[3].endswith("/"):
                 if name in ("p", "li") and open_tags and open_tags[-1][0] == name:
                     close(len(open_tags) - 1)
-                odd = _is_aside(name, tag[3], articles > 0)
-                open_tags.append((name, odd))
-                aside += odd
-                articles += name == "article"
-            yield name, "", aside > 0, articles > 0
+                kind = _aside(name, tag[3], names["article"] > 0)
+                open_tags.append((name, kind))
+                names[name] += 1
+                kinds[kind] += 1
+            yield name, "", aside(), names["article"] > 0
 
 
 def article_blocks(html: str, weights: dict[str, float]) -> list[str]:
     """The blocks of text in the part of a page that scores highest."""
     events = list(read_page(html))
-    best = total = 0.0
-    start = first = last = 0
-    for i, (element, text, aside, _) in enumerate(events):
-        if aside:  # left out below, so it parts nothing, however long it is
-            continue
-        inside = weights.get(element, UNKNOWN)
-        if text:
-            total += len(text.split()) * inside
-        else:
-            total -= TAG_COST * (1 - inside)
-        if total <= 0:
-            total, start = 0.0, i + 1
-        elif total > best:
-            best, first, last = total, start, i + 1
+    # Names are not to be believed where all of the page's text would go by them.
+    least = BY_NAME if any(not aside and text.strip() for _, text, aside, _ in events) else BY_ELEMENT
+    events = [(element, text, aside >= least) for element, text, aside, _ in events]
+    first, last = best_part([
+        0.0 if aside  # left out below, so it parts nothing, however long it is
+        else len(text.split()) * weights.get(element, UNKNOWN) if text
+        else -TAG_COST * (1 - weights.get(element, UNKNOWN))
+        for element, text, aside in events])
     blocks, line = [], []
-    for element, text, aside, _ in events[first:last]:
+    for element, text, aside in events[first:last]:
         if text and not aside:
             line.append(text)
         elif element == "br":
@@ -145,11 +158,25 @@ def article_blocks(html: str, weights: dict[str, float]) -> list[str]:
     return [block for x in blocks if (block := " ".join(unescape(x).split()))]
 
 
+def best_part(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the run of scores with the highest sum, by one scan; the first of several, and none without a positive sum."""
+    best = total = 0.0
+    start = first = last = 0
+    for i, score in enumerate(scores):
+        total += score
+        if total <= 0:
+            total, start = 0.0, i + 1
+        elif total > best:
+            best, first, last = total, start, i + 1
+    return first, last
+
+
 def learn_weights(pages: DataFrame, html_column: str = "html") -> dict[str, float]:
     """For each element, the share of its words and tags that lie in articles.
 
-    Learned from pages with an ``article`` element. Only the elements named in
-    HTML are kept, so the result stays small; without such pages it is empty.
+    Learned from pages with an ``article`` element; without such pages it is
+    empty. Pages can name elements as they like, so the ``MOST_ELEMENTS`` with
+    the most words are kept and others count as unknown.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +184,7 @@ def learn_weights(pages: DataFrame, html_column: str = "html") -> dict[str, floa
         for batch in batches:
             for html in batch.column(0).to_pylist():
                 for element, text, _, in_article in read_page(html):
-                    if element not in ("article", "main") and len(element) <= 10:
+                    if element not in ("article", "main"):
                         (inside if in_article else outside)[element] += len(text.split()) + 1
         names = [*(inside | outside)]
         yield pa.RecordBatch.from_arrays(
@@ -167,7 +194,7 @@ def learn_weights(pages: DataFrame, html_column: str = "html") -> dict[str, floa
     marked = pages.select(html_column).where(F.lower(html_column).contains("<article"))
     counts = marked.mapInArrow(count, "element string, inside long, outside long").groupBy("element").agg(
         F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    top = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "element").limit(200)
+    top = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "element").limit(MOST_ELEMENTS)
     return {r["element"]: max(LEAST, (r["inside"] + 1) / (r["inside"] + r["outside"] + 2)) for r in top.collect()}
 
 

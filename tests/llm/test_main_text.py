@@ -1,4 +1,9 @@
-from callscope.llm.main_text import extract_main_text, learn_weights
+import time
+from itertools import combinations
+
+import numpy as np
+
+from callscope.llm.main_text import article_blocks, best_part, extract_main_text, learn_weights, read_page
 
 STORY = "<p>One two three four five six seven&nbsp;eight nine ten.</p>\n<p>Fish &amp; chips\n were <b>eaten</b> by all.<br>"
 PLAIN = "One two three four five six seven eight nine ten.\nFish & chips were eaten by all."
@@ -37,3 +42,29 @@ def test_weights_tell_articles_from_menus(spark, data_dir):
     assert weights["p"] > 0.9 > 0.2 > weights["li"]
     found = extract_main_text(pages, weights).collect()
     assert len(found) == pages.count() and all(r["n_chars"] == len(r["text"]) > 0 for r in found)
+
+
+def test_best_part_equals_all_parts_compared():
+    rng = np.random.default_rng(1)
+    for n in (0, 1, 5, 12, 12, 12, 30, 30):
+        scores = rng.integers(-5, 5, n).tolist()
+        sums = {(i, j): sum(scores[i:j]) for i, j in combinations(range(n + 1), 2)}
+        first, last = best_part(scores)
+        assert sum(scores[first:last]) == max([0, *sums.values()])
+
+
+def test_names_that_only_mention_an_aside_hide_no_article():
+    for name in ("id='content-sidebar-wrap'", "class='main has-sidebar'", "class='ad-free story'", "class=widget"):
+        page = f"<body><nav><a>Home</a></nav><div {name}>{STORY}</div></body>"
+        assert "\n".join(article_blocks(page, dict.fromkeys(("p", "b", "br", "div"), 0.95))) == PLAIN, name
+
+
+def test_time_grows_with_the_page_alone():
+    """Made-up pages with stray end tags, unclosed elements and unclosed hidden elements."""
+    for part in ("<b>x</i>", "<div>x</p>", "<title>x", "<svg>x</div>"):
+        took = []
+        for n in (10_000, 40_000):
+            start = time.process_time()
+            assert sum(1 for _ in read_page(part * n)) >= n
+            took.append(time.process_time() - start)
+        assert took[1] < 10 * took[0] + 0.1, part
