@@ -60,7 +60,8 @@ class WordEncoder(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         stem = word.rstrip(MARKS)
-        if stem != word and stem.isalpha():  # letters and marks never share a token
+        # Letters and marks never share a token. In lower case, some letters bring a combining sign, which is a mark.
+        if stem != word and unicodedata.normalize("NFC", stem).lower().isalpha():
             found = self[stem] + self[word[len(stem):]]
         elif (lower := unicodedata.normalize("NFC", word).lower()).isalpha() and "Σ" not in word:
             # A word by itself goes straight to its merges.

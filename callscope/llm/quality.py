@@ -39,7 +39,7 @@ class Places(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         kinds = ("x" if c.islower() else "X" if c.isupper() else "9" if c.isdigit() else c for c in word)
-        shape = "".join(kind for kind, _ in groupby(kinds))[:8]
+        shape = "".join(kind for kind, _ in groupby(kinds))
         self[word] = found = (xxhash.xxh32_intdigest(word) % WORDS) * SHAPES + xxhash.xxh32_intdigest(shape) % SHAPES
         return found
 

@@ -58,6 +58,15 @@ def test_remembered_words_give_the_tokenizer_s_ids(spark, data_dir, tokenizer_fi
         assert encoder.encode(text) == encoder.ids(text), text[:60]
 
 
+def test_letters_and_marks_of_any_kind_give_the_tokenizer_s_ids(tokenizer_file):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    rng = np.random.default_rng(3)
+    signs = [*"aZİıßΣςéǅ\u0301\u0307\u0308,.!?#)1²ª漢ŉ  "]
+    for text in ("".join(rng.choice(signs, 12)) for _ in range(3000)):
+        assert encoder.encode(text) == encoder.ids(text), text
+
+
 def test_lengths_are_packed_without_gaps_or_overlap():
     histogram = {4096: 3, 2000: 7, 1500: 5, 700: 11, 90: 400, 3: 50, 1: 9}
     spans, placed = defaultdict(list), Counter()
