@@ -71,6 +71,14 @@ def _counted(found: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.empty(0, np.uint64), *map(np.unique, found)]), return_counts=True)
 
 
+def _places(found: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each number stands in the sorted ``known`` ones, or -1."""
+    if not len(known):
+        return np.full(len(found), -1)
+    at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+    return np.where(known[at] == found, at, -1)
+
+
 def toxic_wording(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     """Words and pairs of words that recur in several toxic texts, in changing surroundings, and are rarer in ordinary ones.
 
@@ -81,19 +89,19 @@ def toxic_wording(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     phrases, holders = phrases[holders > 1], holders[holders > 1]
 
     def surroundings() -> Iterator[np.ndarray]:
-        """Each known phrase with the word before it."""
+        """The place of each known phrase with 40 bits of the word before it."""
         for text in toxic:
             found = _phrases(_words(text))
             n = (len(found) + 1) // 2
-            last = np.concatenate([[np.uint64(0)], found[:max(0, n - 1)]])[:n]
-            known = np.isin(found, phrases)
-            yield np.unique(np.column_stack([found, np.concatenate([last, last[:-1]])])[known], axis=0)
+            last = np.concatenate([np.zeros(1, np.uint64), found[:max(0, n - 1)]])[:n]
+            at = _places(found, phrases)
+            yield np.unique((at.astype(np.uint64) << np.uint64(40) | np.concatenate([last, last[:-1]]) >> np.uint64(24))[at >= 0])
 
-    met = np.unique(np.concatenate([np.empty((0, 2), np.uint64), *surroundings()]), axis=0)
+    met, _ = _counted(surroundings())
     least = max(LEAST_SURROUNDINGS, SHARE_OF_TEXTS * len(toxic))
-    changing = np.bincount(np.searchsorted(phrases, met[:, 0]), minlength=len(phrases)) >= least
+    changing = np.bincount((met >> np.uint64(40)).astype(np.int64), minlength=len(phrases)) >= least
     phrases, holders = phrases[changing], holders[changing]
-    usual, times = _counted(found[np.isin(found, phrases)] for found in map(_phrases, map(_words, ordinary)))
+    usual, times = _counted(found[_places(found, phrases) >= 0] for found in map(_phrases, map(_words, ordinary)))
     usually = np.zeros(len(phrases), np.int64)
     usually[np.searchsorted(phrases, usual)] = times
     chosen = phrases[holders * len(ordinary) >= TIMES_AS_COMMON * usually * len(toxic)]
@@ -101,7 +109,7 @@ def toxic_wording(toxic: list[str], ordinary: list[str]) -> list[bytes]:
     wording = []
     for text in toxic:
         words = _words(text)
-        for i in np.flatnonzero(np.isin(_phrases(words), chosen)).tolist():
+        for i in np.flatnonzero(_places(_phrases(words), chosen) >= 0).tolist():
             phrase = words[i] if i < len(words) else " ".join(words[i - len(words):i - len(words) + 2])
             wording.append(f" {phrase} ".encode())
     return wording
