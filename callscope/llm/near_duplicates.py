@@ -205,6 +205,12 @@ def _settled(df: DataFrame) -> DataFrame:
     return stored
 
 
+def _sets(texts: DataFrame, docs: DataFrame, unique: bool) -> DataFrame:
+    """The shingles of some documents. They are large, so they are dealt out anew only where identifiers repeat."""
+    sets = join_small(texts, docs, "doc_id").mapInArrow(_shingle_sets, "doc long, shingles binary")
+    return _settled(sets if unique else sets.dropDuplicates(["doc"]))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, root`` for links ``a, b``: the smallest node that each node is connected to."""
     ends = F.explode(F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba", "aa", "bb"))))
@@ -285,9 +291,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = buckets.join(sizes, "bucket").checkpoint()
     meets = shared.groupBy("doc").agg(F.sum("size").alias("meets"))
     nodes = single.drop("bands").join(meets, "doc").checkpoint()
-    sets = join_small(texts, nodes.select(F.col("doc").alias("doc_id")), "doc_id").mapInArrow(
-        _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"])
-    sets = _settled(sets)
+    unique = signed.groupBy("doc_id").count().where("count > 1").isEmpty()
+    sets = _sets(texts, nodes.select(F.col("doc").alias("doc_id")), unique)
 
     groups = nodes.select("doc", F.col("doc").alias("group"), "meets", "n")
     turn = 0
@@ -318,8 +323,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "doc", F.coalesce("group", "doc").alias("group"), "n").checkpoint()
     pairs = _pairs_between_groups(everyone, signed.select(F.col("doc_id").alias("doc"), "first"))
     compared = pairs.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct()
-    links = _links(pairs, join_small(texts, compared, "doc_id").mapInArrow(
-        _shingle_sets, "doc long, shingles binary").dropDuplicates(["doc"]).checkpoint())
+    links = _links(pairs, _sets(texts, compared, unique))
     groups = _joined(everyone, links)
     return members.join(groups.select("doc", "group"), "doc", "left").select(
         "doc_id", F.coalesce("group", "doc").alias("group_id"))
