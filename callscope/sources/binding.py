@@ -157,14 +157,15 @@ def enrich(parsed: DataFrame, stats: DataFrame) -> DataFrame:
     return df.select(*CALL_COLUMNS)
 
 
-def file_triage(landed: LandedExports, vocab: Vocabulary, bound: DataFrame) -> DataFrame:
+def file_triage(landed: LandedExports, vocab: Vocabulary, bound: DataFrame | None = None) -> DataFrame:
     """Per discovered file: status and how many lines load, fail or are quarantined.
 
-    One pass over the stored ``bound`` lines: a single per-file aggregation
-    carries every count, including both possible undated counts, and the file's
+    One pass over the ``bound`` lines, if these are stored already: a single
+    per-file aggregation carries every count, including both possible undated counts, and the file's
     layout decision picks one afterwards.
     """
     manifest = export_manifest(landed.export_files, vocab, keep_layout=True)
+    bound = bind_landed(landed, vocab, manifest) if bound is None else bound
     over = F.col("_overlong")
     per_file = bound.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
