@@ -15,7 +15,7 @@ one row per leaf after the first step, so no task ever gathers its copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAVES = 64
@@ -69,11 +69,5 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     All columns are kept as they are. Of rows that repeat an identifier, one stays.
     """
-    keep = text_groups(docs, id_column, text_column).where("kept").select(F.col("doc_id").alias("_keep")).distinct()
-    once = Window.partitionBy("_keep").orderBy("_keep")
-    return (
-        docs.join(keep, F.col(id_column) == F.col("_keep"))
-        .withColumn("_copy", F.row_number().over(once))
-        .where("_copy = 1")
-        .drop("_copy", "_keep")
-    )
+    keep = text_groups(docs, id_column, text_column).where("kept").select(F.col("doc_id").alias("_keep"))
+    return docs.join(keep, docs[id_column] == keep["_keep"], "left_semi").dropDuplicates([id_column])

@@ -20,9 +20,14 @@ similarity of 0.8 or more; groups are the connected components of the links.
 4. An exact join finds every link between different groups that is left. Two
    linked documents share one of the first shingles of each, in any order that is
    the same for all documents; with rare shingles first, few others share one.
-
-Only identifiers, hashes and the shingles of documents in shared buckets move
-through the cluster.
+   Most of these pairs share a passage only. Outlines of the two documents, a
+   fraction of their shingles' size, limit what they can have in common, so few
+   pairs are left to compare.
+
+Only identifiers, hashes, outlines and the shingles of documents to be compared
+move through the cluster. Similarities are computed from 32-bit hashes: in two
+texts of 1,000 words, different shingles look the same once in 4,000 pairs, which
+changes the similarity by 0.001.
 """
 
 from __future__ import annotations
@@ -34,7 +39,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.joins import join_small
@@ -61,6 +66,8 @@ SAMPLED_DOCUMENTS, COMMON_SHINGLES = 10_000, 200_000
 #: Rows of identifiers or shingles that are sent to every executor; more are joined by a shuffle.
 MOST_SENT = 1_000_000
 
+SIGNED = "doc_id long, same binary, n long, bands array<long>, first array<long>, outline binary"
+
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD],
                np.uint64)
 
@@ -140,23 +147,38 @@ def first_shingles(elements: np.ndarray, common: np.ndarray, counts: np.ndarray)
     return elements[np.argsort(count, kind="stable")[:size]]
 
 
+def outline(elements: np.ndarray) -> np.ndarray:
+    """How many shingles begin with each sequence of bits, two to four on average."""
+    bits = max(1, len(elements).bit_length() - 2)
+    return np.bincount((elements >> np.uint64(64 - bits)).astype(np.int64), minlength=2**bits).astype(np.uint8)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """False only for outlines of documents that are not similar."""
+    a, b = sorted((a.astype(np.int64), b.astype(np.int64)), key=len)
+    b = b.reshape(len(a), -1).sum(axis=1)
+    common = np.minimum(a, b).sum()
+    return common >= SIMILARITY * (a.sum() + b.sum() - common)
+
+
 def _signatures(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same, sizes, bands, first = [], [], [], []
+            same, sizes, bands, first, outlines = [], [], [], [], []
             for text in batch.column(1):
                 elements, weights = np.unique(shingles(text.as_py()), return_counts=True)
                 sizes.append(len(elements))
                 same.append(xxhash.xxh3_128_digest(elements.tobytes()))
                 first.append(first_shingles(elements, common, counts).view(np.int64))
+                outlines.append(outline(elements).tobytes())
                 if len(elements):
                     bands.append(band_hashes(signature(elements, weights.astype(float))))
                 else:
                     bands.append(np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64()))],
-                names=["doc_id", "same", "n", "bands", "first"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64())), pa.array(outlines, pa.binary())],
+                names=["doc_id", "same", "n", "bands", "first", "outline"])
 
     return sign
 
@@ -178,7 +200,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [np.unique(shingles(text.as_py())).tobytes() for text in batch.column(1)]
+        sets = [np.unique((shingles(text.as_py()) >> np.uint64(32)).astype(np.uint32)).tobytes() for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc", "shingles"])
 
 
@@ -186,13 +208,20 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for a, b in zip(batch.column("shingles"), batch.column("pivot_shingles")):
-            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+            a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
             fits = min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b))
             common = len(np.intersect1d(a, b, assume_unique=True)) if fits else 0
             keep.append(common >= SIMILARITY * (len(a) + len(b) - common))
         yield batch.select(["doc", "pivot"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keep = [may_be_similar(np.frombuffer(a.as_py(), np.uint8), np.frombuffer(b.as_py(), np.uint8))
+                for a, b in zip(batch.column("outline"), batch.column("pivot_outline"))]
+        yield batch.select(["doc", "pivot"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _settled(df: DataFrame) -> DataFrame:
     """``df`` from a checkpoint, with the disk given back that earlier steps took.
 
@@ -280,8 +309,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = texts.mapInArrow(
-        _signatures(*common_shingles(texts)), "doc_id long, same binary, n long, bands array<long>, first array<long>").checkpoint()
+    signed = texts.mapInArrow(_signatures(*common_shingles(texts)), SIGNED).checkpoint()
     same = signed.groupBy("same").agg(F.min("doc_id").alias("doc"))
     members = signed.select("doc_id", "same").join(same, "same").select("doc_id", "doc").distinct().checkpoint()
 
@@ -322,6 +350,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     everyone = single.select("doc", "n").join(groups.select("doc", "group"), "doc", "left").select(
         "doc", F.coalesce("group", "doc").alias("group"), "n").checkpoint()
     pairs = _pairs_between_groups(everyone, signed.select(F.col("doc_id").alias("doc"), "first"))
+    outlines = signed.select(F.col("doc_id").alias("doc"), "outline").dropDuplicates(["doc"])
+    pairs = pairs.join(outlines, "doc").join(outlines.toDF("pivot", "pivot_outline"), "pivot").mapInArrow(
+        _possible, "doc long, pivot long").checkpoint()
     compared = pairs.select(F.explode(F.array("doc", "pivot")).alias("doc_id")).distinct()
     links = _links(pairs, _sets(texts, compared, unique))
     groups = _joined(everyone, links)
@@ -335,10 +366,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     All columns are kept as they are. Of rows that repeat an identifier, one stays.
     """
     keep = near_duplicate_groups(docs).where("doc_id = group_id").select(F.col("doc_id").alias("_keep"))
-    once = Window.partitionBy("_keep").orderBy("_keep")
-    return (
-        docs.join(keep, F.col("doc_id") == F.col("_keep"))
-        .withColumn("_copy", F.row_number().over(once))
-        .where("_copy = 1")
-        .drop("_copy", "_keep")
-    )
+    return docs.join(keep, docs["doc_id"] == keep["_keep"], "left_semi").dropDuplicates(["doc_id"])

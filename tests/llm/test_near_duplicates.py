@@ -3,7 +3,9 @@ from itertools import combinations
 
 import numpy as np
 
-from callscope.llm.near_duplicates import connected, drop_near_duplicates, near_duplicate_groups, shingles, signature
+from callscope.llm.exact_duplicates import drop_exact_duplicates
+from callscope.llm.near_duplicates import (connected, drop_near_duplicates, may_be_similar, near_duplicate_groups, outline, shingles,
+                                           signature)
 
 
 def brute_force(texts):
@@ -87,3 +89,26 @@ def test_repeated_lines_do_not_hide_copies(spark):
         words = [f"d{i}w{k}" for k in range(300)]
         texts += [" ".join(words), " ".join(words + 20 * words[:20])]
     assert groups_of(spark, texts) == {i: i - i % 2 for i in range(120)}
+
+
+def test_outlines_never_rule_out_similar_documents():
+    rng = np.random.default_rng(3)
+    ruled_out = 0
+    for size in (1, 2, 5, 60, 1000, 5000):
+        for share in (0, 0.5, 0.8, 0.89, 0.9, 1):
+            a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64) * np.uint64(2))
+            own = rng.integers(0, 2**63, size - int(share * len(a))).astype(np.uint64) * np.uint64(2)
+            b = np.unique(np.concatenate([a[:int(share * len(a))], own]))
+            common = len(np.intersect1d(a, b))
+            possible = may_be_similar(outline(a), outline(b))
+            assert possible or common < 0.8 * (len(a) + len(b) - common)
+            ruled_out += not possible
+    assert ruled_out >= 4
+    assert may_be_similar(outline(a[:0]), outline(a[:0]))
+
+
+def test_rows_that_stay_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", 5, "x"), (2, "a b c", 6, "y"), (3, None, 7, None)],
+                                 "doc_id long, text string, _keep long, _copy string")
+    for drop in (drop_near_duplicates, drop_exact_duplicates):
+        assert sorted(map(tuple, drop(docs).collect())) == [(1, "a b c", 5, "x"), (3, None, 7, None)]
