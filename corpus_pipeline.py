@@ -21,16 +21,22 @@ from callscope.sources.store import shared_folder
 SURE = 0.7
 
 
+def _scored(docs: DataFrame, model, keep) -> DataFrame:
+    """The documents whose score ``keep`` accepts. The score's name is longer than that of any column."""
+    score = "_" * (1 + max(map(len, docs.columns)))
+    return toxicity.score_texts(docs, model, score).where(keep(F.col(score))).drop(score)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that are not toxic, by a model learned from the folder's labels."""
     model = toxicity.learn_toxicity(docs, jobs.table(spark, folder, "labels"))
-    return toxicity.score_texts(docs, model, "_toxic").where(F.col("_toxic") < SURE).drop("_toxic")
+    return _scored(docs, model, lambda toxic: toxic < SURE)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that are not of poor quality, by a model learned from the folder's labels."""
     model = quality.learn_quality(docs, jobs.table(spark, folder, "labels"))
-    return toxicity.score_texts(docs, model, "_good").where(F.col("_good") > 1 - SURE).drop("_good")
+    return _scored(docs, model, lambda good: good > 1 - SURE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
