@@ -4,11 +4,15 @@ Each job takes a ``SparkSession`` and the folder holding the landed tables
 (``export_files``, ``call_records``, ``dialer_vocabulary`` as Parquet) and
 returns a lazy DataFrame. Reports read the enriched call table from the store
 (see ``sources.store``), building it on first use.
+
+To report on a period, some campaigns or some area codes only, pass
+``open_folder(spark, folder).chosen(...)`` in place of the folder.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +92,16 @@ class CallData:
         self._defined = None
         return self._calls
 
+    def chosen(self, start=None, end=None, campaigns=(), ddds=()) -> CallData:
+        """The calls of a period, of some campaigns and of some area codes; every report takes them in place of a folder.
+
+        Whether the label is defined is decided on these calls alone. What is
+        not given is not filtered; undated calls are left out.
+        """
+        choice = (self.fingerprint, str(start), str(end), sorted(campaigns), sorted(ddds))
+        key = hashlib.sha256(repr(choice).encode()).hexdigest()
+        return replace(self, fingerprint=key, _calls=_filter_calls(self.calls(), start, end, campaigns, ddds), _defined=None)
+
     def label_is_defined(self) -> bool:
         """Whether the positive label is defined over the dated stored calls."""
         if self._defined is None:
@@ -103,8 +117,10 @@ class CallData:
 _OPENED: dict[tuple, CallData] = {}
 
 
-def open_folder(spark: SparkSession, folder: str) -> CallData:
+def open_folder(spark: SparkSession, folder: str | CallData) -> CallData:
     """Open a landing folder; reuses the opened state while its files are unchanged."""
+    if isinstance(folder, CallData):
+        return folder
     folder = folder.rstrip("/")
     paths = [f"{folder}/{t}.parquet" for t in ("export_files", "call_records", "dialer_vocabulary")]
     fp = input_fingerprint(spark, paths)
@@ -482,7 +498,7 @@ def call_outcome_scores(spark, folder):
 # ---- pages --------------------------------------------------------------------------------------
 
 def campaign_page(spark, folder):
-    """The whole campaign page over the default period (every dated call)."""
+    """The whole campaign page; without a choice of calls, over every dated one."""
     d = open_folder(spark, folder)
     return P.campaign_page(d.calls(), d.vocab, defined=d.label_is_defined())
 
@@ -496,7 +512,8 @@ def filtered_reports(spark, folder, start="2026-01-05", end="2026-01-30", campai
 
 def campaign_funnel(spark, folder):
     """Per campaign and day, how many calls reached each stage."""
-    return C.campaign_funnel(_labelled(spark, folder), spark.read.parquet(f"{folder}/stage_terms.parquet"))
+    d = open_folder(spark, folder)
+    return C.campaign_funnel(d.labelled(), spark.read.parquet(f"{d.folder}/stage_terms.parquet"))
 
 
 def redial_yield(spark, folder):
@@ -507,8 +524,6 @@ def redial_yield(spark, folder):
 # ---- incremental and streaming loads ------------------------------------------------------------
 
 def _folder_key(folder: str) -> str:
-    import hashlib
-
     return hashlib.sha256(f"{FORMAT_VERSION}|{folder}".encode()).hexdigest()[:24]
 
 
