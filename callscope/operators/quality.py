@@ -100,18 +100,27 @@ def _with_phone(labelled: DataFrame) -> DataFrame:
 def repeat_dialed_numbers(labelled: DataFrame) -> DataFrame:
     """Numbers dialled at least twice: attempts, days, first/last call, outcomes.
 
-    One aggregation per number; its distinct campaigns are at most the four
-    campaigns, so the gathered set stays small even for a very hot number.
+    Calls are first counted by number, day and campaign, in hash tables; only
+    these counts are gathered into each number's list of campaigns.
     """
-    return (
+    counted = (
         _with_phone(labelled)
-        .groupBy("telefone")
+        .groupBy("telefone", "data_ligacao_data", "campanha")
         .agg(
-            F.count(F.lit(1)).alias("n_calls"),
-            F.count_distinct("data_ligacao_data").alias("n_dias"),
-            F.min("data_ligacao_datetime").alias("primeira"),
-            F.max("data_ligacao_datetime").alias("ultima"),
-            F.sum("y").cast("bigint").alias("n_positivas"),
+            F.count(F.lit(1)).alias("_n"),
+            F.min("data_ligacao_datetime").alias("_first"),
+            F.max("data_ligacao_datetime").alias("_last"),
+            F.sum("y").alias("_pos"),
+        )
+    )
+    return (
+        counted.groupBy("telefone")
+        .agg(
+            F.sum("_n").alias("n_calls"),
+            F.size(F.collect_set("data_ligacao_data")).cast("bigint").alias("n_dias"),
+            F.min("_first").alias("primeira"),
+            F.max("_last").alias("ultima"),
+            F.sum("_pos").cast("bigint").alias("n_positivas"),
             F.array_sort(F.collect_set("campanha")).alias("campanhas"),
         )
         .where(F.col("n_calls") >= 2)
@@ -123,7 +132,7 @@ def attempts_to_first_positive(labelled: DataFrame) -> DataFrame:
 
     Calls are first combined to one row per (number, call time) with their
     count and positive count, a partial aggregation that also folds repeated
-    landings. The first positive time per number is then joined back on the
+    landings; it is stored, so the calls are read once. The first positive time per number is then joined back on the
     number; that side has one row per number, so adaptive execution can split
     a hot number's partition. Calls at the first positive instant are not
     counted as earlier.
@@ -132,6 +141,7 @@ def attempts_to_first_positive(labelled: DataFrame) -> DataFrame:
         _with_phone(labelled)
         .groupBy("telefone", "data_ligacao_datetime")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("y").alias("_pos"), F.count("y").alias("_ny"))
+        .checkpoint()
     )
     first = per_instant.groupBy("telefone").agg(
         F.sum("_n").cast("bigint").alias("n_calls"),

@@ -88,6 +88,10 @@ KEY_COLUMNS = {"data_ligacao_data": "date", "hora_ligacao": "int", "campanha": "
                "operador": "string", "tabulacao": "string"}
 
 
+#: What the reports read of the labelled calls.
+REPORTED = ("campanha", "ddd", "data_ligacao_data", "hora_ligacao", "tabulacao", "operador", "y", "nao_classificada", "follow_up")
+
+
 def _measures(name: str, report: DataFrame) -> DataFrame:
     """One row per row and measure of a report."""
     keys = REPORT_KEYS[name]
@@ -110,7 +114,7 @@ def filtered_reports(calls: DataFrame, vocab: Vocabulary, start=None, end=None,
     The label is decided on the chosen calls, so a choice without positive
     calls has no rates. One row per report row and measure.
     """
-    labelled = with_labels(filter_calls(calls, start, end, campaigns, ddds), vocab).checkpoint()
+    labelled = with_labels(filter_calls(calls, start, end, campaigns, ddds), vocab).select(*REPORTED).checkpoint()
     sections = campaign_sections(C.call_summary(labelled).checkpoint(), sorted(vocab.campaigns), start, end)
     sections["area_campaign_rate"] = C.area_campaign_rate(labelled)
     sections["agent_page"] = agent_page(agent_scorecard(labelled))
