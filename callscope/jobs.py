@@ -21,7 +21,9 @@ from callscope.functions.vocabulary import Vocabulary, read_vocabulary
 from callscope.operators import agents as A
 from callscope.operators import approx as X
 from callscope.operators import campaigns as C
+from callscope.operators import consolidation as K
 from callscope.operators import dedup as D
+from callscope.operators import dialing as N
 from callscope.operators import insights as I
 from callscope.operators import model as M
 from callscope.operators import quality as Q
@@ -350,6 +352,11 @@ def daily_anomalies_by_campaign(spark, folder):
     return I.daily_anomalies_by_campaign(_labelled(spark, folder))
 
 
+def anomaly_causes(spark, folder):
+    """What moved the positive rate of each anomalous day."""
+    return I.anomaly_causes(_labelled(spark, folder))
+
+
 def period_summary(spark, folder, start=SUMMARY_START, end=SUMMARY_END):
     d = open_folder(spark, folder)
     period = filter_period(d.calls(), start, end)
@@ -393,6 +400,12 @@ def agent_login_variants(spark, folder):
     return A.agent_login_variants(_labelled(spark, folder))
 
 
+def agent_shift_handover(spark, folder):
+    """Calls that agents left unclassified, by day and shift."""
+    d = open_folder(spark, folder)
+    return K.agent_shift_handover(consolidated_calls(spark, d), d.vocab)
+
+
 # ---- quality audits -----------------------------------------------------------------------------
 
 def disposition_vocabulary_audit(spark, folder):
@@ -425,6 +438,16 @@ def callback_queue(spark, folder):
     return Q.callback_queue(calls, d.vocab.campaigns, C.best_time_to_call_by_campaign(calls))
 
 
+def follow_up_conversion(spark, folder):
+    """How many promised follow-ups are called again and succeed."""
+    return N.follow_up_conversion(_labelled(spark, folder))
+
+
+def dial_plan(spark, folder, day=N.PLANNED_DAY):
+    """Whom to dial on a day, and at what hour, learnt from the calls before it."""
+    return N.dial_plan(_labelled(spark, folder), day)
+
+
 def attempts_to_first_positive(spark, folder):
     return Q.attempts_to_first_positive(_labelled(spark, folder))
 
@@ -436,6 +459,13 @@ def deduplicated_calls(spark, folder):
     return TableStore(spark).materialize(dedup, "deduplicated_calls", d.fingerprint)
 
 
+def consolidated_calls(spark, folder):
+    """All versions of each call merged into one record, written to the store and read back."""
+    d = open_folder(spark, folder)
+    merged = K.consolidated_calls(d.calls(), d.manifest())
+    return TableStore(spark).materialize(merged, "consolidated_calls", d.fingerprint)
+
+
 def duplicate_call_report(spark, folder):
     d = open_folder(spark, folder)
     return D.duplicate_call_report(d.calls(), d.manifest())

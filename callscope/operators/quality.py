@@ -92,7 +92,8 @@ def export_arrival_lag(calls: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _with_phone(labelled: DataFrame) -> DataFrame:
+def with_phone(labelled: DataFrame) -> DataFrame:
+    """Add ``telefone``, the comparable phone number, and leave out calls without one."""
     return labelled.withColumn("telefone", phone_key(F.col("numero"))).where(
         F.col("telefone").isNotNull() & (F.col("telefone") != ""))
 
@@ -104,7 +105,7 @@ def repeat_dialed_numbers(labelled: DataFrame) -> DataFrame:
     these counts are gathered into each number's list of campaigns.
     """
     counted = (
-        _with_phone(labelled)
+        with_phone(labelled)
         .groupBy("telefone", "data_ligacao_data", "campanha")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -138,7 +139,7 @@ def attempts_to_first_positive(labelled: DataFrame) -> DataFrame:
     counted as earlier.
     """
     per_instant = (
-        _with_phone(labelled)
+        with_phone(labelled)
         .groupBy("telefone", "data_ligacao_datetime")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum("y").alias("_pos"), F.count("y").alias("_ny"))
         .checkpoint()
@@ -175,7 +176,7 @@ def mailing_exhaustion(labelled: DataFrame) -> DataFrame:
     partial, so a hot number or list is combined before each shuffle.
     """
     per_number = (
-        _with_phone(labelled.where(F.col("mailing").isNotNull()))
+        with_phone(labelled.where(F.col("mailing").isNotNull()))
         .groupBy("campanha", "mailing", "telefone")
         .agg(
             F.count(F.lit(1)).alias("_n"),
@@ -200,7 +201,7 @@ def redial_yield(labelled: DataFrame) -> DataFrame:
     ever sorted together.
     """
     attempts = (
-        _with_phone(labelled.where(F.col("y").isNotNull() & F.col("data_ligacao_datetime").isNotNull()))
+        with_phone(labelled.where(F.col("y").isNotNull() & F.col("data_ligacao_datetime").isNotNull()))
         .groupBy("telefone", "data_ligacao_datetime")
         .agg(F.max("y").alias("_positive"))
     )
@@ -227,7 +228,7 @@ def mailing_overlap(labelled: DataFrame) -> DataFrame:
     each number.
     """
     lista = F.upper(strip_ws(F.col("mailing")))
-    on_lists = _with_phone(labelled).select("telefone", lista.alias("lista")).where("lista != ''").distinct().checkpoint()
+    on_lists = with_phone(labelled).select("telefone", lista.alias("lista")).where("lista != ''").distinct().checkpoint()
     sizes = on_lists.groupBy("lista").agg(F.count(F.lit(1)).alias("n"))
     alike = on_lists.groupBy("telefone").agg(F.sort_array(F.collect_set("lista")).alias("listas")).where(
         F.size("listas") > 1).groupBy("listas").agg(F.count(F.lit(1)).alias("n"))
@@ -255,7 +256,7 @@ def callback_queue(labelled: DataFrame, campaigns: tuple[str, ...], best_hours:
     packed = second * base + F.when(F.col("follow_up"), base - place).otherwise(0)
     last_day = labelled.agg(F.max("data_ligacao_data")).scalar()
     queue = (
-        _with_phone(labelled).groupBy("telefone")
+        with_phone(labelled).groupBy("telefone")
         .agg(F.count(F.lit(1)).alias("n_calls"), F.max("data_ligacao_datetime").alias("ultima"),
              F.pmod(F.max(packed), F.lit(base)).alias("_follow_up"))
         .where("_follow_up > 0")

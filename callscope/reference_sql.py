@@ -506,3 +506,60 @@ REFERENCE_SQL["daily_rate_revisions"] = _with(
     "data_chegada = max(data_chegada) OVER (PARTITION BY data_ligacao_data) AS definitiva FROM ("
     "SELECT data_ligacao_data, CAST(modified_at AS DATE) AS data_chegada, count(*) AS n_novas, sum(y) AS p "
     "FROM labelled GROUP BY ALL) WINDOW w AS (PARTITION BY data_ligacao_data ORDER BY data_chegada)")
+
+_MERGED = ("operador", "mailing", "texto_integracao", "finalizado", "status", "classificacao", "subclassificacao")
+_CONSOLIDATED = (
+    _PHONES.replace("FROM labelled", "FROM calls") + ",\n"
+    "merged AS (SELECT max((modified_at, file_id, line_no)) AS k, campanha, tel AS telefone, data_ligacao_datetime, "
+    + ", ".join(f"arg_max({c}, (modified_at, file_id, line_no)) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _MERGED)
+    + ", count(DISTINCT (file_id, line_no)) AS n_versoes, count(DISTINCT subclassificacao) > 1 AS corrigida "
+    "FROM (SELECT *, nullif(telefone, '') AS tel FROM phones) "
+    "GROUP BY campanha, tel, data_ligacao_datetime, "
+    "CASE WHEN tel IS NULL OR data_ligacao_datetime IS NULL THEN (file_id, line_no) END),\n"
+    "consolidated AS (SELECT k[2] AS file_id, k[3] AS line_no, * EXCLUDE (k) FROM merged)\n"
+)
+
+REFERENCE_SQL["consolidated_calls"] = f"WITH {CALLS_CTE},\n" + _CONSOLIDATED + "SELECT * FROM consolidated"
+
+REFERENCE_SQL["agent_shift_handover"] = (
+    f"WITH {CALLS_CTE},\n" + _CONSOLIDATED +
+    "SELECT operador, CAST(data_ligacao_datetime AS DATE) AS data_ligacao_data, "
+    "CASE WHEN hour(data_ligacao_datetime) BETWEEN 8 AND 11 THEN 'Manhã (8-11)' "
+    "WHEN hour(data_ligacao_datetime) BETWEEN 12 AND 17 THEN 'Tarde (12-17)' ELSE 'Fora do expediente' END AS faixa_horaria, "
+    "file_id, line_no, campanha, telefone, data_ligacao_datetime, "
+    "count(*) OVER (PARTITION BY operador, CAST(data_ligacao_datetime AS DATE), faixa_horaria) AS n_pendentes "
+    "FROM consolidated WHERE operador IS NOT NULL AND data_ligacao_datetime IS NOT NULL AND ("
+    f"subclassificacao IS NULL OR {_strip('subclassificacao')} = '' OR upper({_strip('subclassificacao')}) IN ("
+    "SELECT term FROM dialer_vocabulary WHERE kind = 'unclassified'))"
+)
+
+REFERENCE_SQL["follow_up_conversion"] = (
+    f"WITH {CALLS_CTE},\n" + _PHONES + ",\n"
+    f"promised AS (SELECT telefone, data_ligacao_datetime AS em, upper({_strip('tabulacao')}) AS promessa, ddd FROM phones "
+    "WHERE telefone <> '' AND follow_up AND y IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY telefone ORDER BY em, promessa, ddd) = 1),\n"
+    "answered AS (SELECT p.telefone, any_value(p.ddd) AS ddd, any_value(p.promessa) AS promessa, count(c.telefone) > 0 AS rediscada, "
+    "min(CAST(c.data_ligacao_datetime AS DATE)) FILTER (WHERE c.y = 1 AND NOT c.follow_up) - CAST(any_value(p.em) AS DATE) AS dias "
+    "FROM promised p LEFT JOIN phones c ON c.telefone = p.telefone AND c.data_ligacao_datetime > p.em GROUP BY p.telefone)\n"
+    "SELECT ddd, promessa, count(*) AS n_promessas, count(*) FILTER (WHERE rediscada) AS n_rediscadas, count(dias) AS n_convertidas, "
+    f"{_r1(_pct('count(dias)', 'count(*)'))} AS taxa_conversao, avg(dias) AS dias_medios FROM answered GROUP BY ddd, promessa"
+)
+
+REFERENCE_SQL["anomaly_causes"] = (
+    f"WITH {CALLS_CTE},\n"
+    "daily AS (SELECT data_ligacao_data, count(*) AS n, sum(y) AS p, sum(y) / count(*) AS r FROM labelled GROUP BY ALL),\n"
+    "odd AS (SELECT * FROM daily WHERE (SELECT count(r) >= 5 AND stddev_samp(r) > 0 FROM daily) "
+    "AND abs(r - (SELECT avg(r) FROM daily)) > 1.5 * (SELECT stddev_samp(r) FROM daily)),\n"
+    "long AS (" + " UNION ALL ".join(
+        f"SELECT data_ligacao_data, '{c}' AS dimensao, CAST({c} AS VARCHAR) AS valor, y FROM labelled"
+        for c in ("campanha", "ddd", "operador", "hora_ligacao")) + "),\n"
+    "per_value AS (SELECT dimensao, valor, count(*) AS n, avg(y) AS q FROM long GROUP BY ALL),\n"
+    "whole AS (SELECT count(*) AS n, avg(y) AS q FROM labelled),\n"
+    "here AS (SELECT o.data_ligacao_data, o.n AS day_n, v.dimensao, v.valor, v.n, v.q, "
+    "count(l.dimensao) AS n_calls, coalesce(sum(l.y), 0)::BIGINT AS positivas FROM odd o CROSS JOIN per_value v "
+    "LEFT JOIN long l ON l.data_ligacao_data = o.data_ligacao_data AND l.dimensao = v.dimensao "
+    "AND l.valor IS NOT DISTINCT FROM v.valor GROUP BY ALL)\n"
+    "SELECT data_ligacao_data, dimensao, valor, n_calls, positivas, "
+    "round(100 * (positivas - n_calls * here.q) / day_n, 6) AS efeito_taxa, "
+    "round(100 * (n_calls / day_n - here.n / whole.n) * (here.q - whole.q), 6) AS efeito_mistura FROM here, whole"
+)
