@@ -71,9 +71,9 @@ def dial_plan(labelled: DataFrame, day: dt.date = PLANNED_DAY) -> DataFrame:
     Only counts for each area code and hour reach Spark's driver, about a
     thousand at most.
     """
-    before, _ = split(with_phone(labelled.where(F.col("y").isNotNull())), day)
-    before = before.withColumn("area", F.substring("telefone", 1, 2))
-    taught = join_small(business_hours(before), files_with_outcomes(before), "file_id", "left_semi", salt=F.col("line_no"))
+    earlier, _ = split(labelled, day)
+    before = with_phone(earlier.where(F.col("y").isNotNull())).withColumn("area", F.substring("telefone", 1, 2))
+    taught = join_small(business_hours(before), files_with_outcomes(earlier), "file_id", "left_semi", salt=F.col("line_no"))
     counts = taught.groupBy("area", "hora_ligacao").agg(F.sum("y").alias("p"), F.count(F.lit(1)).alias("n")).collect()
 
     def log_odds(rows, rate, prior):
