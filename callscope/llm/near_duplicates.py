@@ -20,9 +20,10 @@ similarity of 0.8 or more; groups are the connected components of the links.
 4. An exact join finds every link between different groups that is left. Two
    linked documents share one of the first shingles of each, in any order that is
    the same for all documents; with rare shingles first, few others share one.
-   Most of these pairs share a passage only. Outlines of the two documents, a
-   fraction of their shingles' size, limit what they can have in common, so few
-   pairs are left to compare.
+   Most of these pairs share a passage only. The join leaves them out by the parities
+   of the two documents, a few bytes that tell how many shingles they differ in at
+   least. Outlines, a fraction of the shingles' size, do the same for long documents,
+   so few pairs are left to compare.
 
 Only identifiers, hashes, outlines and the shingles of documents to be compared
 move through the cluster. Similarities are computed from 32-bit hashes: in two
@@ -39,7 +40,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callscope.functions.joins import join_small
@@ -63,10 +64,10 @@ PIVOTS = 8
 #: decide which shingles come first, never which links are found.
 SAMPLED_DOCUMENTS, COMMON_SHINGLES = 10_000, 200_000
 
-#: Rows of identifiers or shingles that are sent to every executor; more are joined by a shuffle.
-MOST_SENT = 1_000_000
+#: 64-bit numbers in a document's parity.
+PARITY = 8
 
-SIGNED = "doc_id long, same binary, n long, bands array<long>, first array<long>, outline binary"
+SIGNED = "doc_id long, same binary, n long, bands array<long>, first array<long>, parity array<long>, outline binary"
 
 ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD],
                np.uint64)
@@ -147,6 +148,22 @@ def first_shingles(elements: np.ndarray, common: np.ndarray, counts: np.ndarray)
     return elements[np.argsort(count, kind="stable")[:size]]
 
 
+def parity(elements: np.ndarray) -> np.ndarray:
+    """For each of some values of their last bits, whether the number of shingles is odd."""
+    bits = 64 * PARITY
+    odd = np.bincount((elements % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def near_parity(a: Column, b: Column, size: Column) -> Column:
+    """False only for parities of documents that are not similar; ``size`` is the sum of their sizes.
+
+    Each bit in which parities differ takes a shingle that only one document has.
+    """
+    differ = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(PARITY)), F.lit(0))
+    return (1 + SIMILARITY) * differ <= (1 - SIMILARITY) * size + 1e-6
+
+
 def outline(elements: np.ndarray) -> np.ndarray:
     """How many shingles begin with each sequence of bits, two to four on average."""
     bits = max(1, len(elements).bit_length() - 2)
@@ -164,12 +181,13 @@ def may_be_similar(a: np.ndarray, b: np.ndarray) -> bool:
 def _signatures(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            same, sizes, bands, first, outlines = [], [], [], [], []
+            same, sizes, bands, first, parities, outlines = [], [], [], [], [], []
             for text in batch.column(1):
                 elements, weights = np.unique(shingles(text.as_py()), return_counts=True)
                 sizes.append(len(elements))
                 same.append(xxhash.xxh3_128_digest(elements.tobytes()))
                 first.append(first_shingles(elements, common, counts).view(np.int64))
+                parities.append(parity(elements))
                 outlines.append(outline(elements).tobytes())
                 if len(elements):
                     bands.append(band_hashes(signature(elements, weights.astype(float))))
@@ -177,8 +195,8 @@ def _signatures(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa
                     bands.append(np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(first, pa.list_(pa.int64())), pa.array(outlines, pa.binary())],
-                names=["doc_id", "same", "n", "bands", "first", "outline"])
+                 *(pa.array(x, pa.list_(pa.int64())) for x in (bands, first, parities)), pa.array(outlines, pa.binary())],
+                names=["doc_id", "same", "n", "bands", "first", "parity", "outline"])
 
     return sign
 
@@ -276,27 +294,27 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
 def _pairs_between_groups(groups: DataFrame, first: DataFrame) -> DataFrame:
     """All pairs ``doc, pivot`` of different groups that can be similar.
 
-    ``groups`` has ``doc, group, n``, and ``first`` the first shingles of these and other documents.
+    ``groups`` has ``doc, group, n, parity``, and ``first`` the first shingles of these documents.
     """
     members = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
     sized = groups.join(members, "group").checkpoint()
-    # Identifiers are small, so they are sent to the shingles as long as they fit.
-    placed = join_small(first, sized.select("doc"), "doc", max_rows=MOST_SENT).select(
-        "doc", F.posexplode("first").alias("at", "shingle"))
-    shared = placed.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1").select("shingle").checkpoint()
-    met = join_small(join_small(placed, shared, "shingle", max_rows=MOST_SENT), sized, "doc", max_rows=MOST_SENT).checkpoint()
+    # Shingles are dealt out once, to be counted and kept where they lie. Most are in one document only.
+    here = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    shared = first.select("doc", F.posexplode("first").alias("at", "shingle")).withColumn("docs", here).where("docs > 1")
+    met = join_small(shared.drop("docs"), sized, "doc").checkpoint()
     # Of the largest group at a shingle, no two documents are paired; all others meet everyone outside their group.
     largest = met.groupBy("shingle").agg(
         F.min("group").alias("least"), F.max("group").alias("most"), F.max_by("group", F.struct("members", "group")).alias("largest"),
     ).where("least != most").select("shingle", "largest").checkpoint()
     met = join_small(met, largest, "shingle").withColumn("left", F.col("n") - F.col("at")).drop("members", "at")
     others = met.where("group != largest").drop("largest")
-    pivots = met.select("shingle", "largest", *(F.col(c).alias(f"pivot_{c}") for c in ("doc", "group", "n", "left")))
+    pivots = met.select("shingle", "largest", *(F.col(c).alias(f"pivot_{c}") for c in ("doc", "group", "n", "left", "parity")))
     # What two documents share begins at the first shingle that they share, so no more than the rest can be common.
     fits = (F.least("n", "pivot_n") >= SIMILARITY * F.greatest("n", "pivot_n")) & (
         (1 + SIMILARITY) * F.least("left", "pivot_left") + 1e-6 >= SIMILARITY * (F.col("n") + F.col("pivot_n")))
     once = (F.col("pivot_group") == F.col("largest")) | (F.col("doc") < F.col("pivot_doc"))
-    return others.join(pivots, "shingle").where((F.col("group") != F.col("pivot_group")) & once & fits).select(
+    near = near_parity(F.col("parity"), F.col("pivot_parity"), F.col("n") + F.col("pivot_n"))
+    return others.join(pivots, "shingle").where((F.col("group") != F.col("pivot_group")) & once & fits & near).select(
         "doc", F.col("pivot_doc").alias("pivot")).distinct().checkpoint()
 
 
@@ -313,12 +331,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same = signed.groupBy("same").agg(F.min("doc_id").alias("doc"))
     members = signed.select("doc_id", "same").join(same, "same").select("doc_id", "doc").distinct().checkpoint()
 
-    single = signed.join(same, "same").where("doc_id = doc").select("doc", "n", "bands").dropDuplicates(["doc"])
+    single = signed.join(same, "same").where("doc_id = doc").select("doc", "n", "bands", "parity").dropDuplicates(["doc"])
     buckets = single.select("doc", F.explode(F.array_distinct("bands")).alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = buckets.join(sizes, "bucket").checkpoint()
     meets = shared.groupBy("doc").agg(F.sum("size").alias("meets"))
-    nodes = single.drop("bands").join(meets, "doc").checkpoint()
+    nodes = single.select("doc", "n").join(meets, "doc").checkpoint()
     unique = signed.groupBy("doc_id").count().where("count > 1").isEmpty()
     sets = _sets(texts, nodes.select(F.col("doc").alias("doc_id")), unique)
 
@@ -347,9 +365,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             break
         groups = _joined(groups, links)
 
-    everyone = single.select("doc", "n").join(groups.select("doc", "group"), "doc", "left").select(
-        "doc", F.coalesce("group", "doc").alias("group"), "n").checkpoint()
-    pairs = _pairs_between_groups(everyone, signed.select(F.col("doc_id").alias("doc"), "first"))
+    everyone = single.select("doc", "n", "parity").join(groups.select("doc", "group"), "doc", "left").select(
+        "doc", F.coalesce("group", "doc").alias("group"), "n", "parity").checkpoint()
+    copies = members.select(F.col("doc_id").alias("doc")).join(everyone, "doc", "left_anti").distinct().checkpoint()
+    pairs = _pairs_between_groups(everyone, join_small(
+        signed.select(F.col("doc_id").alias("doc"), "first"), copies, "doc", "left_anti"))
     outlines = signed.select(F.col("doc_id").alias("doc"), "outline").dropDuplicates(["doc"])
     pairs = pairs.join(outlines, "doc").join(outlines.toDF("pivot", "pivot_outline"), "pivot").mapInArrow(
         _possible, "doc long, pivot long").checkpoint()

@@ -2,10 +2,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from callscope.llm.exact_duplicates import drop_exact_duplicates
-from callscope.llm.near_duplicates import (connected, drop_near_duplicates, may_be_similar, near_duplicate_groups, outline, shingles,
-                                           signature)
+from callscope.llm.near_duplicates import (_pairs_between_groups, connected, drop_near_duplicates, may_be_similar, near_duplicate_groups,
+                                           near_parity, outline, parity, shingles, signature)
 
 
 def brute_force(texts):
@@ -107,6 +108,33 @@ def test_outlines_never_rule_out_similar_documents():
     assert may_be_similar(outline(a[:0]), outline(a[:0]))
 
 
+def test_parities_rule_out_shared_passages_but_no_similar_documents(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for size in (1, 2, 5, 60, 300, 1000, 5000):
+        for share in (0, 0.5, 0.8, 0.89, 0.9, 1):
+            a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+            b = np.unique(np.concatenate([a[:int(share * size)], rng.integers(0, 2**63, size - int(share * size)).astype(np.uint64)]))
+            common = len(np.intersect1d(a, b))
+            rows.append((parity(a).tolist(), parity(b).tolist(), len(a) + len(b), common / (len(a) + len(b) - common)))
+    pairs = spark.createDataFrame(rows, "a array<long>, b array<long>, size long, similarity double")
+    near = pairs.select("size", "similarity", near_parity(F.col("a"), F.col("b"), F.col("size")).alias("near")).collect()
+    assert all(r["near"] for r in near if r["similarity"] >= 0.8)
+    assert not any(r["near"] for r in near if r["similarity"] <= 0.5 and 100 < r["size"] < 1000)
+
+
+def test_documents_with_one_passage_are_not_paired(spark):
+    # Made-up texts: all begin with the same passage, a third of their words.
+    texts = [" ".join([*(f"p{k}" for k in range(100)), *(f"d{i}w{k}" for k in range(200))]) for i in range(60)]
+    sets = [np.unique(shingles(t)) for t in texts]
+    groups = spark.createDataFrame([(i, i, len(x), parity(x).tolist()) for i, x in enumerate(sets)],
+                                   "doc long, group long, n long, parity array<long>")
+    # The shared shingles come first here, as those of a passage that looks rare.
+    shared = set.intersection(*(set(x.tolist()) for x in sets))
+    first = [(i, [e - 2**63 for e in sorted(x.tolist(), key=lambda e: (e not in shared, e))][:60]) for i, x in enumerate(sets)]
+    assert _pairs_between_groups(groups, spark.createDataFrame(first, "doc long, first array<long>")).isEmpty()
+
+
 def test_rows_that_stay_keep_columns_of_any_name(spark):
     docs = spark.createDataFrame([(1, "a b c", 5, "x"), (2, "a b c", 6, "y"), (3, None, 7, None)],
                                  "doc_id long, text string, _keep long, _copy string")
