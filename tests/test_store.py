@@ -33,3 +33,23 @@ def test_materialize_reuses_and_rebuilds_on_request(spark, scratch):
     assert set(c.inputFiles()).isdisjoint(a.inputFiles())
     assert sorted(r.x for r in c.collect()) == list(range(10))
     assert ts.lookup("t", "other") is None
+
+
+def test_a_large_load_is_written_once_and_not_moved(spark, data_dir, scratch, monkeypatch):
+    """Calls go from the landed lines to their date folders: whole calls are not shuffled."""
+    from callscope.functions.vocabulary import read_vocabulary
+    from callscope.sources import binding as B
+    from callscope.sources.store import write_table
+    from callscope.sources.tables import read_landed
+
+    landed = read_landed(spark, f"{data_dir}/sf0.001")
+    bound = B.bind_landed(landed, read_vocabulary(landed.vocabulary))
+    few = B.calls_to_store(bound)
+    monkeypatch.setattr(B, "CLUSTERED_LINES", 0)
+    many = B.calls_to_store(bound)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (few, many)]
+    assert "RebalancePartitions" in plans[0] and "RebalancePartitions" not in plans[1]
+    for name, df in (("few", few), ("many", many)):
+        write_table(df, f"{scratch}/{name}", ("data_ligacao_data",))
+    rows = [sorted(map(str, spark.read.schema(B.CALLS_SCHEMA).parquet(f"{scratch}/{n}").collect())) for n in ("few", "many")]
+    assert rows[0] == rows[1] and rows[0]
