@@ -26,31 +26,31 @@ DEDUP_COLUMNS = ("file_id", "line_no", "campanha", "numero", "operador", "data_l
 LINE_BITS = 35
 
 
-def _ranked_files(manifest: DataFrame) -> DataFrame:
+def ranked_files(manifest: DataFrame) -> DataFrame:
     """``file_id`` and ``_rank``, from the file modified first."""
     return global_row_number(manifest.select("file_id", "modified_at"), [F.col("modified_at"), F.col("file_id")], "_rank").select(
         "file_id", "_rank")
 
 
-def _placed(calls: DataFrame, files: DataFrame) -> DataFrame:
+def placed(calls: DataFrame, files: DataFrame) -> DataFrame:
     place = F.shiftleft("_rank", LINE_BITS).bitwiseOR(F.col("line_no"))
     return join_small(calls, files, "file_id", "inner", salt=F.col("line_no")).withColumn("_place", place)
 
 
-def _rank_of(place: Column) -> Column:
+def rank_of(place: Column) -> Column:
     return F.shiftright(place, LINE_BITS)
 
 
 def deduplicated_calls(calls: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per distinct call, from its earliest file, with its copy count."""
-    files = _ranked_files(manifest)
-    kept = _placed(calls, files).groupBy(*IDENTITY).agg(
+    files = ranked_files(manifest)
+    kept = placed(calls, files).groupBy(*IDENTITY).agg(
         F.min("_place").alias("_kept"),
         F.min_by("data_ligacao_data", "_place").alias("data_ligacao_data"),
         F.count(F.lit(1)).alias("n_copias"),
     )
     line = F.col("_kept").bitwiseAND(F.lit(2**LINE_BITS - 1)).alias("line_no")
-    return join_small(kept.withColumn("_rank", _rank_of(F.col("_kept"))), files, "_rank", salt=line).select(
+    return join_small(kept.withColumn("_rank", rank_of(F.col("_kept"))), files, "_rank", salt=line).select(
         "file_id", line, *DEDUP_COLUMNS[2:])
 
 
@@ -61,10 +61,10 @@ def duplicate_call_report(calls: DataFrame, manifest: DataFrame) -> DataFrame:
     tells which file keeps the call, and how many of the file's own rows it
     stands for; all other rows of a file are copies of calls kept elsewhere.
     """
-    files = _ranked_files(manifest)
-    in_file = _placed(calls, files).groupBy(*IDENTITY, "_rank").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    files = ranked_files(manifest)
+    in_file = placed(calls, files).groupBy(*IDENTITY, "_rank").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
     kept = in_file.groupBy(*IDENTITY).agg(F.min("_first").alias("_kept"), F.min_by("_n", "_first").alias("_own"))
-    per_file = kept.groupBy(_rank_of(F.col("_kept")).alias("_rank")).agg(
+    per_file = kept.groupBy(rank_of(F.col("_kept")).alias("_rank")).agg(
         F.count(F.lit(1)).alias("n_mantidas"), F.sum("_own").alias("_own"))
     lines = calls.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("line_no").alias("_lines"))
     none = F.lit(0).cast("bigint")
