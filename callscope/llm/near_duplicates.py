@@ -35,6 +35,7 @@ from __future__ import annotations
 
 import gc
 import math
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -45,6 +46,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.joins import join_small
 from callscope.llm.sampling import hash_sample
+from callscope.sources.store import shared_folder
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -252,6 +254,19 @@ def _settled(df: DataFrame) -> DataFrame:
     return stored
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the cluster's shared folder and read again, for tables that a loop joins in every round.
+
+    A checkpoint keeps Spark's estimate of a table's size, and a join multiplies
+    those of its sides. Over many rounds, the estimate becomes a number so long
+    that it fills the driver's memory. That of a file is its size; values are
+    written plainly, so that a small file is a small table.
+    """
+    path = f"{shared_folder(df.sparkSession)}/near-duplicates-{uuid.uuid4().hex}"
+    df.write.option("compression", "none").option("parquet.enable.dictionary", "false").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _sets(texts: DataFrame, docs: DataFrame, unique: bool) -> DataFrame:
     """The shingles of some documents. They are large, so they are dealt out anew only where identifiers repeat."""
     sets = join_small(texts, docs, "doc_id").mapInArrow(_shingle_sets, "doc long, shingles binary")
@@ -268,7 +283,7 @@ def connected(links: DataFrame) -> DataFrame:
         own = F.max(F.when(F.col("node") == F.col("other"), F.col("root")))
         near = edges.join(known, "other").groupBy("node").agg(F.min("root").alias("via"), own.alias("old"))
         further = roots.select(F.col("node").alias("via"), "root")
-        after = near.join(further, "via").select("node", "old", "root").checkpoint()
+        after = _stored(near.join(further, "via").select("node", "old", "root"))
         roots = after.select("node", "root")
         if after.where("root != old").isEmpty():
             return roots
@@ -287,8 +302,8 @@ def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
     joined = links.join(group_of.withColumnRenamed("group", "a"), "doc").join(
         group_of.select(F.col("doc").alias("pivot"), F.col("group").alias("b")), "pivot")
     roots = connected(joined)
-    return groups.join(roots, groups["group"] == roots["node"], "left").select(
-        *(F.coalesce("root", "group").alias("group") if c == "group" else c for c in groups.columns)).checkpoint()
+    return _stored(groups.join(roots, groups["group"] == roots["node"], "left").select(
+        *(F.coalesce("root", "group").alias("group") if c == "group" else c for c in groups.columns)))
 
 
 def _pairs_between_groups(groups: DataFrame, first: DataFrame) -> DataFrame:

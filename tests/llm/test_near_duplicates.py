@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -140,3 +141,12 @@ def test_rows_that_stay_keep_columns_of_any_name(spark):
                                  "doc_id long, text string, _keep long, _copy string")
     for drop in (drop_near_duplicates, drop_exact_duplicates):
         assert sorted(map(tuple, drop(docs).collect())) == [(1, "a b c", 5, "x"), (3, None, 7, None)]
+
+
+def test_size_estimates_stay_short_over_many_rounds(spark, capsys):
+    roots = connected(spark.range(300).selectExpr("id AS a", "id + 1 AS b"))
+    assert roots.count() == 301 and roots.where("root != 0").isEmpty()
+    capsys.readouterr()
+    roots.explain(mode="cost")
+    shown = capsys.readouterr().out
+    assert "sizeInBytes" in shown and max(map(int, re.findall(r"E\+(\d+)", shown)), default=0) < 50
