@@ -57,7 +57,8 @@ ROWS = 8
 REGISTERS = 128
 BANDS = 2 * REGISTERS // ROWS
 
-REMEMBERED_WORDS = 300_000
+#: Words whose hashes a task remembers; beyond that it starts afresh.
+REMEMBERED_WORDS = 100_000
 
 #: Pivots of a bucket in each round after the first.
 PIVOTS = 8
@@ -76,7 +77,7 @@ ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
+    """64-bit hashes of words, remembered until the end of a task."""
 
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_WORDS:
@@ -199,6 +200,7 @@ def _signatures(common: np.ndarray, counts: np.ndarray) -> Callable[[Iterator[pa
                 [batch.column(0), pa.array(same, pa.binary()), pa.array(sizes, pa.int64()),
                  *(pa.array(x, pa.list_(pa.int64())) for x in (bands, first, parities)), pa.array(outlines, pa.binary())],
                 names=["doc_id", "same", "n", "bands", "first", "parity", "outline"])
+        HASH_OF.clear()  # Spark keeps the process for later steps
 
     return sign
 
@@ -207,6 +209,7 @@ def _distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for text in batch.column(1):
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(shingles(text.as_py())).view(np.int64))], names=["shingle"])
+    HASH_OF.clear()
 
 
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -222,6 +225,7 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         sets = [np.unique((shingles(text.as_py()) >> np.uint64(32)).astype(np.uint32)).tobytes() for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc", "shingles"])
+    HASH_OF.clear()
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

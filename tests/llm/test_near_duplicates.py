@@ -3,11 +3,13 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from callscope.llm.exact_duplicates import drop_exact_duplicates
-from callscope.llm.near_duplicates import (_pairs_between_groups, connected, drop_near_duplicates, may_be_similar, near_duplicate_groups,
-                                           near_parity, outline, parity, shingles, signature)
+from callscope.llm.near_duplicates import (HASH_OF, _distinct_shingles, _pairs_between_groups, _shingle_sets, _signatures, connected,
+                                           drop_near_duplicates, may_be_similar, near_duplicate_groups, near_parity, outline, parity,
+                                           shingles, signature)
 
 
 def brute_force(texts):
@@ -150,3 +152,10 @@ def test_size_estimates_stay_short_over_many_rounds(spark, capsys):
     roots.explain(mode="cost")
     shown = capsys.readouterr().out
     assert "sizeInBytes" in shown and max(map(int, re.findall(r"E\+(\d+)", shown)), default=0) < 50
+
+
+def test_words_are_forgotten_after_each_task():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["one two three four five six", None]})
+    none = np.empty(0, np.uint64)
+    for step in (_distinct_shingles, _shingle_sets, _signatures(none, none)):
+        assert len(list(step(iter([batch])))) > 0 and not HASH_OF
