@@ -94,8 +94,7 @@ def export_arrival_lag(calls: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def with_phone(labelled: DataFrame) -> DataFrame:
     """Add ``telefone``, the comparable phone number, and leave out calls without one."""
-    return labelled.withColumn("telefone", phone_key(F.col("numero"))).where(
-        F.col("telefone").isNotNull() & (F.col("telefone") != ""))
+    return labelled.where(F.col("numero").rlike("[0-9]")).withColumn("telefone", phone_key(F.col("numero")))
 
 
 def repeat_dialed_numbers(labelled: DataFrame) -> DataFrame:

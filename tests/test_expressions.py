@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from callscope.functions.datetimes import parse_fallback, parse_primary
-from callscope.functions.expressions import area_code, collapse_ws, phone_key, pct1, round1, shift_of, strip_ws
+from callscope.functions.expressions import (WHITE_SPACE, area_code, collapse_ws, phone_key, pct1, round1, shift_of,
+                                             strip_ws)
 
 
 def test_strip_covers_unicode_white_space(spark):
@@ -16,6 +17,13 @@ def test_strip_covers_unicode_white_space(spark):
     assert got == ["Venda", "-", "", None]
 
 
+def test_strip_takes_white_space_only_and_needs_no_regular_expression(spark):
+    kept = "\u180e\u200b\ufeff\x1f"
+    df = spark.createDataFrame([(WHITE_SPACE + "a" + WHITE_SPACE + "b" + WHITE_SPACE[::-1],), (kept,)], "s string")
+    assert [r[0] for r in df.select(strip_ws("s")).collect()] == ["a" + WHITE_SPACE + "b", kept]
+    assert "regexp" not in str(strip_ws("s"))
+
+
 def test_round_half_to_even(spark):
     df = spark.createDataFrame([(1, 16), (3, 16), (1, 3), (2, 3), (0, 5)], "a long, b long")
     got = [r[0] for r in df.select(pct1(F.col("a"), F.col("b"))).collect()]
@@ -36,6 +44,14 @@ def test_phone_key_drops_country_code_then_trunk_zero(spark):
     assert got == ["11900000007", "21900000009", "11900000001", "1130001717", None, ""]
 
 
+def test_phone_key_works_out_the_number_once(spark):
+    rows = [("5501190000000",), ("550119000000",), ("00119000000",), ("0119000000",), ("551190000000000",), ("5511900000",)]
+    df = spark.createDataFrame(rows, "n string")
+    got = [r[0] for r in df.select(phone_key("n")).collect()]
+    assert got == ["1190000000", "0119000000", "0119000000", "0119000000", "551190000000000", "5511900000"]
+    assert str(phone_key("numero")).count("numero") == 1
+
+
 def test_primary_call_time_layout(spark):
     rows = [("02/02/2026 08:00:00",), ("02/02/2026  08:30:00",), ("3/2/2026 12:5:0",), ("31/02/2026 10:00:00",),
             ("sem data",), ("",), (" 07/02/2026 11:23:16 ",), ("02/02/26 08:00:00",)]
