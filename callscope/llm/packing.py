@@ -102,6 +102,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = SE
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
             columns = zip(*rows) if rows else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for later steps
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")

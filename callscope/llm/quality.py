@@ -32,6 +32,7 @@ PLACES = WORDS + SHAPES + 1
 DIMENSIONS, SIGNS, HIDDEN = 128, 8, 32
 REMEMBERED_WORDS = 300_000
 
+
 class Places(dict):
     """A word's two places in one number: its own and that of its shape."""
 
@@ -44,34 +45,34 @@ class Places(dict):
         return found
 
 
-PLACES_OF = Places()
-
-
-def word_shares(text: str | None) -> np.ndarray:
-    """How often words, shapes and repetitions occur, as shares of the text's words."""
+def word_shares(text: str | None, places: Places | None = None) -> np.ndarray:
+    """How often words, shapes and repetitions occur, as shares of the text's words. ``places`` remembers words."""
     words = (text or "").split()
     if not words:
         return np.zeros(PLACES, np.float32)
-    both = np.fromiter(map(PLACES_OF.__getitem__, words), np.int64, len(words))
+    both = np.fromiter(map((Places() if places is None else places).__getitem__, words), np.int64, len(words))
     counts = np.bincount(both // SHAPES, minlength=PLACES)
     counts += np.bincount(both % SHAPES + WORDS, minlength=PLACES)
     counts[-1] = np.count_nonzero(both[1:] == both[:-1])
     return (counts / len(words)).astype(np.float32)
 
 
-def _blocks(texts: list[str | None]) -> Iterator[np.ndarray]:
+def _blocks(texts: list[str | None], places: Places) -> Iterator[np.ndarray]:
     """The shares of a few texts at a time, since each has a place for every word."""
     for i in range(0, len(texts), 256):
-        yield np.array([word_shares(text) for text in texts[i:i + 256]])
+        yield np.array([word_shares(text, places) for text in texts[i:i + 256]])
 
 
 class QualityModel:
-    """Scores texts from 0 to 1. Without labels of both kinds, the score is the share of good labels."""
+    """Scores texts from 0 to 1. Without labels of both kinds, the score is the share of good labels.
+
+    The words that it remembers are its own, so their memory is free once the model is.
+    """
 
     def __init__(self, texts: list[tuple[str, int]], counts: dict[int, int], seed: int = 1):
         y = np.array([label for _, label in texts], float)
         self.share = counts.get(1, 0) / max(1, sum(counts.values()))
-        self.vectors = None
+        self.vectors, self.places = None, Places()
         if min(y.sum(), len(y) - y.sum()) < 4:
             return
         rng = np.random.default_rng(seed)
@@ -89,11 +90,13 @@ class QualityModel:
         self._train(x[~held], y[~held], importance[~held], rng)
         self.temperature = min(np.geomspace(0.3, 10, 60), key=lambda t: _loss(self._logits(x[held]) / t, y[held], importance[held]))
 
-    @staticmethod
-    def _index(texts: list[str], rng: np.random.Generator) -> np.ndarray:
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"places": Places()}
+
+    def _index(self, texts: list[str], rng: np.random.Generator) -> np.ndarray:
         """Word vectors: sums of the random vectors of the texts that hold a word, all of one length."""
         vectors = np.zeros((PLACES, DIMENSIONS), np.float32)
-        for shares in _blocks(texts):
+        for shares in _blocks(texts, self.places):
             signs = np.zeros((len(shares), DIMENSIONS), np.float32)
             for row in signs:
                 row[rng.choice(DIMENSIONS, SIGNS, replace=False)] = rng.choice([-1, 1], SIGNS)
@@ -102,7 +105,7 @@ class QualityModel:
 
     def _pool(self, texts: list[str | None]) -> np.ndarray:
         """The mean of each text's word vectors."""
-        return np.concatenate([shares @ self.vectors for shares in _blocks(texts)])
+        return np.concatenate([shares @ self.vectors for shares in _blocks(texts, self.places)])
 
     def _logits(self, x: np.ndarray) -> np.ndarray:
         return np.maximum(x @ self.w1 + self.b1, 0) @ self.w2 + self.b2

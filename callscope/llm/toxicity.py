@@ -38,6 +38,9 @@ TIMES_AS_COMMON = 10
 
 LEVEL = 3
 
+#: Texts scored at a time. Spark's batches hold thousands, which take much memory as Python strings.
+TEXTS_AT_ONCE = 256
+
 #: Parts the hash of a pair of words from that of the pair turned round.
 PAIR = np.uint64(0x9E3779B97F4A7C15)
 MARKS = ".,;:!?#$%&*()|\"'"
@@ -192,9 +195,12 @@ def score_texts(docs: DataFrame, model, name: str = "score") -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = shared.value.score(batch.column("text").to_pylist())
-            yield batch.append_column(name, pa.array(found, pa.float64()))
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                found = shared.value.score(batch.column("text").to_pylist())
+                yield batch.append_column(name, pa.array(found, pa.float64()))
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for later steps
 
     return docs.mapInArrow(score, f"{_ddl(docs)}, `{name}` double")
 

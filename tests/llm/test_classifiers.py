@@ -1,10 +1,11 @@
 import pickle
+import weakref
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callscope.llm.quality import learn_quality, word_shares
+from callscope.llm.quality import QualityModel, learn_quality, word_shares
 from callscope.llm.toxicity import learn_toxicity, score_texts, toxic_wording
 
 
@@ -39,6 +40,16 @@ def test_shares_know_shapes_and_repetition():
     assert word_shares("a a a a")[-1] == 0.75 and word_shares(None).sum() == 0
 
 
+def test_words_are_forgotten_with_the_model():
+    # Made-up texts
+    model = QualityModel([(f"good text {i}", 1) for i in range(9)] + [(f"POOR!! {i}", 0) for i in range(9)], {0: 9, 1: 9})
+    model.score(["a good text"])
+    words = weakref.ref(model.places)
+    assert "good" in words() and not pickle.loads(pickle.dumps(model)).places
+    del model
+    assert words() is None
+
+
 def test_one_ordinary_text_does_not_clear_toxic_wording():
     # Made-up texts; "blorp" and "you there" stand for toxic wording, and one ordinary text quotes it.
     toxic = [f"a{i} blorp b{i} you there c{i} the end" for i in range(20)]
