@@ -18,12 +18,12 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from callscope.llm.packing import HIDDEN_BYTES
@@ -31,7 +31,10 @@ from callscope.llm.pieces import SPACE, Pieces
 from callscope.sources.store import shared_folder
 
 #: The length of all words whose alignment a task remembers; beyond that it starts afresh.
-REMEMBERED_CHARACTERS = 1_000_000
+REMEMBERED_CHARACTERS = 2_000_000
+
+#: New words that are aligned together.
+WORDS_AT_ONCE = 500
 
 #: Pairs of ids whose counts are sent to every executor at a time, 16 bytes each.
 PAIRS_AT_ONCE = 4_000_000
@@ -48,11 +51,12 @@ NOTHING = 0, 0, 0, b"", b""
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
-def token_bytes(definition: str) -> dict[int, bytes]:
+def token_bytes(definition: str | Tokenizer) -> dict[int, bytes]:
     """The bytes that each id of a byte-level tokenizer stands for."""
     visible = {chr(shown): b for b, shown in HIDDEN_BYTES.items()}
     visible |= {chr(b): b for b in range(256) if b not in HIDDEN_BYTES}
-    entries = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
+    tokenizer = Tokenizer.from_str(definition) if isinstance(definition, str) else definition
+    entries = tokenizer.get_vocab(with_added_tokens=True)
     return {i: bytes(visible[c] for c in entry) if all(c in visible for c in entry) else entry.encode()
             for entry, i in entries.items()}
 
@@ -67,24 +71,36 @@ def byte_ends(spans: np.ndarray, decoded: list[bytes], at: np.ndarray) -> np.nda
     return ends
 
 
+def _spans(offsets: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
+
+
 class Aligner(dict):
-    """Alignments of words: tokens of A and B, groups, the ids in these, and links.
+    """Alignments of words: each word's place in the lists of tokens of A and B, groups, the ids in these, and links.
 
-    A word that either tokenizer does not give back byte by byte has none.
+    A word that either tokenizer does not give back byte by byte is ``changed`` and has none.
     """
 
     def __init__(self, definition: str, model: bytes):
         super().__init__()
         self.a = Tokenizer.from_str(definition)
         self.a.encode_special_tokens = True
-        self.a_bytes = token_bytes(definition)
-        self.b = SentencePieceProcessor(model_proto=model)
-        self.b_bytes = Pieces(model).bytes
+        self.a_bytes = token_bytes(self.a)
+        pieces = Pieces(model)
+        self.b, self.b_bytes = pieces.sp, pieces.bytes
         self.by_words = not any(
             SPACE in self.b.id_to_piece(i).lstrip(SPACE) for i in range(self.b.vocab_size()))
-        self.characters = 0
+        # How each id is written in groups: before another one, before those of B, and at the end.
+        self.written = [f"{i}{sign}" for i in range(1 + max(*self.a_bytes, len(self.b_bytes))) for sign in ",|;"]
+        self.lengths = np.fromiter(map(len, self.written), np.int64, len(self.written))
+        self.forget()
 
-    def _align(self, words: list[str]) -> Iterator[tuple[int, int, int, bytes, bytes] | None]:
+    def forget(self) -> None:
+        self.clear()
+        self.n_a, self.n_b, self.n_groups, self.groups, self.links = [], [], [], [], []
+        self.changed, self.characters = set(), 0
+
+    def _align(self, words: list[str]) -> None:
         """Align words that follow each other, each after a space."""
         text = " ".join(["", *words])
         a, b = self.a.encode(text, add_special_tokens=False), self.b.encode(text[1:], return_type="offset_mapping")
@@ -93,62 +109,68 @@ class Aligner(dict):
         data = text.encode()
         if b"".join(a_decoded) != data or b"".join(b_decoded) != data:
             if len(words) == 1:
-                yield None
+                self.changed.update(words)
             else:
-                for word in words:
-                    yield from self._align([word])
+                self._align(words[:len(words) // 2])
+                self._align(words[len(words) // 2:])
             return
-        at = np.arange(len(data) + 1)
+        at, sizes = np.arange(len(data) + 1), map(len, words)
         if not text.isascii():
             at = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
-        a_ends = byte_ends(np.array(a.offsets), a_decoded, at)
+            sizes = (len(word.encode()) for word in words)
+        a_ends = byte_ends(_spans(a.offsets), a_decoded, at)
         # B adds the first space itself and does not count it.
-        b_spans = np.array(b["offsets"])
+        b_spans = _spans(b["offsets"])
         b_ends = byte_ends(b_spans + np.column_stack([b_spans[:, 0] > 0, np.ones(len(b_ids), bool)]), b_decoded, at)
 
         # Between neighbouring ends lie the bytes that one token of A and one of B share.
+        a_ids, b_ids = np.array(a_ids), np.array(b_ids)
         shared = np.union1d(a_ends, b_ends)
-        links = np.array(b_ids)[np.searchsorted(b_ends, shared)] * OF_B + np.array(a_ids)[np.searchsorted(a_ends, shared)]
+        links = (b_ids[np.searchsorted(b_ends, shared)] * OF_B + a_ids[np.searchsorted(a_ends, shared)]).tobytes()
         cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         # The ids of each group in turn, first those of A, each followed by a sign.
         place = np.concatenate([2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1])
         order = np.argsort(place, kind="stable")
         place = place[order]
         signs = np.where(np.diff(place, append=-1) == 0, 0, np.where(place % 2 == 0, 1, 2))
-        ids = [f"{i}{',|;'[sign]}" for i, sign in zip(np.array(a_ids + b_ids)[order].tolist(), signs.tolist())]
+        written = 3 * np.concatenate([a_ids, b_ids])[order] + signs
+        groups = "".join(map(self.written.__getitem__, written.tolist())).encode()
 
-        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        ends = np.cumsum(np.fromiter(sizes, np.int64, len(words)) + 1)
         of_a, of_b, of_groups, of_links = (
-            np.append(0, np.searchsorted(x, ends, "right")).tolist() for x in (a_ends, b_ends, cuts, shared))
-        for i in range(len(words)):
-            n_a, n_b = of_a[i + 1] - of_a[i], of_b[i + 1] - of_b[i]
-            groups = "".join(ids[of_a[i] + of_b[i]:of_a[i + 1] + of_b[i + 1]])[:-1].encode()
-            yield n_a, n_b, of_groups[i + 1] - of_groups[i], groups, links[of_links[i]:of_links[i + 1]].tobytes()
+            np.append(0, np.searchsorted(x, ends, "right")) for x in (a_ends, b_ends, cuts, shared))
+        in_groups = np.append(0, np.cumsum(self.lengths[written]))[of_a + of_b].tolist()
+        in_links = (8 * of_links).tolist()
+        self.update(zip(words, range(len(self.n_a), len(self.n_a) + len(words))))
+        for known, of in ((self.n_a, of_a), (self.n_b, of_b), (self.n_groups, of_groups)):
+            known += np.diff(of).tolist()
+        self.groups += [groups[i:j - 1] for i, j in zip(in_groups, in_groups[1:])]
+        self.links += [links[i:j] for i, j in zip(in_links, in_links[1:])]
 
     def _learn(self, words: set[str]) -> None:
         """Align new words together, but for those with white space at an end, which could join a neighbour's."""
-        plain = [word for word in words if word and word.strip() == word]
-        if plain:
-            self.update(zip(plain, self._align(plain)))
+        plain = [word for word in words if word and not (word[0].isspace() or word[-1].isspace())]
+        for i in range(0, len(plain), WORDS_AT_ONCE):
+            self._align(plain[i:i + WORDS_AT_ONCE])
         for word in words.difference(plain):
-            self[word], = self._align([word])
+            self._align([word])
         self.characters += sum(map(len, words))
 
-    def text(self, text: str | None) -> tuple[int, int, int, bytes, bytes]:
-        """The alignment of a whole text."""
-        if not text:
+    def _text(self, words: list[str]) -> tuple[int, int, int, bytes, bytes]:
+        if not words or not self.changed.isdisjoint(words):
             return NOTHING
+        at = [*map(self.__getitem__, words)]
+        n_a, n_b, n_groups = (sum(map(n.__getitem__, at)) for n in (self.n_a, self.n_b, self.n_groups))
+        return n_a, n_b, n_groups, b";".join(map(self.groups.__getitem__, at)), b"".join(map(self.links.__getitem__, at))
+
+    def texts(self, texts: list[str | None]) -> list[tuple[int, int, int, bytes, bytes]]:
+        """The alignments of some whole texts."""
         if self.characters > REMEMBERED_CHARACTERS:
-            self.clear()
-            self.characters = 0
-        words = BETWEEN_WORDS.split(text) if self.by_words else [text]
-        if new := {word for word in words if word not in self}:
-            self._learn(new)
-        found = [*map(self.__getitem__, words)]
-        if None in found:
-            return NOTHING
-        n_a, n_b, n_groups, groups, links = zip(*found)
-        return sum(n_a), sum(n_b), sum(n_groups), b";".join(groups), b"".join(links)
+            self.forget()
+        cut = BETWEEN_WORDS.split if self.by_words else lambda text: [text]
+        words = [cut(text) if text else [] for text in texts]
+        self._learn({word for own in words for word in own if word not in self and word not in self.changed})
+        return [*map(self._text, words)]
 
 
 def align_texts(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
@@ -168,7 +190,7 @@ def align_texts(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFr
         for whole in batches:
             for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(start, TEXTS_AT_ONCE)
-                *counts, groups, links = zip(*(aligner.text(text.as_py()) for text in batch.column(1)))
+                *counts, groups, links = zip(*aligner.texts(batch.column(1).to_pylist()))
                 ends = np.cumsum([0, *map(len, links)]) // 8
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), *(pa.array(n, pa.int64()) for n in counts), pa.array(groups, pa.binary()).cast(pa.string()),

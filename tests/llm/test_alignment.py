@@ -79,3 +79,14 @@ def test_given_documents_equal_brute_force(spark, data_dir):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.count_links(alignment.align_texts(docs, A, B)).count() == 0
+
+
+def test_new_words_of_several_texts_are_aligned_together(monkeypatch):
+    with open(A, encoding="utf-8") as a, open(B, "rb") as b:
+        aligner = alignment.Aligner(a.read(), b.read())
+    calls, align = [], aligner._align
+    monkeypatch.setattr(aligner, "_align", lambda words: (calls.append(len(words)), align(words)))
+    texts = [f"word{i} and some others{i}" for i in range(100)]
+    found = aligner.texts(texts)
+    assert calls == [202] and aligner.texts(texts) == found and calls == [202]
+    assert [(*x[:3], x[3].decode()) for x in found] == [x[:4] for x in by_brute_force(texts)]
