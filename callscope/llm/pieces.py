@@ -5,8 +5,9 @@ scores. With dropout, each candidate merge taken from the agenda is skipped
 when a keyed hash says so, which gives other, finer segmentations of the same
 text; training on them makes a model robust. The hash depends on the seed, the
 document and the place of the word in it, so a run can be repeated exactly
-while every occurrence of a word draws its own dropped merges. What a word becomes
-depends on these alone, so results are remembered by word and dropped merges.
+while every occurrence of a word draws its own dropped merges. Words that lose
+none are remembered; the others of many texts are merged side by side, one merge
+of each at a time.
 Every segmentation decodes to the text it came from.
 """
 
@@ -17,7 +18,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain, repeat
+from itertools import repeat
 from operator import add
 
 import numpy as np
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-#: Words up to this length are remembered, and how many a task remembers with and without dropped merges;
-#: beyond that it starts afresh.
-REMEMBERED_LENGTH, REMEMBERED_WORDS, REMEMBERED_CUTS = 20, 250_000, 200_000
+#: Words up to this length are remembered, and how many a task remembers; beyond that it starts afresh.
+REMEMBERED_LENGTH, REMEMBERED_WORDS = 20, 250_000
+
+#: Words up to this length are merged side by side, and so many of them at once.
+SIDE_BY_SIDE_LENGTH, SIDE_BY_SIDE = 24, 8192
 
 #: Texts in one batch of results.
 TEXTS_AT_ONCE = 200
@@ -42,6 +45,12 @@ SPACE = "▁"
 NEVER = float("inf")
 MASK = 2**64 - 1
 
+#: The next number of a sequence of random ones is this times the last one, and this more.
+FACTOR, STEP = 6364136223846793005, 1442695040888963407
+
+#: The rank of neighbours that do not merge.
+LAST = np.iinfo(np.int32).max
+
 #: Without dropout, the first merge to be dropped never comes.
 NO_DROPS = repeat(-1)
 
@@ -158,22 +167,79 @@ class Undropped(dict):
         return found
 
 
-class Cuts(dict):
-    """Ids of a word that loses merges, as bytes, and how many merges follow the last lost one.
-
-    The key is the word and, for each lost merge, how many are made between it and the one lost before.
-    """
-
-    def __init__(self, pieces: Pieces):
-        super().__init__()
-        self.pieces = pieces
-
-    def __missing__(self, key: tuple) -> tuple[bytes, int]:
-        if len(self) >= REMEMBERED_CUTS:
-            self.clear()
-        ids, merges = self.pieces.merge(key[0], chain(key[1:], NO_DROPS))
-        self[key] = found = array("i", ids).tobytes(), merges - sum(key[1:])
-        return found
+class SideBySide:
+    """Merges many words that lose merges at the same time; the result is that of ``Pieces.merge``."""
+
+    def __init__(self, pieces: Pieces, log_kept: float):
+        self.log_kept, self.space, ids = log_kept, pieces.ids.get(SPACE, -1), pieces.ids
+        self.of_character = np.full(0x110000, -1, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1 and piece != SPACE:
+                self.of_character[ord(piece)] = i
+        self.base = len(pieces.bytes) + 1
+        pairs = [(left * self.base + right, i, pieces.scores[piece]) for piece, i in ids.items() for k in range(1, len(piece))
+                 if (left := ids.get(piece[:k])) is not None and (right := ids.get(piece[k:])) is not None]
+        keys, merged, scores = zip(*sorted(pairs)) if pairs else ([-1], [0], [0.0])
+        self.keys, self.merged = np.array(keys, np.int64), np.array(merged, np.int32)
+        self.ranks = np.unique(scores, return_inverse=True)[1].astype(np.int32)
+
+    def known(self, words: list[str]) -> np.ndarray:
+        """Which of the words, none of them empty, are short and have a piece for every character."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        characters = self.of_character[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        return np.logical_and.reduceat(characters >= 0, np.cumsum(sizes) - sizes) & (sizes <= SIDE_BY_SIDE_LENGTH) & (self.space >= 0)
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ranks of neighbours, and what they merge to."""
+        wanted = left.astype(np.int64) * self.base + right
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.ranks[at], LAST), self.merged[at]
+
+    def merge(self, words: list[str], gaps: np.ndarray, keys: np.ndarray) -> list[bytes]:
+        """The ids of known words, as bytes. ``gaps`` merges are made before the first lost one; ``keys`` draw the next numbers."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        # The first column is the space, and the last one stands for what lies outside a word.
+        width = int(sizes.max()) + 2
+        symbols = np.full((len(words), width), -1, np.int32)
+        symbols[:, 0] = self.space
+        inside = np.arange(width - 1) < sizes[:, None]
+        symbols[:, 1:][inside] = self.of_character[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        ranks, merged = np.full(symbols.shape, LAST, np.int32), np.zeros(symbols.shape, np.int32)
+        known = symbols[:, 1:] >= 0
+        ranks[:, :-1][known], merged[:, :-1][known] = self._pairs(symbols[:, :-1][known], symbols[:, 1:][known])
+        after = np.tile(np.append(np.arange(1, width), width - 1), (len(words), 1))
+        before = np.tile(np.append(width - 1, np.arange(width - 1)), (len(words), 1))
+        after[np.arange(len(words)), sizes] = width - 1
+        gaps, keys, rows = gaps.copy(), keys.copy(), np.arange(len(words))
+        while len(rows):
+            i = ranks[rows].argmin(axis=1)
+            open_ = ranks[rows, i] != LAST
+            rows, i = rows[open_], i[open_]
+            lost = gaps[rows] == 0
+            gaps[rows] -= 1
+            if lost.any():
+                own = rows[lost]
+                ranks[own, i[lost]] = LAST
+                keys[own] = keys[own] * np.uint64(FACTOR) + np.uint64(STEP)
+                gaps[own] = drawn_gaps(keys[own], self.log_kept)
+            own, i = rows[~lost], i[~lost]
+            symbol, j = merged[own, i], after[own, i]
+            symbols[own, i], symbols[own, j], ranks[own, j] = symbol, -1, LAST
+            after[own, i] = k = after[own, j]
+            before[own, k] = i
+            h = before[own, i]
+            ranks[own, i], merged[own, i] = self._pairs(symbol, symbols[own, k])
+            ranks[own, h], merged[own, h] = self._pairs(symbols[own, h], symbol)
+        left = symbols >= 0
+        ends = [0, *(4 * np.cumsum(left.sum(axis=1))).tolist()]
+        ids = symbols[left].tobytes()
+        return [ids[start:end] for start, end in zip(ends, ends[1:])]
+
+
+def drawn_gaps(keys: np.ndarray, log_kept: float) -> np.ndarray:
+    """How many merges are made before a lost one, drawn by random numbers."""
+    gaps = np.log(((keys >> np.uint64(11)) + np.uint64(1)) * 2**-53) / log_kept
+    return np.minimum(gaps, LAST).astype(np.int64)
 
 
 class Encoder:
@@ -181,44 +247,59 @@ class Encoder:
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         self.pieces = Pieces(model)
-        self.undropped, self.cuts = Undropped(self.pieces), Cuts(self.pieces)
+        self.undropped = Undropped(self.pieces)
         self.dropout, self.seed = dropout, seed & MASK
         self.log_kept = math.log1p(-dropout) if dropout < 1 else -math.inf
+        self.side_by_side = SideBySide(self.pieces, self.log_kept) if dropout else None
 
     def _gaps(self, gap: int, key: int) -> Iterator[int]:
         """How many merges are made before each dropped one: ``gap`` first, then numbers drawn by ``key``."""
         while True:
             yield gap
-            key = (key * 6364136223846793005 + 1442695040888963407) & MASK
+            key = (key * FACTOR + STEP) & MASK
             gap = int(math.log(((key >> 11) + 1) * 2**-53) / self.log_kept)
 
-    def _cut(self, word: str, gaps: Iterator[int]) -> bytes:
-        """The ids of a word that loses at least one merge."""
-        if len(word) > REMEMBERED_LENGTH:
-            return array("i", self.pieces.merge(word, gaps)[0]).tobytes()
-        lost = (word, next(gaps))
-        ids, left = self.cuts[lost]
-        while left and (gap := next(gaps)) < left:
-            lost += (gap,)
-            ids, left = self.cuts[lost]
-        return ids
+    def _cut(self, words: list[str], gaps: np.ndarray, keys: np.ndarray) -> list[bytes]:
+        """The ids of words that lose at least one merge each."""
+        known = self.side_by_side.known(words)
+        found = [b""] * len(words)
+        for i in np.flatnonzero(~known).tolist():
+            found[i] = array("i", self.pieces.merge(words[i], self._gaps(int(gaps[i]), int(keys[i])))[0]).tobytes()
+        places = np.flatnonzero(known)
+        for start in range(0, len(places), SIDE_BY_SIDE):
+            at = places[start:start + SIDE_BY_SIDE]
+            for i, ids in zip(at.tolist(), self.side_by_side.merge([words[i] for i in at.tolist()], gaps[at], keys[at])):
+                found[i] = ids
+        return found
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.int32)
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            words = [run[1:] for run in re.findall(r" *[^ ]+| +", " " + text)]
-        else:
-            words = text.split(" ")
-        ids, merges = self.undropped.of(words)
-        if self.dropout:
-            start = xxhash.xxh64_intdigest(b"%d " % key + text.encode(), self.seed)
-            keys = np.random.Generator(np.random.SFC64(start)).integers(0, 2**64, len(words), np.uint64)
-            gaps = np.log(((keys >> np.uint64(11)) + np.uint64(1)) * 2**-53) / self.log_kept
-            ids = list(ids)
-            for i in np.flatnonzero(gaps < merges).tolist():
-                ids[i] = self._cut(words[i], self._gaps(int(gaps[i]), int(keys[i])))
-        return np.frombuffer(b"".join(ids), np.int32)
+        return self.encode_all([text], [key])[0]
+
+    def encode_all(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        """The ids of some texts, each with its own key."""
+        found, cut, drawn = [], [], []
+        for text, key in zip(texts, keys):
+            if not text:
+                found.append([])
+                continue
+            if "  " in text or text[0] == " " or text[-1] == " ":
+                words = [run[1:] for run in re.findall(r" *[^ ]+| +", " " + text)]
+            else:
+                words = text.split(" ")
+            ids, merges = self.undropped.of(words)
+            found.append(ids := list(ids))
+            if self.dropout:
+                start = xxhash.xxh64_intdigest(b"%d " % key + text.encode(), self.seed)
+                numbers = np.random.Generator(np.random.SFC64(start)).integers(0, 2**64, len(words), np.uint64)
+                gaps = drawn_gaps(numbers, self.log_kept)
+                lose = np.flatnonzero(gaps < merges)
+                drawn.append((gaps[lose], numbers[lose]))
+                cut += [(ids, i, words[i]) for i in lose.tolist()]
+        if cut:
+            gaps, numbers = map(np.concatenate, zip(*drawn))
+            for (ids, i, _), own in zip(cut, self._cut([word for *_, word in cut], gaps, numbers)):
+                ids[i] = own
+        return [np.frombuffer(b"".join(ids), np.int32) for ids in found]
 
 
 class Decoder:
@@ -252,11 +333,10 @@ def encode_texts(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: i
         for whole in batches:
             for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(start, TEXTS_AT_ONCE)
-                found, lossless = [], []
-                for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    ids = None if text is None else encoder.encode(text, key or 0)
-                    found.append(ids)
-                    lossless.append(text is None or decoder.decode(ids.tolist()) == text)
+                texts = batch.column(1).to_pylist()
+                found = encoder.encode_all([text or "" for text in texts], [key or 0 for key in batch.column(0).to_pylist()])
+                found = [None if text is None else ids for text, ids in zip(texts, found)]
+                lossless = [text is None or decoder.decode(ids.tolist()) == text for text, ids in zip(texts, found)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(found, pa.list_(pa.int32())), pa.array(lossless)],
                     names=["doc_id", "ids", "lossless"])

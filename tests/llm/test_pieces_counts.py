@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -52,6 +53,18 @@ def test_every_occurrence_is_cut_anew(model_file):
         assert len(set(cut)) > 3 and 0.9**merges - 0.03 < whole < 0.95, word
 
 
+@pytest.mark.parametrize("dropout", [0.1, 0.5, 1.0])
+def test_words_merged_side_by_side_equal_single_ones(model_file, texts, dropout):
+    with open(model_file, "rb") as f:
+        encoder = Encoder(f.read(), dropout, seed=4)
+    words = sorted({w for t in texts + ODD for w in t.split() if encoder.pieces.merge(w)[1]})
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(2**50 + 7)
+    gaps = np.arange(len(words)) % 3
+    single = [encoder.pieces.merge(w, encoder._gaps(int(g), int(k)))[0] for w, g, k in zip(words, gaps, keys)]
+    assert encoder.side_by_side.known(words).sum() > 100
+    assert [np.frombuffer(ids, np.int32).tolist() for ids in encoder._cut(words, gaps, keys)] == single
+
+
 def test_counts_equal_a_plain_greedy_search(texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         entries = vocabulary(f.read())
