@@ -125,9 +125,10 @@ class Aligner(dict):
 
         # Between neighbouring ends lie the bytes that one token of A and one of B share.
         a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-        shared = np.union1d(a_ends, b_ends)
+        both = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        again = np.diff(both, prepend=-1) == 0
+        shared, cuts = both[~again], both[again]
         links = (b_ids[np.searchsorted(b_ends, shared)] * OF_B + a_ids[np.searchsorted(a_ends, shared)]).tobytes()
-        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
         # The ids of each group in turn, first those of A, each followed by a sign.
         place = np.concatenate([2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1])
         order = np.argsort(place, kind="stable")
